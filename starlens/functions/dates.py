@@ -13,41 +13,36 @@ from starlens.functions.numbers import strip_white_space
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Accepted date layouts, tried in this order. Each entry is the layout name,
-# a regular expression over the trimmed text and the group numbers of year,
-# month, day, hour, minute, second and fraction (0 when the layout has none).
-# The two date-time layouts also take an optional fraction of a second, which
-# spreadsheet exports append to date-time cells.
+# Accepted date layouts, tried in this order: the layout name, a regular
+# expression over the trimmed text, and how to rewrite a match as ISO text
+# ('yyyy-MM-dd HH:mm:ss[.fraction]'). The two date-time layouts also take an
+# optional fraction of a second, which spreadsheet exports append to
+# date-time cells.
 DATE_LAYOUTS = [
     ("yyyy-MM-dd HH:mm:ss",
      r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?$",
-     (1, 2, 3, 4, 5, 6, 7)),
+     "$1-$2-$3 $4:$5:$6$7"),
     ("yyyy-MM-ddTHH:mm:ss",
      r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?$",
-     (1, 2, 3, 4, 5, 6, 7)),
-    ("yyyy-MM-dd", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", (1, 2, 3, 0, 0, 0, 0)),
-    ("dd/MM/yyyy", r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", (3, 2, 1, 0, 0, 0, 0)),
-    ("yyyy/MM/dd", r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", (1, 2, 3, 0, 0, 0, 0)),
+     "$1-$2-$3 $4:$5:$6$7"),
+    ("yyyy-MM-dd", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", "$1-$2-$3 00:00:00"),
+    ("dd/MM/yyyy", r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1 00:00:00"),
+    ("yyyy/MM/dd", r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", "$1-$2-$3 00:00:00"),
 ]
 
 
-def _layout_value(text: Column, pattern: str, groups: tuple[int, ...]) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int") if i else F.lit(0)
+def parse_trimmed_timestamp(text: Column, layouts: list | None = None) -> Column:
+    """Parse already-trimmed date text by the first layout that matches in full.
 
-    y, mo, d, h, mi, s, frac = groups
-    if frac:
-        # keep microseconds, drop anything finer
-        fraction = F.rpad(F.substring(F.regexp_extract(text, pattern, frac), 2, 6), 6, "0")
-        seconds = F.concat(F.regexp_extract(text, pattern, s), F.lit("."), fraction)
-        seconds = F.when(F.regexp_extract(text, pattern, frac) == "",
-                         F.regexp_extract(text, pattern, s)).otherwise(seconds)
-        sec = seconds.cast("decimal(8,6)")
-    else:
-        sec = F.lit(0).cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(part(y), part(mo), part(d), part(h), part(mi), sec)
-    # make_timestamp rolls a 60th second into the next minute; a layout does not
-    return F.when(part(s) < 60, ts) if s else ts
+    The matched text is rewritten as ISO text and cast; the cast rejects
+    dates and times that do not exist (31/02/2023, hour 24, second 60).
+    """
+    expr = None
+    for _, pattern, iso in layouts or DATE_LAYOUTS:
+        value = F.regexp_replace(text, pattern, iso).try_cast("timestamp_ntz")
+        expr = (F.when(text.rlike(pattern), value) if expr is None
+                else expr.when(text.rlike(pattern), value))
+    return expr
 
 
 def parse_timestamp(col: Column, layouts: list | None = None) -> Column:
@@ -55,15 +50,9 @@ def parse_timestamp(col: Column, layouts: list | None = None) -> Column:
 
     The text is trimmed of surrounding white space and must match a layout in
     full and name a real calendar date and time; anything else is null.
-    A date alone means midnight.
+    A date alone means midnight. No time zone is read or applied.
     """
-    text = strip_white_space(col.cast("string"))
-    expr = None
-    for _, pattern, groups in layouts or DATE_LAYOUTS:
-        value = _layout_value(text, pattern, groups)
-        expr = (F.when(text.rlike(pattern), value) if expr is None
-                else expr.when(text.rlike(pattern), value))
-    return expr
+    return parse_trimmed_timestamp(strip_white_space(col.cast("string")), layouts)
 
 
 def to_timestamp_ntz(col: Column, data_type) -> Column:

@@ -37,6 +37,34 @@ def strip_white_space(col: Column) -> Column:
     return F.regexp_replace(col, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
 
 
+def squeeze_text(col: Column) -> Column:
+    """Trim surrounding white space and delete every ASCII space, in one pass."""
+    return F.regexp_replace(col, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$| ", "")
+
+
+def mark_decimal_point(s: Column) -> Column:
+    """Write the decimal mark as '.' and drop the other mark.
+
+    When both ',' and '.' occur, the one occurring last is the decimal mark;
+    otherwise every ',' is a decimal point.
+    """
+    comma_last = s.rlike("\\..*,[^.]*$")
+    point_last = s.rlike(",.*\\.[^,]*$")
+    return (F.when(comma_last, F.translate(s, ",.", "."))
+            .when(point_last, F.translate(s, ",", ""))
+            .otherwise(F.translate(s, ",", ".")))
+
+
+def drop_thousands_points(s: Column) -> Column:
+    """Delete each point that follows a digit and precedes three digits ending a word."""
+    return F.regexp_replace(s, THOUSANDS_POINT, "")
+
+
+def literal_to_double(s: Column) -> Column:
+    """A plain decimal literal as a double; anything else is null."""
+    return F.when(s.rlike(DECIMAL_LITERAL), F.regexp_replace(s, "_", "").try_cast("double"))
+
+
 def parse_decimal_text(col: Column) -> Column:
     """Read mixed-locale number text as a double; unreadable text gives null.
 
@@ -44,21 +72,11 @@ def parse_decimal_text(col: Column) -> Column:
     occur the later one is the decimal mark and the other is removed,
     otherwise every ',' is a decimal point; a point followed by exactly three
     digits that end a word is a thousands mark; what remains must be a plain
-    decimal literal.
+    decimal literal. Table-wide cleaning should prefer
+    ``starlens.operators.cleaning.coerce_numeric``, which runs the same steps
+    as separate projections so no step is evaluated twice.
     """
-    s = F.regexp_replace(strip_white_space(col), " ", "")
-    has_comma = F.instr(s, ",") > 0
-    has_point = F.instr(s, ".") > 0
-    comma_is_last = s.rlike(",[^.]*$")
-    marked = (
-        F.when(has_comma & has_point & comma_is_last,
-               F.translate(F.regexp_replace(s, "\\.", ""), ",", "."))
-        .when(has_comma & has_point, F.regexp_replace(s, ",", ""))
-        .otherwise(F.translate(s, ",", "."))
-    )
-    plain = F.regexp_replace(marked, THOUSANDS_POINT, "")
-    number = F.regexp_replace(plain, "_", "").try_cast("double")
-    return F.when(plain.rlike(DECIMAL_LITERAL), number)
+    return literal_to_double(drop_thousands_points(mark_decimal_point(squeeze_text(col))))
 
 
 def nan_to_null(col: Column) -> Column:

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from starlens.config import PROVENANCE, Domain
-from starlens.functions import nan_to_null, parse_decimal_text, to_double, to_timestamp_ntz
+from starlens.functions import to_double, to_timestamp_ntz
+from starlens.functions.dates import parse_trimmed_timestamp
+from starlens.functions.numbers import (
+    drop_thousands_points,
+    literal_to_double,
+    mark_decimal_point,
+    squeeze_text,
+    strip_white_space,
+)
 
 
 def _col(name: str) -> Column:
@@ -51,23 +59,41 @@ def normalize_columns(df: DataFrame, mapping: Sequence[tuple[str, str, int]],
     return renamed.select(out)
 
 
+def _temp(c: str) -> str:
+    return f"__{c}__"
+
+
 def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Make the listed columns doubles: text is parsed, numbers keep their value.
 
-    Text columns are read with ``parse_decimal_text``; numeric columns keep
-    their values with NaN read as null. Listed columns that are absent are
-    skipped.
+    Text columns are read as ``parse_decimal_text`` defines; numeric columns
+    keep their values with NaN read as null. Listed columns that are absent
+    are skipped. Each parsing step is its own projection, so the optimizer
+    evaluates every step once per cell and generated code stays small.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    changes = {c: to_double(_col(c), types[c]) for c in columns if c in types}
-    return df.withColumns(changes) if changes else df
+    listed = [c for c in columns if c in types]
+    text = [c for c in listed if isinstance(types[c], StringType)]
+    for step in (lambda c: squeeze_text(_col(c)),
+                 lambda c: mark_decimal_point(F.col(_temp(c))),
+                 lambda c: drop_thousands_points(F.col(_temp(c)))):
+        if text:
+            df = df.withColumns({_temp(c): step(c) for c in text})
+    final = {c: (literal_to_double(F.col(_temp(c))) if c in text else to_double(_col(c), types[c]))
+             for c in listed}
+    return df.withColumns(final).drop(*[_temp(c) for c in text]) if final else df
 
 
 def coerce_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Parse the listed date columns to naive timestamps; bad values become null."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    changes = {c: to_timestamp_ntz(_col(c), types[c]) for c in columns if c in types}
-    return df.withColumns(changes) if changes else df
+    listed = [c for c in columns if c in types]
+    text = [c for c in listed if isinstance(types[c], StringType)]
+    if text:
+        df = df.withColumns({_temp(c): strip_white_space(_col(c)) for c in text})
+    final = {c: (parse_trimmed_timestamp(F.col(_temp(c))) if c in text
+                 else to_timestamp_ntz(_col(c), types[c])) for c in listed}
+    return df.withColumns(final).drop(*[_temp(c) for c in text]) if final else df
 
 
 def drop_duplicate_rows(df: DataFrame, ignore: Sequence[str] = tuple(PROVENANCE),
@@ -110,28 +136,25 @@ def stage_rows(df: DataFrame, mapping: Sequence[tuple[str, str, int]], domain: D
 
 # -- cell-level views --------------------------------------------------------
 
-def _cells(df: DataFrame, table: str, columns: Sequence[str], value) -> DataFrame:
-    """One row per (raw row, listed column): table_name, provenance, column, raw, value."""
+def decimal_cells(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Each listed text cell with the double ``parse_decimal_text`` reads from it."""
+    raw = df.select("source_file", "source_row", *[_col(c).cast("string").alias(c) for c in columns])
+    parsed = coerce_numeric(raw.select("source_file", "source_row",
+                                       *[_col(c).alias(f"r_{c}") for c in columns],
+                                       *[_col(c) for c in columns]), columns)
     cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _col(c).cast("string").alias("raw"),
-                 value(c).alias("value"))
+        F.struct(F.lit(c).alias("column_name"), F.col(f"r_{c}").alias("raw"), _col(c).alias("value"))
         for c in columns
     ])).alias("cell")
-    return (df.select(F.lit(table).alias("table_name"), "source_file", "source_row", cells)
+    return (parsed.select(F.lit(table).alias("table_name"), "source_file", "source_row", cells)
             .select("table_name", "source_file", "source_row", "cell.*"))
 
 
-def decimal_cells(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """Each listed text cell with the double ``parse_decimal_text`` reads from it."""
-    return _cells(df, table, columns, lambda c: parse_decimal_text(_col(c)))
-
-
 def date_cells(df: DataFrame, table: str, column: str) -> DataFrame:
     """Each cell of a raw date column with the naive timestamp read from it."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(F.lit(table).alias("table_name"), "source_file", "source_row",
-                     _col(column).cast("string").alias("raw"),
-                     to_timestamp_ntz(_col(column), types[column]).alias("parsed"))
+    base = df.select(F.lit(table).alias("table_name"), "source_file", "source_row",
+                     _col(column).cast("string").alias("raw"), _col(column).alias("parsed"))
+    return coerce_dates(base, ["parsed"])
 
 
 def bad_cells(df: DataFrame, table: str, mapping: Sequence[tuple[str, str, int]],
@@ -144,30 +167,34 @@ def bad_cells(df: DataFrame, table: str, mapping: Sequence[tuple[str, str, int]]
     """
     header_of = {dst: src for src, dst, _ in mapping}
     types = {f.name: f.dataType for f in df.schema.fields}
-    checks = []
+    checked = []  # (raw header, kind)
     for canonical in [*domain.measures, *domain.dates]:
         header = header_of.get(canonical)
         if header is None or header not in types:
             continue
-        c, t = _col(header), types[header]
-        if canonical in domain.dates:
-            if isinstance(t, StringType):
-                checks.append((header, c, F.when(c.isNotNull() & to_timestamp_ntz(c, t).isNull(),
-                                                 "bad_date")))
-        elif isinstance(t, StringType):
-            checks.append((header, c, F.when(c.isNotNull() & parse_decimal_text(c).isNull(),
-                                             "bad_number")))
-        elif isinstance(t, NumericType):
-            checks.append((header, c, F.when(c.isNotNull() & nan_to_null(c).isNull(), "nan")))
-    if not checks:
-        schema = ("table_name string, source_file string, source_row bigint, "
-                  "column_name string, raw string, problem string")
+        t = types[header]
+        if canonical in domain.dates and isinstance(t, StringType):
+            checked.append((header, "bad_date"))
+        elif canonical not in domain.dates and isinstance(t, StringType):
+            checked.append((header, "bad_number"))
+        elif canonical not in domain.dates and isinstance(t, NumericType):
+            checked.append((header, "nan"))
+    schema = ("table_name string, source_file string, source_row bigint, "
+              "column_name string, raw string, problem string")
+    if not checked:
         return df.sparkSession.createDataFrame([], schema)
+    parsed_name = {h: f"p_{i}" for i, (h, _) in enumerate(checked)}
+    base = df.select("source_file", "source_row",
+                     *[_col(h) for h, _ in checked],
+                     *[_col(h).alias(parsed_name[h]) for h, _ in checked])
+    base = coerce_numeric(base, [parsed_name[h] for h, k in checked if k != "bad_date"])
+    base = coerce_dates(base, [parsed_name[h] for h, k in checked if k == "bad_date"])
     cells = F.explode(F.array(*[
-        F.struct(F.lit(h).alias("column_name"), raw.cast("string").alias("raw"),
-                 problem.alias("problem"))
-        for h, raw, problem in checks
+        F.struct(F.lit(h).alias("column_name"), _col(h).cast("string").alias("raw"),
+                 F.when(_col(h).isNotNull() & F.col(parsed_name[h]).isNull(), F.lit(kind))
+                 .alias("problem"))
+        for h, kind in checked
     ])).alias("cell")
-    return (df.select(F.lit(table).alias("table_name"), "source_file", "source_row", cells)
+    return (base.select(F.lit(table).alias("table_name"), "source_file", "source_row", cells)
             .where(F.col("cell.problem").isNotNull())
             .select("table_name", "source_file", "source_row", "cell.*"))
