@@ -96,8 +96,12 @@ def coerce_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns(final).drop(*[_temp(c) for c in text]) if final else df
 
 
+# the first copy of a repeated row is the earliest landed, then by workbook and row
+FIRST_COPY_ORDER = ("loaded_at", "source_file", "source_row")
+
+
 def drop_duplicate_rows(df: DataFrame, ignore: Sequence[str] = tuple(PROVENANCE),
-                        order: Sequence[str] = tuple(PROVENANCE)) -> DataFrame:
+                        order: Sequence[str] = FIRST_COPY_ORDER) -> DataFrame:
     """Keep one row per group of rows equal in every column but ``ignore``.
 
     Nulls compare equal. The copy kept is the first by ``order`` (by default

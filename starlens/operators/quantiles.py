@@ -45,52 +45,55 @@ def select_ranks(values: DataFrame, column: str, ranks: Sequence[int], n: int,
     ``values`` must hold only non-null values in ``column`` (n of them).
     """
     c = F.col(column)
-    pending = {r: (None, None, 0, n) for r in sorted(set(ranks))}  # lo, hi, below, count
+    # rank -> (lo, hi, below, count, stalled): the value bracket [lo, hi] holding
+    # the rank, how many values lie below it and inside it, and whether the
+    # last narrowing failed to shrink it
+    pending = {r: (None, None, 0, n, False) for r in sorted(set(ranks))}
     found: dict[int, float] = {}
     width = 2.0 / accuracy
     for _ in range(max_rounds):
         if not pending:
             break
-        # brackets small enough are read whole; the rest are narrowed
-        small, large = {}, {}
-        for r, (lo, hi, below, cnt) in pending.items():
-            (small if cnt <= max_collect else large)[r] = (lo, hi, below, cnt)
-        for key in {(lo, hi, below) for lo, hi, below, _ in small.values()}:
+        # read a bracket whole when it is small, a single value, or no longer shrinks
+        readable = {r: v for r, v in pending.items()
+                    if v[3] <= max_collect or v[4] or (v[0] is not None and v[0] == v[1])}
+        for key in {(lo, hi, below) for lo, hi, below, _, _ in readable.values()}:
             lo, hi, below = key
-            inside = values
-            if lo is not None:
-                inside = inside.where((c >= F.lit(lo)) & (c <= F.lit(hi)))
+            inside = values if lo is None else values.where((c >= F.lit(lo)) & (c <= F.lit(hi)))
             pairs = [(row[0], row[1]) for row in
                      inside.groupBy(c).count().limit(max_collect + 1).collect()]
-            want = [r for r, v in small.items() if (v[0], v[1], v[2]) == key]
-            found.update(_rank_values_from_counts(pairs, below, want))
-        for r in small:
-            pending.pop(r)
-        if not large:
+            if len(pairs) > max_collect:
+                continue  # too many distinct values: narrow further
+            want = [r for r, v in readable.items() if (v[0], v[1], v[2]) == key]
+            for r, value in _rank_values_from_counts(pairs, below, want).items():
+                found[r] = value
+                pending.pop(r)
+        if not pending:
             break
-        # narrow each large bracket with one sketch pass and one counting pass
+        # narrow each remaining bracket with one sketch pass and one counting pass
         sketch_cols, plan = [], []
-        for i, (r, (lo, hi, below, cnt)) in enumerate(sorted(large.items())):
+        for i, (r, (lo, hi, below, cnt, _)) in enumerate(sorted(pending.items())):
             inside = c if lo is None else F.when((c >= F.lit(lo)) & (c <= F.lit(hi)), c)
             q = (r - below) / max(cnt - 1, 1)
             probs = [max(0.0, q - width), min(1.0, q + width)]
             sketch_cols.append(F.percentile_approx(inside, probs, accuracy).alias(f"s{i}"))
-            plan.append((r, lo, hi, below))
+            plan.append((r, lo, hi, below, cnt))
         sketch = values.agg(*sketch_cols).first()
         count_cols = []
-        for i, (r, lo, hi, below) in enumerate(plan):
+        for i, (r, lo, hi, below, cnt) in enumerate(plan):
             new_lo, new_hi = sketch[f"s{i}"]
             base = F.lit(True) if lo is None else (c >= F.lit(lo)) & (c <= F.lit(hi))
             count_cols += [F.count_if(base & (c < F.lit(new_lo))).alias(f"b{i}"),
                            F.count_if((c >= F.lit(new_lo)) & (c <= F.lit(new_hi))).alias(f"n{i}")]
         counts = values.agg(*count_cols).first()
-        for i, (r, lo, hi, below) in enumerate(plan):
+        for i, (r, lo, hi, below, cnt) in enumerate(plan):
             new_lo, new_hi = sketch[f"s{i}"]
             new_below = below + counts[f"b{i}"]
             new_cnt = counts[f"n{i}"]
             if new_below <= r < new_below + new_cnt:
-                pending[r] = (new_lo, new_hi, new_below, new_cnt)
-            # otherwise the sketch missed; keep the old bracket with a wider margin
+                pending[r] = (new_lo, new_hi, new_below, new_cnt, new_cnt >= cnt)
+            else:  # the sketch missed; keep the bracket and widen the margin
+                pending[r] = (lo, hi, below, cnt, False)
         width *= 2
     if pending:
         raise RuntimeError(f"could not isolate ranks {sorted(pending)} of {column}")
