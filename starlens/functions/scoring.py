@@ -12,19 +12,19 @@ SEGMENT_THRESHOLDS = [(12, "VIP"), (9, "Loyal"), (6, "Regular")]
 LOWEST_SEGMENT = "At Risk"
 
 
-def quintile_score(value: Column, cuts: Sequence[float | None], descending: bool = False) -> Column:
+def quintile_score(value: Column, cuts: Sequence, descending: bool = False) -> Column:
     """Score 1-5 by the first of ``value <= c1 .. c4`` that holds.
 
     Ascending scores give 1..4 for the four tests and 5 otherwise; descending
     scores (recency, where less is better) give 5..2 and 1 otherwise. A null
-    value, or a null cut, fails its test. Equal values always get equal scores.
+    value, or a null cut, fails its test. Cuts are numbers or columns. Equal values always get equal scores.
     """
     scores = [5, 4, 3, 2, 1] if descending else [1, 2, 3, 4, 5]
     expr = None
     for cut, score in zip(cuts, scores[:4]):
         if cut is None:
             continue
-        test = value <= F.lit(float(cut))
+        test = value <= (cut if isinstance(cut, Column) else F.lit(float(cut)))
         expr = F.when(test, score) if expr is None else expr.when(test, score)
     last = F.lit(scores[4])
     return (last if expr is None else expr.otherwise(last)).cast("int")

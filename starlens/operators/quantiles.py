@@ -132,14 +132,16 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     return out
 
 
-def grouped_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Exact median of each value column per group; null when a group has none.
-
-    Groups without a value in any of the columns are absent from the result.
-
-    The mean of the two middle values for an even count. Rows are first
-    collapsed to (group, column, value, count), with map-side combine, then
-    each group's distinct values are ranked by a running count.
+def grouped_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                      probs: Sequence[float], prefix: str = "") -> DataFrame:
+    """Exact, linearly interpolated quantiles of each value column per group.
+
+    Output: the keys, then for each column and p a double column named
+    ``{prefix}{column}_{i}`` (i the index of p), null when the group has no
+    value in that column. Rows are first collapsed to (group, column, value,
+    count) with map-side combine, so repeated values never travel twice;
+    then each group's distinct values are ranked by a running count. Groups
+    without a value in any column are absent.
     """
     long = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value"))
@@ -152,16 +154,31 @@ def grouped_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     ranked = (counted
               .withColumn("_upto", F.sum("_n").over(running))
               .withColumn("_total", F.sum("_n").over(part)))
-    lower = F.floor((F.col("_total") - 1) / 2)
-    upper = F.ceil((F.col("_total") - 1) / 2)
     first_rank = F.col("_upto") - F.col("_n")
 
-    def holds(rank: Column) -> Column:
-        return (first_rank <= rank) & (rank < F.col("_upto"))
-
-    middles = (ranked.where(holds(lower) | holds(upper))
-               .groupBy(*keys, "_column")
-               .agg(((F.min("_value") + F.max("_value")) / 2).alias("_median")))
-    return middles.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_column") == c, F.col("_median"))).alias(c) for c in columns
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when((first_rank <= rank) & (rank < F.col("_upto")), F.col("_value")))
+
+    aggs = []
+    for i, p in enumerate(probs):
+        h = (F.col("_total") - 1) * F.lit(float(p))
+        k = F.floor(h)
+        k1 = F.least(k + 1, F.col("_total") - 1)
+        aggs += [value_at(k).alias(f"_lo{i}"), value_at(k1).alias(f"_hi{i}"),
+                 F.max(h - k).alias(f"_f{i}")]
+    per_column = ranked.groupBy(*keys, "_column").agg(*aggs)
+    cut = {i: F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
+           for i in range(len(probs))}
+    return per_column.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_column") == c, cut[i])).alias(f"{prefix}{c}_{i}")
+        for c in columns for i in range(len(probs))
     ])
+
+
+def grouped_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Exact median of each value column per group (mean of the two middle values).
+
+    Groups without a value in any of the columns are absent from the result.
+    """
+    medians = grouped_quantiles(df, keys, columns, [0.5], prefix="_m_")
+    return medians.select(*keys, *[F.col(f"_m_{c}_0").alias(c) for c in columns])

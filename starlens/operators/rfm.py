@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions import exact_sum, quintile_score, segment_label, whole_days_between
-from starlens.operators.quantiles import exact_quantiles
+from starlens.operators.quantiles import exact_quantiles, grouped_quantiles
 from starlens.operators.star import add_unknown_row
 
 METRICS = ["recency_days", "frequency", "monetary"]
@@ -136,3 +136,76 @@ def dim_customer(sales: DataFrame, today=None, approximate: bool = False) -> Dat
     metrics = rfm_metrics(sales, today)
     cuts = approx_quintile_cuts(metrics) if approximate else quintile_cuts(metrics)
     return add_unknown_row(segment_customers(metrics, cuts), "customer_key", 0)
+
+
+SNAPSHOT_COLUMNS = ["month", "customer_key", "recency_days", "frequency", "monetary", "r_score",
+                    "f_score", "m_score", "segment_label"]
+
+
+def rfm_monthly_snapshots(sales: DataFrame) -> DataFrame:
+    """RFM segmentation as it stood at each month end.
+
+    For every month M from the first to the last month with a dated sale,
+    each customer who had bought before the first day of the next month is
+    scored on the rows dated before that day, with that day as ``today``
+    and cuts taken over those customers.
+
+    Sales are first reduced to one row per (customer, month); each customer
+    is then carried forward through the remaining months with running
+    totals (a window over that customer's months, never over its rows), and
+    the cuts are exact per-month quantiles.
+    """
+    dated = sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    month = F.trunc(F.col("sale_date").cast("date"), "month")
+    per_month = dated.groupBy("customer_id", month.alias("month")).agg(
+        F.max("sale_date").alias("last_sale"),
+        F.count("sale_id").alias("lines"),
+        F.sum(F.col("sales_amount").cast("decimal(38,12)")).alias("spent"))
+    last_month = sales.agg(F.max(F.trunc(F.col("sale_date").cast("date"), "month"))).scalar()
+    first = per_month.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+    months = first.select("customer_id", F.explode(F.sequence(
+        "first_month", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    running = Window.partitionBy("customer_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    today = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
+    metrics = (months.join(per_month, ["customer_id", "month"], "left")
+               .select("customer_id", "month",
+                       F.max("last_sale").over(running).alias("last_sale"),
+                       F.sum("lines").over(running).alias("frequency"),
+                       F.sum("spent").over(running).alias("spent"))
+               .select("month", "customer_id",
+                       whole_days_between(F.col("last_sale"), today).alias("recency_days"),
+                       F.coalesce(F.col("frequency"), F.lit(0)).cast("long").alias("frequency"),
+                       F.coalesce(F.col("spent").cast("double"), F.lit(0.0)).alias("monetary")))
+    cuts = grouped_quantiles(metrics, ["month"], METRICS, QUINTILE_PROBS, prefix="cut_")
+    scored = metrics.join(cuts, "month", "left")
+
+    def cut_cols(metric: str) -> list[Column]:
+        return [F.col(f"cut_{metric}_{i}") for i in range(len(QUINTILE_PROBS))]
+
+    scored = scored.withColumns({
+        "r_score": quintile_score(F.col("recency_days"), cut_cols("recency_days"), descending=True),
+        "f_score": quintile_score(F.col("frequency"), cut_cols("frequency")),
+        "m_score": quintile_score(F.col("monetary"), cut_cols("monetary")),
+    })
+    return (label_segments(scored).withColumnRenamed("customer_id", "customer_key")
+            .select(*SNAPSHOT_COLUMNS))
+
+
+def segment_migration(snapshots: DataFrame) -> DataFrame:
+    """Customers moving between segments from one month end to the next.
+
+    For each month after the first, each customer present: from_label is the
+    previous month's label, or 'New' when the customer was not yet present.
+    """
+    first_month = snapshots.agg(F.min("month")).scalar()
+    previous = Window.partitionBy("customer_key").orderBy("month")
+    moves = snapshots.select(
+        "month", "customer_key", F.col("segment_label").alias("to_label"),
+        F.lag("month").over(previous).alias("prev_month"),
+        F.lag("segment_label").over(previous).alias("prev_label"))
+    from_label = F.when(F.col("prev_month") == F.add_months(F.col("month"), -1),
+                        F.col("prev_label")).otherwise(F.lit("New"))
+    return (moves.where(F.col("month") > first_month)
+            .groupBy("month", from_label.alias("from_label"), "to_label")
+            .agg(F.count("*").alias("customers")))

@@ -174,3 +174,61 @@ def stage_row_counts(spark: SparkSession, staged: dict[str, DataFrame],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- incremental maintenance -------------------------------------------------
+
+DATA_COLUMNS = {d.name: [c for c in d.staging_columns if c not in ("source_file", "source_row", "loaded_at")]
+                for d in DOMAINS.values()}
+
+
+def new_rows_only(staged_batch: DataFrame, existing: DataFrame, domain: Domain) -> DataFrame:
+    """Rows of a staged batch that equal no existing staged row (nulls equal).
+
+    The batch landed after the existing rows, so an existing copy is always
+    the earlier one and wins.
+    """
+    cols = DATA_COLUMNS[domain.name]
+    b, e = staged_batch.alias("b"), existing.select(*cols).alias("e")
+    cond = [F.col(f"b.`{c}`").eqNullSafe(F.col(f"e.`{c}`")) for c in cols]
+    return b.join(e, cond, "left_anti")
+
+
+def merge_batch(spark: SparkSession, existing_path: str, batch_raw: DataFrame, mapping,
+                domain: Domain, out_path: str) -> DataFrame:
+    """Merge newly landed raw rows into staging without repeats.
+
+    The batch is staged on its own (its repeats dropped), rows equal to an
+    already staged row are dropped, and existing plus new rows are written
+    to ``out_path`` in one job, so the new staging appears whole or not at
+    all and the existing staging is untouched. Merging the same batch again
+    adds nothing.
+    """
+    existing = staging.read_staging(spark, existing_path, domain.staging_schema, domain.staging_table)
+    fresh = new_rows_only(stage_rows(batch_raw, mapping, domain), existing, domain)
+    merged = existing.unionByName(fresh.select(*existing.columns))
+    merged.write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def refresh_star(spark: SparkSession, staging_dir: str, new_rows: dict[str, DataFrame],
+                 warehouse_dir: str) -> dict[str, int]:
+    """Refresh the warehouse after staging gained ``new_rows`` (staged rows per domain).
+
+    Facts gain only the new rows (appended); dimensions that depend on all
+    rows (customer scores and cuts, employee medians, the calendar range,
+    product members, stores) are recomputed from the full staging and
+    replaced. Returns the row count of every star table.
+    """
+    sales = read_stage(spark, staging_dir, SALES)
+    inventory = read_stage(spark, staging_dir, INVENTORY)
+    hr = read_stage(spark, staging_dir, HR)
+    dims = {name: df for name, df in star_tables(sales, inventory, hr).items() if name.startswith("dim_")}
+    counts = warehouse.write_warehouse(spark, dims, warehouse_dir)
+    deltas = {"fact_sales": star.fact_sales(new_rows["sales"]),
+              "fact_inventory_snapshot": star.fact_inventory_snapshot(new_rows["inventory"])}
+    for name, delta in deltas.items():
+        path = warehouse.table_location(warehouse_dir, name)
+        delta.write.mode("append").parquet(path)
+        counts[name] = spark.read.parquet(path).count()
+    return counts

@@ -342,3 +342,234 @@ def explained_variance(spark: SparkSession, raw_dir: str) -> DataFrame:
 def top_loadings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The eight features with the largest absolute loading per component."""
     return pca_ops.top_loadings(_report(spark, raw_dir).loadings, 8)
+
+
+# -- storage round trips and end-to-end jobs ------------------------------------
+
+
+def write_staging(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged sales written to storage and read back unchanged."""
+    from starlens.sources import staging
+
+    path = f"{run_folder(spark, 'write_staging')}/{SALES.staging_table}"
+    staging.write_staging(_staged(spark, raw_dir, SALES), path)
+    return staging.read_staging(spark, path, SALES.staging_schema, SALES.staging_table)
+
+
+def read_staging(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The HR staging table read back (Parquet, else CSV with dates parsed)."""
+    folder = run_folder(spark, "read_staging")
+    jobs.ingest_domain(spark, raw_dir, folder, HR)
+    return jobs.read_stage(spark, folder, HR)
+
+
+def _warehouse(spark: SparkSession, raw_dir: str, job: str) -> tuple[str, str, dict[str, int]]:
+    folder = run_folder(spark, job)
+    staging_dir, warehouse_dir = f"{folder}/staging", f"{folder}/warehouse"
+    jobs.ingest(spark, raw_dir, staging_dir)
+    counts = jobs.build_star(spark, staging_dir, warehouse_dir)
+    return staging_dir, warehouse_dir, counts
+
+
+def build_star(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage the raw tables, build the seven star tables and count their rows."""
+    return jobs.counts_frame(spark, _warehouse(spark, raw_dir, "build_star")[2])
+
+
+def write_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the seven star tables; row counts read back from the warehouse."""
+    from starlens.sources import warehouse
+
+    tables = jobs.star_tables(_staged(spark, raw_dir, SALES), _staged(spark, raw_dir, INVENTORY),
+                              _staged(spark, raw_dir, HR))
+    counts = warehouse.write_warehouse(spark, tables, f"{run_folder(spark, 'write_warehouse')}/warehouse")
+    return jobs.counts_frame(spark, counts)
+
+
+def scan_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Measures of both facts with decoded dates, read from a built warehouse."""
+    from starlens.sources import warehouse
+
+    tables = {"fact_sales": star.fact_sales(_staged(spark, raw_dir, SALES)),
+              "fact_inventory_snapshot": star.fact_inventory_snapshot(_staged(spark, raw_dir, INVENTORY))}
+    warehouse_dir = f"{run_folder(spark, 'scan_warehouse')}/warehouse"
+    warehouse.write_warehouse(spark, tables, warehouse_dir)
+    return warehouse.scan_warehouse(spark, warehouse_dir)
+
+
+def write_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the three CSV reports; data rows read back from each."""
+    from starlens.sources import reports
+
+    report = _report(spark, raw_dir)
+    paths = reports.write_reports(report.features, report.variance, report.loadings,
+                                  f"{run_folder(spark, 'write_reports')}/reports")
+    rows = [(name, reports.read_report(spark, path).count()) for name, path in paths.items()]
+    return spark.createDataFrame(rows, "report string, rows bigint")
+
+
+def stage_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows of every staging and star table and the shape of the feature table."""
+    staged = {d.staging_table: _staged(spark, raw_dir, d) for d in (SALES, INVENTORY, HR)}
+    tables = jobs.star_tables(staged["stg_sales"], staged["stg_inventory"], staged["stg_hr"])
+    features = jobs.features_from_tables(tables["fact_sales"], staged["stg_hr"],
+                                         tables["fact_inventory_snapshot"])
+    return jobs.stage_row_counts(spark, staged, tables, features)
+
+
+def run_pca(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """From a built warehouse: monthly features, median fill, z-scores, PCA and reports."""
+    staging_dir, warehouse_dir, _ = _warehouse(spark, raw_dir, "run_pca")
+    report_dir = f"{warehouse_dir.rsplit('/', 1)[0]}/reports"
+    return jobs.run_pca(spark, warehouse_dir, staging_dir, report_dir, n_components=5)
+
+
+def run_all(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw tables to staging, star schema and PCA reports in one application."""
+    return jobs.run_all(spark, raw_dir, run_folder(spark, "run_all"), n_components=5)
+
+
+def _default_cutoff(raw_sales: DataFrame):
+    """A cutoff that leaves the last 90 days of landed workbooks as the new batch."""
+    return raw_sales.agg(F.max("loaded_at") - F.expr("INTERVAL 90 DAYS")).first()[0]
+
+
+def merge_sales_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage workbooks landed up to a cutoff, then merge the later ones into that staging."""
+    raw_sales = raw.read_raw(spark, raw_dir, SALES)
+    mapping = raw.read_mapping(spark, raw_dir, "sales")
+    cutoff = _default_cutoff(raw_sales)
+    folder = run_folder(spark, "merge_sales_batch")
+    first = f"{folder}/v1/{SALES.staging_table}"
+    from starlens.operators.cleaning import stage_rows
+    from starlens.sources import staging
+
+    staging.write_staging(stage_rows(raw_sales.where(F.col("loaded_at") <= F.lit(cutoff)), mapping, SALES),
+                          first)
+    batch = raw_sales.where(F.col("loaded_at") > F.lit(cutoff))
+    return jobs.merge_batch(spark, first, batch, mapping, SALES, f"{folder}/v2/{SALES.staging_table}")
+
+
+def refresh_star_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the warehouse up to a cutoff, then refresh it with the later workbooks."""
+    from starlens.operators.cleaning import stage_rows
+    from starlens.sources import staging
+
+    folder = run_folder(spark, "refresh_star_incremental")
+    cutoff = _default_cutoff(raw.read_raw(spark, raw_dir, SALES))
+    old_dir, new_dir, warehouse_dir = f"{folder}/staging_v1", f"{folder}/staging_v2", f"{folder}/warehouse"
+    new_rows = {}
+    for d in (SALES, INVENTORY, HR):
+        raw_df = raw.read_raw(spark, raw_dir, d)
+        mapping = raw.read_mapping(spark, raw_dir, d.name)
+        old_path = f"{old_dir}/{d.staging_table}"
+        staging.write_staging(stage_rows(raw_df.where(F.col("loaded_at") <= F.lit(cutoff)), mapping, d),
+                              old_path)
+        merged = jobs.merge_batch(spark, old_path, raw_df.where(F.col("loaded_at") > F.lit(cutoff)),
+                                  mapping, d, f"{new_dir}/{d.staging_table}")
+        new_rows[d.name] = merged.where(F.col("loaded_at") > F.lit(cutoff))
+    jobs.build_star(spark, old_dir, warehouse_dir)
+    return jobs.counts_frame(spark, jobs.refresh_star(spark, new_dir, new_rows, warehouse_dir))
+
+
+# -- reports ------------------------------------------------------------------
+
+
+def _dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    metrics = _metrics(spark, raw_dir)
+    return star.add_unknown_row(rfm.segment_customers(metrics, rfm.quintile_cuts(metrics)), "customer_key", 0)
+
+
+def segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers, spend and mean recency per RFM segment."""
+    from starlens.operators import analytics
+
+    return analytics.segment_summary(_dim_customer(spark, raw_dir))
+
+
+def monthly_sales_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly lines and amount per customer segment."""
+    from starlens.operators import analytics
+
+    return analytics.monthly_sales_by_segment(star.fact_sales(_staged(spark, raw_dir, SALES)),
+                                              _dim_customer(spark, raw_dir))
+
+
+def store_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly sales per store."""
+    from starlens.operators import analytics
+
+    return analytics.store_monthly_sales(star.fact_sales(_staged(spark, raw_dir, SALES)))
+
+
+def warehouse_monthly_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly inventory features per warehouse."""
+    from starlens.operators import analytics
+
+    return analytics.warehouse_monthly_inventory(
+        star.fact_inventory_snapshot(_staged(spark, raw_dir, INVENTORY)))
+
+
+def department_monthly_hr(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly HR features per department."""
+    from starlens.operators import analytics
+
+    return analytics.department_monthly_hr(_staged(spark, raw_dir, HR))
+
+
+def top_products_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten best-selling products of each month."""
+    from starlens.operators import analytics
+
+    return analytics.top_products_monthly(star.fact_sales(_staged(spark, raw_dir, SALES)), 10)
+
+
+def approx_monthly_distinct_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+    from starlens.operators import analytics
+
+    return analytics.approx_monthly_distinct_customers(star.fact_sales(_staged(spark, raw_dir, SALES)))
+
+
+def sales_arrival_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged sales lines by sale month and landing month."""
+    from starlens.operators import analytics
+
+    return analytics.sales_arrival_lag(_staged(spark, raw_dir, SALES))
+
+
+def repeat_rows_by_file(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per workbook, raw rows and the repeats staging dropped."""
+    from starlens.operators import analytics
+
+    parts = [analytics.repeat_rows_by_file(d.name, raw.read_raw(spark, raw_dir, d), _staged(spark, raw_dir, d))
+             for d in (SALES, INVENTORY, HR)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def product_inventory_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of sold products that appear in inventory."""
+    from starlens.operators import analytics
+
+    return analytics.product_inventory_coverage(_staged(spark, raw_dir, SALES),
+                                                _staged(spark, raw_dir, INVENTORY))
+
+
+def fact_key_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact rows whose foreign key has no dimension row, and null keys."""
+    from starlens.operators import analytics
+
+    tables = jobs.star_tables(_staged(spark, raw_dir, SALES), _staged(spark, raw_dir, INVENTORY),
+                              _staged(spark, raw_dir, HR))
+    return analytics.fact_key_orphans(tables)
+
+
+def rfm_monthly_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """RFM segmentation at every month end."""
+    return rfm.rfm_monthly_snapshots(_staged(spark, raw_dir, SALES))
+
+
+def segment_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers moving between segments from one month end to the next."""
+    snapshots = materialize(rfm.rfm_monthly_snapshots(_staged(spark, raw_dir, SALES)))
+    return rfm.segment_migration(snapshots)
