@@ -27,6 +27,7 @@ def write_staging(df: DataFrame, path: str) -> str:
         log.warning("parquet write of %s failed (%s); writing CSV instead", path, exc)
         csv_path = _csv_path(path)
         (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+         .option("escape", '"')
          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
          .csv(csv_path))
         return "csv"
@@ -48,6 +49,7 @@ def read_staging(spark: SparkSession, path: str, schema: StructType, name: str |
     csv_path = _csv_path(path)
     if path_exists(spark, csv_path):
         return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
+                .option("escape", '"')
                 .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
                 .option("multiLine", True)
                 .csv(csv_path)
