@@ -32,14 +32,20 @@ DECIMAL_LITERAL = (
 THOUSANDS_POINT = "(?<=[0-9])\\.(?=[0-9]{3}\\b)"
 
 
+# The same white space as WHITE_SPACE_CLASS, as the characters themselves.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_white_space(col: Column) -> Column:
     """Remove leading and trailing white space (Unicode aware)."""
-    return F.regexp_replace(col, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def squeeze_text(col: Column) -> Column:
-    """Trim surrounding white space and delete every ASCII space, in one pass."""
-    return F.regexp_replace(col, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$| ", "")
+    """Trim surrounding white space, then delete every ASCII space."""
+    return F.translate(strip_white_space(col), " ", "")
 
 
 def mark_decimal_point(s: Column) -> Column:
@@ -48,10 +54,12 @@ def mark_decimal_point(s: Column) -> Column:
     When both ',' and '.' occur, the one occurring last is the decimal mark;
     otherwise every ',' is a decimal point.
     """
-    comma_last = s.rlike("\\..*,[^.]*$")
-    point_last = s.rlike(",.*\\.[^,]*$")
-    return (F.when(comma_last, F.translate(s, ",.", "."))
-            .when(point_last, F.translate(s, ",", ""))
+    backwards = F.reverse(s)
+    last_comma = F.instr(backwards, ",")  # 0 when absent, else distance from the end
+    last_point = F.instr(backwards, ".")
+    both = (last_comma > 0) & (last_point > 0)
+    return (F.when(both & (last_comma < last_point), F.translate(s, ",.", "."))
+            .when(both, F.translate(s, ",", ""))
             .otherwise(F.translate(s, ",", ".")))
 
 
@@ -62,7 +70,7 @@ def drop_thousands_points(s: Column) -> Column:
 
 def literal_to_double(s: Column) -> Column:
     """A plain decimal literal as a double; anything else is null."""
-    return F.when(s.rlike(DECIMAL_LITERAL), F.regexp_replace(s, "_", "").try_cast("double"))
+    return F.when(s.rlike(DECIMAL_LITERAL), F.translate(s, "_", "").try_cast("double"))
 
 
 def parse_decimal_text(col: Column) -> Column:

@@ -142,18 +142,15 @@ SNAPSHOT_COLUMNS = ["month", "customer_key", "recency_days", "frequency", "monet
                     "f_score", "m_score", "segment_label"]
 
 
-def rfm_monthly_snapshots(sales: DataFrame) -> DataFrame:
-    """RFM segmentation as it stood at each month end.
-
-    For every month M from the first to the last month with a dated sale,
-    each customer who had bought before the first day of the next month is
-    scored on the rows dated before that day, with that day as ``today``
-    and cuts taken over those customers.
-
-    Sales are first reduced to one row per (customer, month); each customer
-    is then carried forward through the remaining months with running
-    totals (a window over that customer's months, never over its rows), and
-    the cuts are exact per-month quantiles.
+def month_end_metrics(sales: DataFrame) -> DataFrame:
+    """Per month and customer: RFM metrics over the rows dated before the next month.
+
+    Months run from the first to the last month with a dated sale; a customer
+    appears from the month of its first dated purchase. Sales are reduced to
+    one row per (customer, purchase month), running totals are taken over
+    those rows, and each total is then repeated for the months until the
+    customer's next purchase, so no window ever sees more than one row per
+    purchase month.
     """
     dated = sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
     month = F.trunc(F.col("sale_date").cast("date"), "month")
@@ -162,21 +159,38 @@ def rfm_monthly_snapshots(sales: DataFrame) -> DataFrame:
         F.count("sale_id").alias("lines"),
         F.sum(F.col("sales_amount").cast("decimal(38,12)")).alias("spent"))
     last_month = sales.agg(F.max(F.trunc(F.col("sale_date").cast("date"), "month"))).scalar()
-    first = per_month.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    months = first.select("customer_id", F.explode(F.sequence(
-        "first_month", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    running = Window.partitionBy("customer_id").orderBy("month").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    running = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_month.select(
+        "customer_id", "month",
+        F.max("last_sale").over(running).alias("last_sale"),
+        F.sum("lines").over(running).alias("frequency"),
+        F.sum("spent").over(running).alias("spent"),
+        F.lead("month").over(by_month).alias("next_purchase"))
+    until = F.coalesce(F.add_months(F.col("next_purchase"), -1), last_month)
+    held = totals.select("customer_id", "last_sale", "frequency", "spent",
+                         F.explode(F.sequence("month", until, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     today = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
-    metrics = (months.join(per_month, ["customer_id", "month"], "left")
-               .select("customer_id", "month",
-                       F.max("last_sale").over(running).alias("last_sale"),
-                       F.sum("lines").over(running).alias("frequency"),
-                       F.sum("spent").over(running).alias("spent"))
-               .select("month", "customer_id",
-                       whole_days_between(F.col("last_sale"), today).alias("recency_days"),
-                       F.coalesce(F.col("frequency"), F.lit(0)).cast("long").alias("frequency"),
-                       F.coalesce(F.col("spent").cast("double"), F.lit(0.0)).alias("monetary")))
+    return held.select(
+        "month", "customer_id",
+        whole_days_between(F.col("last_sale"), today).alias("recency_days"),
+        F.col("frequency").cast("long").alias("frequency"),
+        F.coalesce(F.col("spent").cast("double"), F.lit(0.0)).alias("monetary"))
+
+
+def rfm_monthly_snapshots(sales: DataFrame, reuse=None) -> DataFrame:
+    """RFM segmentation as it stood at each month end.
+
+    For every month M from the first to the last month with a dated sale,
+    each customer who had bought before the first day of the next month is
+    scored on the rows dated before that day, with that day as ``today``
+    and cuts (exact, per month) taken over those customers. ``reuse``, when
+    given, materializes the month-end metrics, which both the cuts and the
+    scoring read.
+    """
+    metrics = month_end_metrics(sales)
+    if reuse is not None:
+        metrics = reuse(metrics)
     cuts = grouped_quantiles(metrics, ["month"], METRICS, QUINTILE_PROBS, prefix="cut_")
     scored = metrics.join(cuts, "month", "left")
 

@@ -30,8 +30,28 @@ from starlens.sources import raw
 # -- staging and cleaning -----------------------------------------------------
 
 
+# (application, raw folder, domain, raw files) -> staged rows written in this application
+_STAGED_PATHS: dict[tuple, str] = {}
+
+
 def _staged(spark: SparkSession, raw_dir: str, domain) -> DataFrame:
-    return jobs.staged_rows(spark, raw_dir, domain)
+    """A domain's staged rows, staged once per application and raw-file state.
+
+    The first query that needs them stages the raw table and writes the
+    result under the shared checkpoint folder; later queries read that
+    Parquet (column pruning and filters reach the scan) instead of parsing
+    and de-duplicating the raw rows again. A change to the raw files or the
+    column mapping stages them afresh.
+    """
+    inputs = (raw.table_path(raw_dir, domain.raw_table), raw.table_path(raw_dir, "header_map"))
+    key = (spark.sparkContext.applicationId, raw_dir, domain.name,
+           tuple(raw.fingerprint(spark, p) if raw.path_exists(spark, p) else () for p in inputs))
+    path = _STAGED_PATHS.get(key)
+    if path is None or not raw.path_exists(spark, path):
+        path = f"{run_folder(spark, 'staged')}/{domain.staging_table}"
+        jobs.staged_rows(spark, raw_dir, domain).write.parquet(path)
+        _STAGED_PATHS[key] = path
+    return spark.read.parquet(path)
 
 
 def ingest_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -71,7 +91,7 @@ def parse_decimal(spark: SparkSession, raw_dir: str) -> DataFrame:
         "stock_snapshots": ["Stock_Quantity", "Unit_Cost", "Total_Value"],
         "staff_reviews": ["Overtime_Hours", "Salary", "Bonus"],
     }
-    parts = [cleaning.decimal_cells(raw.read_table(spark, raw_dir, t), t, cols)
+    parts = [cleaning.decimal_cells(raw.read_raw_table(spark, raw_dir, t), t, cols)
              for t, cols in text_measures.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -79,7 +99,7 @@ def parse_decimal(spark: SparkSession, raw_dir: str) -> DataFrame:
 def coerce_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every raw date cell of the three sources parsed to a naive timestamp."""
     date_columns = {"sale_rows": "Sale_Date", "stock_snapshots": "Date", "staff_reviews": "Review_Date"}
-    parts = [cleaning.date_cells(raw.read_table(spark, raw_dir, t), t, c) for t, c in date_columns.items()]
+    parts = [cleaning.date_cells(raw.read_raw_table(spark, raw_dir, t), t, c) for t, c in date_columns.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -566,10 +586,10 @@ def fact_key_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rfm_monthly_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
     """RFM segmentation at every month end."""
-    return rfm.rfm_monthly_snapshots(_staged(spark, raw_dir, SALES))
+    return rfm.rfm_monthly_snapshots(_staged(spark, raw_dir, SALES), reuse=materialize)
 
 
 def segment_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers moving between segments from one month end to the next."""
-    snapshots = materialize(rfm.rfm_monthly_snapshots(_staged(spark, raw_dir, SALES)))
+    snapshots = materialize(rfm.rfm_monthly_snapshots(_staged(spark, raw_dir, SALES), reuse=materialize))
     return rfm.segment_migration(snapshots)

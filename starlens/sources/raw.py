@@ -35,6 +35,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Size and modification time of every file under ``path``, to detect changes."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(jpath, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or directory exists, on any Hadoop file system."""
     if "://" not in path and not path.startswith("file:"):
@@ -42,13 +55,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than there are cores.
+
+    Parsing text cells is CPU-bound; a source held in a few unsplittable
+    files would otherwise be parsed by a few tasks. Inputs that already
+    arrive in many partitions (large tables) are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, base_dir: str, domain: str | Domain) -> DataFrame:
     """Scan one domain's raw table; a missing source is an error naming the domain."""
     d = DOMAINS[domain] if isinstance(domain, str) else domain
     path = table_path(base_dir, d.raw_table)
     if not path_exists(spark, path):
         raise MissingSourceError(f"{d.name} source is missing: no {d.raw_table} table at {path}")
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
 
 
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -58,6 +84,11 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_raw_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """A raw table by name, spread over the cores for parsing."""
+    return spread(read_table(spark, base_dir, table))
+
+
 def column_mapping(header_map: DataFrame, domain: str) -> list[tuple[str, str, int]]:
     """The (source_header, column_name, position) rows of one domain, by position.
 
