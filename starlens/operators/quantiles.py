@@ -106,22 +106,40 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
 
     With n values sorted ascending and h = (n - 1) p, the quantile is
     x[floor h] + (h - floor h) (x[floor h + 1] - x[floor h]). A column with
-    no value gives None for every p.
+    no value gives None for every p. Columns whose distinct values are few
+    enough are read in one combined job; the others are narrowed first.
     """
     counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+
+    def ranks_for(n: int) -> list[int]:
+        out = set()
+        for p in probs:
+            k = math.floor((n - 1) * p)
+            out.update({k, min(k + 1, n - 1)})
+        return sorted(out)
+
+    found: dict[str, dict[int, float]] = {}
+    present = [c for c in columns if counts[c] > 0]
+    if present:
+        cells = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v"))
+            for i, c in enumerate(present)])).alias("cell")).select("cell.*")
+        pairs = (cells.where(F.col("v").isNotNull()).groupBy("i", "v").count()
+                 .limit(max_collect + 1).collect())
+        if len(pairs) <= max_collect:
+            for i, c in enumerate(present):
+                mine = [(r["v"], r["count"]) for r in pairs if r["i"] == i]
+                found[c] = _rank_values_from_counts(mine, 0, ranks_for(counts[c]))
     out: dict[str, list[float | None]] = {}
     for col in columns:
         n = counts[col]
         if n == 0:
             out[col] = [None] * len(probs)
             continue
-        ranks = set()
-        for p in probs:
-            h = (n - 1) * p
-            k = math.floor(h)
-            ranks.update({k, min(k + 1, n - 1)})
-        values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-        x = select_ranks(values, "v", sorted(ranks), n, accuracy, max_collect)
+        x = found.get(col)
+        if x is None:
+            values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+            x = select_ranks(values, "v", ranks_for(n), n, accuracy, max_collect)
         cuts = []
         for p in probs:
             h = (n - 1) * p

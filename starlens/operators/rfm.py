@@ -127,13 +127,17 @@ def segment_customers(metrics: DataFrame, cuts: dict[str, list[float | None]]) -
             .select(*CUSTOMER_COLUMNS))
 
 
-def dim_customer(sales: DataFrame, today=None, approximate: bool = False) -> DataFrame:
+def dim_customer(sales: DataFrame, today=None, approximate: bool = False, reuse=None) -> DataFrame:
     """Customer dimension: RFM metrics, scores, segment, and the unknown member.
 
     Cuts are taken over the customers before key 0 (all other columns null)
-    is added, and key 0 is added only when no customer has it.
+    is added, and key 0 is added only when no customer has it. ``reuse``,
+    when given, materializes the metrics, which the cuts and the scoring
+    both read.
     """
     metrics = rfm_metrics(sales, today)
+    if reuse is not None:
+        metrics = reuse(metrics)
     cuts = approx_quintile_cuts(metrics) if approximate else quintile_cuts(metrics)
     return add_unknown_row(segment_customers(metrics, cuts), "customer_key", 0)
 

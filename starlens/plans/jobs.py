@@ -48,7 +48,8 @@ def ingest_domain(spark: SparkSession, raw_dir: str, staging_dir: str, domain: D
     path = f"{staging_dir.rstrip('/')}/{domain.staging_table}"
     staging.write_staging(staged, path)
     written = staging.read_staging(spark, path, domain.staging_schema, domain.staging_table)
-    result = StageResult(domain.name, path, raw_df.count(), written.count())
+    raw_rows = raw.read_table(spark, raw_dir, domain.raw_table).count()  # a footer count, no parsing
+    result = StageResult(domain.name, path, raw_rows, written.count())
     log.info("staged %s: %d raw rows, %d staged rows", domain.name, result.raw_rows, result.staged_rows)
     return result
 
@@ -78,7 +79,7 @@ def star_tables(sales: DataFrame, inventory: DataFrame, hr: DataFrame) -> dict[s
     return {
         "dim_date": star.dim_date(sales),
         "dim_product": star.dim_product(sales, inventory),
-        "dim_customer": rfm.dim_customer(sales),
+        "dim_customer": rfm.dim_customer(sales, reuse=materialize),
         "dim_store": star.dim_store(sales),
         "dim_employee": star.dim_employee(hr),
         "fact_sales": star.fact_sales(sales),
