@@ -9,6 +9,8 @@ later stage can run in another application.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,16 @@ from starlens.sources import raw, reports, staging, warehouse
 log = logging.getLogger(__name__)
 
 
+def run_together(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark jobs from several threads so small ones share the cores.
+
+    Results come back by name; the first failure is raised once all tasks end.
+    """
+    with ThreadPoolExecutor(max_workers=min(max_workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 # -- staging ----------------------------------------------------------------
 
 def staged_rows(spark: SparkSession, raw_dir: str, domain: Domain) -> DataFrame:
@@ -58,7 +70,9 @@ def ingest(spark: SparkSession, raw_dir: str, staging_dir: str) -> list[StageRes
     """Stage all three domains; a missing source stops the job naming its domain."""
     for d in DOMAINS.values():  # check every source before writing anything
         raw.read_raw(spark, raw_dir, d)
-    return [ingest_domain(spark, raw_dir, staging_dir, d) for d in DOMAINS.values()]
+    done = run_together({d.name: (lambda d=d: ingest_domain(spark, raw_dir, staging_dir, d))
+                         for d in DOMAINS.values()})
+    return [done[d.name] for d in DOMAINS.values()]
 
 
 def ingest_counts(spark: SparkSession, results: list[StageResult]) -> DataFrame:

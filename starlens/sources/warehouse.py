@@ -19,13 +19,20 @@ def table_location(warehouse_dir: str, table: str) -> str:
 
 
 def write_warehouse(spark: SparkSession, tables: dict[str, DataFrame], warehouse_dir: str) -> dict[str, int]:
-    """Replace each named table; returns the row count read back from each."""
-    counts = {}
-    for name, df in tables.items():
+    """Replace each named table; returns the row count read back from each.
+
+    The tables are independent, so they are written concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def publish(name: str) -> int:
         path = table_location(warehouse_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
-    return counts
+        tables[name].write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(publish, name) for name in tables}
+    return {name: f.result() for name, f in futures.items()}
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
