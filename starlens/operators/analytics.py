@@ -153,3 +153,26 @@ def fact_key_orphans(tables: dict[str, DataFrame],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Monthly cohorts: customers by the month of their first dated purchase.
+
+    One row per (cohort_month, months_since) with a purchase: active customers
+    (distinct customers buying in that month), lines and spend, and the
+    cohort's size. Sales are reduced to one row per (customer, month) first,
+    so a customer with many lines is one row by the time of the join.
+    """
+    dated = sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    active = dated.groupBy("customer_id", month_floor(F.col("sale_date")).alias("month")).agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("spent"))
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    months_since = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
+    return (active.join(first, "customer_id")
+            .groupBy("cohort_month", months_since.alias("months_since"))
+            .agg(F.count("*").alias("active_customers"), F.sum("lines").cast("long").alias("lines"),
+                 F.sum("spent").alias("sales_amount_total"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "cohort_size", "active_customers", "lines",
+                    "sales_amount_total"))

@@ -593,3 +593,10 @@ def segment_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers moving between segments from one month end to the next."""
     snapshots = materialize(rfm.rfm_monthly_snapshots(_staged(spark, raw_dir, SALES), reuse=materialize))
     return rfm.segment_migration(snapshots)
+
+
+def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers by first-purchase month, followed month by month."""
+    from starlens.operators import analytics
+
+    return analytics.customer_cohorts(_staged(spark, raw_dir, SALES))

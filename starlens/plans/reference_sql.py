@@ -375,6 +375,18 @@ IMPUTE_MEDIAN_SQL = _STAGING + "SELECT month, " + ", ".join(
     f"coalesce({c}, (SELECT quantile_cont({c}, 0.5) FROM monthly_features)) AS {c}" for c in _FEATURES
 ) + " FROM monthly_features"
 
+CUSTOMER_COHORTS_SQL = _STAGING + """
+, active AS (
+  SELECT customer_id, date_trunc('month', sale_date)::DATE AS month, count(*) AS lines,
+         coalesce(sum(sales_amount), 0.0) AS spent
+  FROM stg_sales WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL),
+cohort AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id)
+SELECT c.cohort_month, date_diff('month', c.cohort_month, a.month)::INTEGER AS months_since,
+       (SELECT count(*) FROM cohort k WHERE k.cohort_month = c.cohort_month) AS cohort_size,
+       count(*) AS active_customers, sum(a.lines)::BIGINT AS lines, sum(a.spent) AS sales_amount_total
+FROM active a JOIN cohort c USING (customer_id)
+GROUP BY ALL"""
+
 REFERENCE_SQL = {
     "ingest_sales": INGEST_SALES_SQL,
     "ingest_inventory": INGEST_INVENTORY_SQL,
@@ -414,4 +426,5 @@ REFERENCE_SQL = {
     "align_months": ALIGN_MONTHS_SQL,
     "zero_fill_domain": ZERO_FILL_DOMAIN_SQL,
     "impute_median": IMPUTE_MEDIAN_SQL,
+    "customer_cohorts": CUSTOMER_COHORTS_SQL,
 }

@@ -1,0 +1,158 @@
+"""A distributed scan of spreadsheet workbooks (.xlsx).
+
+Workbooks cannot be split, so each file is one unit of work: Spark lists
+and reads the files (``binaryFile``), and ``mapInPandas`` decodes the first
+sheet of each on an executor with the standard library (a workbook is a zip
+of XML parts). Cells come out in long form (file, sheet row, column, text or
+number), are matched to the header row of their own workbook, and are
+pivoted to one row per sheet row with the workbook's headers as columns,
+plus ``source_file``, ``source_row`` (sheet row, 1 is the header) and
+``loaded_at`` (the file's modification time).
+
+A column whose cells are all numbers is a double column. A column holding
+any text is a string column; its numeric cells are written so that number
+cleaning reads them back exactly and never takes their point for a
+thousands mark (see ``number_as_text``).
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import xml.etree.ElementTree as ET
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Most columns a workbook scan accepts; the header list is read to the driver.
+MAX_HEADERS = 10_000
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+
+CELL_SCHEMA = "source_file string, source_row long, col long, text string, number double"
+
+
+def _column_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _first_sheet(z: zipfile.ZipFile) -> str:
+    book = ET.fromstring(z.read("xl/workbook.xml"))
+    sheet = book.find("m:sheets/m:sheet", _NS)
+    rel_id = sheet.get(f"{{{_NS['r']}}}id")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.findall("p:Relationship", _NS):
+        if rel.get("Id") == rel_id:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else posixpath.normpath(f"xl/{target}")
+    raise ValueError("workbook names no first sheet")
+
+
+def decode_workbook(path: str, content: bytes) -> list[tuple]:
+    """Cells of a workbook's first sheet as (file, row, column, text, number)."""
+    out = []
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in sst.findall("m:si", _NS)]
+        sheet = ET.fromstring(z.read(_first_sheet(z)))
+        for row in sheet.iterfind("m:sheetData/m:row", _NS):
+            for cell in row.findall("m:c", _NS):
+                ref = _CELL_REF.match(cell.get("r", ""))
+                if ref is None:
+                    continue
+                col, r = _column_index(ref.group(1)), int(ref.group(2))
+                kind = cell.get("t", "n")
+                value = cell.find("m:v", _NS)
+                raw = None if value is None else value.text
+                if kind == "s" and raw is not None:
+                    out.append((path, r, col, shared[int(raw)], None))
+                elif kind == "inlineStr":
+                    node = cell.find("m:is", _NS)
+                    out.append((path, r, col, _text(node) if node is not None else "", None))
+                elif kind in ("str", "e"):
+                    out.append((path, r, col, raw or "", None))
+                elif kind == "b" and raw is not None:
+                    out.append((path, r, col, None, float(raw)))
+                elif raw is not None:
+                    out.append((path, r, col, None, float(raw)))
+    return out
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch["path"], batch["content"]):
+            rows.extend(decode_workbook(path, bytes(content)))
+        yield pd.DataFrame(rows, columns=["source_file", "source_row", "col", "text", "number"])
+
+
+def workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Long form cells of every workbook under ``path``, decoded on the executors."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", True).load(path))
+    cells = files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+    landed = files.select(F.col("path").alias("source_file"),
+                          F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"))
+    return cells.join(landed, "source_file")
+
+
+def scan_workbooks(spark: SparkSession, path: str, domain: str = "workbooks",
+                   glob: str = "*.xlsx") -> DataFrame:
+    """One row per sheet row of every workbook, with the header row's names as columns.
+
+    An empty folder is an error naming ``domain``.
+    """
+    cells = workbook_cells(spark, path, glob).cache()
+    headers = (cells.where((F.col("source_row") == 1) & F.col("text").isNotNull())
+               .select("source_file", "col", F.col("text").alias("header")))
+    body = cells.where(F.col("source_row") > 1).join(headers, ["source_file", "col"])
+    kinds = (body.groupBy("header").agg(F.count_if(F.col("text").isNotNull()).alias("texts"))
+             .limit(MAX_HEADERS + 1).collect())
+    if not kinds:
+        raise FileNotFoundError(f"{domain} source is missing: no workbook rows under {path}")
+    if len(kinds) > MAX_HEADERS:
+        raise ValueError(f"workbooks under {path} have more than {MAX_HEADERS} columns")
+    # columns in the order of the first workbook (by path) that has them
+    first_seen = {r.header: i for i, r in enumerate(
+        headers.groupBy("header").agg(F.min(F.struct("source_file", "col")).alias("at"))
+        .orderBy("at").collect())}
+    text_headers = {r.header for r in kinds if r.texts > 0}
+    ordered = sorted((r.header for r in kinds), key=lambda h: first_seen.get(h, 0))
+    wide = (body.groupBy("source_file", "source_row", "loaded_at")
+            .pivot("header", ordered)
+            .agg(F.first("text", ignorenulls=True).alias("t"), F.first("number", ignorenulls=True).alias("n")))
+
+    def column(h: str):
+        number = F.col(f"`{h}_n`")
+        if h not in text_headers:
+            return number.alias(h)
+        return F.coalesce(F.col(f"`{h}_t`"), number_as_text(number)).alias(h)
+
+    return wide.select(*[column(h) for h in ordered], "source_file", "source_row", "loaded_at")
+
+
+def number_as_text(number):
+    """A numeric cell of a text column as text that number cleaning reads back exactly.
+
+    A fraction of exactly three digits gets a trailing zero ('0.125' becomes
+    '0.1250'), so the point is never taken for a thousands mark.
+    """
+    text = number.cast("string")
+    return F.when(text.rlike("\\.[0-9]{3}$"), F.concat(text, F.lit("0"))).otherwise(text)

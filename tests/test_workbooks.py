@@ -1,0 +1,62 @@
+"""Workbook scan on small workbooks written here with zipfile (made up for the test)."""
+
+import os
+import zipfile
+
+from pyspark.sql import functions as F
+
+from starlens.operators.cleaning import coerce_numeric
+from starlens.sources.workbooks import scan_workbooks
+
+_CT = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/'
+       'content-types"></Types>')
+_WB = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.'
+       'openxmlformats.org/officeDocument/2006/relationships"><sheets><sheet name="S" sheetId="1" r:id="rId1"/>'
+       '</sheets></workbook>')
+_RELS = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship '
+         'Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+
+
+def _cell(ref, value, strings):
+    if isinstance(value, str):
+        if value not in strings:
+            strings.append(value)
+        return f'<c r="{ref}" t="s"><v>{strings.index(value)}</v></c>'
+    return f'<c r="{ref}"><v>{value!r}</v></c>'
+
+
+def write_workbook(path, rows):
+    strings, body = [], []
+    for i, row in enumerate(rows, start=1):
+        cells = "".join(_cell(f"{chr(65 + j)}{i}", v, strings) for j, v in enumerate(row) if v is not None)
+        body.append(f'<row r="{i}">{cells}</row>')
+    sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+             + "".join(body) + "</sheetData></worksheet>")
+    sst = ('<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+           + "".join(f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("[Content_Types].xml", _CT)
+        z.writestr("xl/workbook.xml", _WB)
+        z.writestr("xl/_rels/workbook.xml.rels", _RELS)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", sst)
+
+
+def test_scan_workbooks(spark, scratch):
+    folder = os.path.join(scratch, "sales")
+    os.makedirs(folder)
+    write_workbook(os.path.join(folder, "a.xlsx"),
+                   [["Sale_ID", "Amount", "Qty"], [1, "1.234,56", 2], [2, 0.125, 3], [3, None, 4.5]])
+    # columns in another order in the second workbook
+    write_workbook(os.path.join(folder, "b.xlsx"), [["Qty", "Sale_ID", "Amount"], [1, 9, "7,5"]])
+    df = scan_workbooks(spark, folder, "sales")
+    assert df.columns == ["Sale_ID", "Amount", "Qty", "source_file", "source_row", "loaded_at"]
+    types = dict(df.dtypes)
+    assert types["Sale_ID"] == "double" and types["Amount"] == "string" and types["Qty"] == "double"
+    rows = {(os.path.basename(r.source_file), r.source_row): r
+            for r in coerce_numeric(df, ["Amount"]).collect()}
+    assert rows[("a.xlsx", 2)].Amount == 1234.56
+    assert rows[("a.xlsx", 3)].Amount == 0.125
+    assert rows[("a.xlsx", 4)].Amount is None and rows[("a.xlsx", 4)].Qty == 4.5
+    assert rows[("b.xlsx", 2)].Sale_ID == 9.0 and rows[("b.xlsx", 2)].Amount == 7.5
+    assert df.where(F.col("loaded_at").isNull()).count() == 0
