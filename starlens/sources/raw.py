@@ -8,8 +8,6 @@ domain's headers map to canonical names.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +47,11 @@ def fingerprint(spark: SparkSession, path: str) -> tuple:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or directory exists, on any Hadoop file system."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
+    """Whether a file or directory exists, on the file system the path names.
+
+    Paths without a scheme resolve against the cluster's default file
+    system, as Spark's readers and writers resolve them.
+    """
     return _exists(spark, path)
 
 
