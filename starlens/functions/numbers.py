@@ -100,13 +100,3 @@ def to_double(col: Column, data_type: DataType) -> Column:
     if isinstance(data_type, NumericType):
         return nan_to_null(col)
     return F.lit(None).cast("double")
-
-
-def exact_sum(col: Column, scale: int = 12) -> Column:
-    """Order-independent sum of a double column, returned as a double.
-
-    Adding doubles in a different order changes the last bits; summing them
-    as decimals makes totals identical however the rows are partitioned,
-    which matters where totals are compared, tied or cut into quantiles.
-    """
-    return F.sum(col.cast(f"decimal(38,{scale})")).cast("double")

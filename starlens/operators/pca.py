@@ -8,7 +8,6 @@ executors and decomposes it on the driver (d is the number of features).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -160,7 +159,3 @@ def top_loadings(loadings: DataFrame, n: int = 8) -> DataFrame:
             .withColumn("rank", F.row_number().over(rank))
             .where(F.col("rank") <= n)
             .select("component", F.col("rank").cast("int"), "feature", "abs_loading"))
-
-
-def is_finite(x: float | None) -> bool:
-    return x is not None and math.isfinite(x)

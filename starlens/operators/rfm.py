@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.functions import exact_sum, quintile_score, segment_label, whole_days_between
+from starlens.functions import quintile_score, segment_label, whole_days_between
 from starlens.operators.quantiles import exact_quantiles, grouped_quantiles
 from starlens.operators.star import add_unknown_row
 

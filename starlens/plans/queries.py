@@ -30,28 +30,35 @@ from starlens.sources import raw
 # -- staging and cleaning -----------------------------------------------------
 
 
-# (application, raw folder, domain, raw files) -> staged rows written in this application
-_STAGED_PATHS: dict[tuple, str] = {}
+# (application, raw folder, raw files) -> staging folder written in this application
+_STAGING_DIRS: dict[tuple, str] = {}
 
 
-def _staged(spark: SparkSession, raw_dir: str, domain) -> DataFrame:
-    """A domain's staged rows, staged once per application and raw-file state.
+def _staging_dir(spark: SparkSession, raw_dir: str) -> str:
+    """A staging folder for ``raw_dir``, staged once per application and raw-file state.
 
-    The first query that needs them stages the raw table and writes the
-    result under the shared checkpoint folder; later queries read that
-    Parquet (column pruning and filters reach the scan) instead of parsing
-    and de-duplicating the raw rows again. A change to the raw files or the
-    column mapping stages them afresh.
+    The first query that needs staged rows runs the staging of all three
+    domains and writes them under the shared checkpoint folder; later
+    queries read that Parquet (column pruning and filters reach the scan)
+    instead of parsing and de-duplicating the raw rows again. A change to
+    the raw files or the column mapping stages them afresh.
     """
-    inputs = (raw.table_path(raw_dir, domain.raw_table), raw.table_path(raw_dir, "header_map"))
-    key = (spark.sparkContext.applicationId, raw_dir, domain.name,
-           tuple(raw.fingerprint(spark, p) if raw.path_exists(spark, p) else () for p in inputs))
-    path = _STAGED_PATHS.get(key)
-    if path is None or not raw.path_exists(spark, path):
-        path = f"{run_folder(spark, 'staged')}/{domain.staging_table}"
-        jobs.staged_rows(spark, raw_dir, domain).write.parquet(path)
-        _STAGED_PATHS[key] = path
-    return spark.read.parquet(path)
+    tables = [raw.table_path(raw_dir, d.raw_table) for d in (SALES, INVENTORY, HR)]
+    tables.append(raw.table_path(raw_dir, "header_map"))
+    key = (spark.sparkContext.applicationId, raw_dir,
+           tuple(raw.fingerprint(spark, p) if raw.path_exists(spark, p) else () for p in tables))
+    folder = _STAGING_DIRS.get(key)
+    if folder is None or not raw.path_exists(spark, f"{folder}/_COMPLETE"):
+        folder = run_folder(spark, "staged")
+        jobs.ingest(spark, raw_dir, folder)
+        spark.createDataFrame([(1,)], "done int").write.parquet(f"{folder}/_COMPLETE")
+        _STAGING_DIRS[key] = folder
+    return folder
+
+
+def _staged(spark: SparkSession, raw_dir: str, domain) -> DataFrame:
+    """A domain's staged rows, from the shared staging folder of ``raw_dir``."""
+    return jobs.read_stage(spark, _staging_dir(spark, raw_dir), domain)
 
 
 def ingest_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -384,9 +391,9 @@ def read_staging(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, raw_dir: str, job: str) -> tuple[str, str, dict[str, int]]:
-    folder = run_folder(spark, job)
-    staging_dir, warehouse_dir = f"{folder}/staging", f"{folder}/warehouse"
-    jobs.ingest(spark, raw_dir, staging_dir)
+    """Build the seven star tables from the staged rows into a fresh warehouse folder."""
+    staging_dir = _staging_dir(spark, raw_dir)
+    warehouse_dir = f"{run_folder(spark, job)}/warehouse"
     counts = jobs.build_star(spark, staging_dir, warehouse_dir)
     return staging_dir, warehouse_dir, counts
 
