@@ -230,10 +230,14 @@ def refresh_star(spark: SparkSession, staging_dir: str, new_rows: dict[str, Data
                  warehouse_dir: str) -> dict[str, int]:
     """Refresh the warehouse after staging gained ``new_rows`` (staged rows per domain).
 
-    Facts gain only the new rows (appended); dimensions that depend on all
-    rows (customer scores and cuts, employee medians, the calendar range,
-    product members, stores) are recomputed from the full staging and
-    replaced. Returns the row count of every star table.
+    Dimensions that depend on all rows (customer scores and cuts, employee
+    medians, the calendar range, product members, stores) are recomputed
+    from the full staging and replaced first; then facts gain only the new
+    rows. A stop in between leaves every fact key present in its dimension,
+    and running the refresh again appends only fact rows not yet present
+    (matched on source_file, source_row within the new workbooks), so the
+    warehouse ends equal to a full build. Returns every star table's row
+    count.
     """
     sales = read_stage(spark, staging_dir, SALES)
     inventory = read_stage(spark, staging_dir, INVENTORY)
@@ -244,6 +248,34 @@ def refresh_star(spark: SparkSession, staging_dir: str, new_rows: dict[str, Data
               "fact_inventory_snapshot": star.fact_inventory_snapshot(new_rows["inventory"])}
     for name, delta in deltas.items():
         path = warehouse.table_location(warehouse_dir, name)
-        delta.write.mode("append").parquet(path)
+        present = (spark.read.parquet(path).select("source_file", "source_row")
+                   .join(delta.select("source_file").distinct(), "source_file", "left_semi"))
+        missing = delta.join(present, ["source_file", "source_row"], "left_anti").select(*delta.columns)
+        missing.write.mode("append").parquet(path)
         counts[name] = spark.read.parquet(path).count()
     return counts
+
+
+# -- validation ---------------------------------------------------------------
+
+def quarantine_bad_cells(spark: SparkSession, raw_dir: str, out_path: str) -> DataFrame:
+    """Write every raw cell that staging turns into null to ``out_path`` and report counts.
+
+    Returns the written cells; the count of bad cells per table and column
+    is logged. Staging itself is not changed.
+    """
+    from starlens.operators.cleaning import bad_cells
+
+    parts = []
+    for d in DOMAINS.values():
+        mapping = raw.read_mapping(spark, raw_dir, d.name)
+        parts.append(bad_cells(raw.read_raw(spark, raw_dir, d), d.raw_table, mapping, d))
+    cells = parts[0]
+    for p in parts[1:]:
+        cells = cells.unionByName(p)
+    cells.write.mode("overwrite").parquet(out_path)
+    written = spark.read.parquet(out_path)
+    for r in (written.groupBy("table_name", "column_name", "problem").count()
+              .orderBy("table_name", "column_name").collect()):
+        log.info("bad cells in %s.%s (%s): %d", r.table_name, r.column_name, r.problem, r["count"])
+    return written

@@ -127,12 +127,8 @@ def drop_duplicate_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def quarantine_bad_cells(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw cells that staging would turn from a value into null, for review."""
-    parts = []
-    for d in (SALES, INVENTORY, HR):
-        mapping = raw.read_mapping(spark, raw_dir, d.name)
-        parts.append(cleaning.bad_cells(raw.read_raw(spark, raw_dir, d), d.raw_table, mapping, d))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Raw cells that staging turns from a value into null, written to a quarantine table."""
+    return jobs.quarantine_bad_cells(spark, raw_dir, f"{run_folder(spark, 'quarantine')}/bad_cells")
 
 
 # -- scalar functions over staged rows ------------------------------------------

@@ -63,3 +63,31 @@ def test_merge_batch_equals_full_ingest_and_is_idempotent(spark, data_root, scra
     assert sorted(merged.collect(), key=str) == sorted(full.collect(), key=str)
     again = jobs.merge_batch(spark, f"{scratch}/v2", batch, mapping, SALES, f"{scratch}/v3")
     assert again.count() == merged.count()
+
+
+def test_refresh_equals_full_build_and_reruns_cleanly(spark, data_root, scratch):
+    from starlens.config import DOMAINS
+    from starlens.operators.cleaning import stage_rows
+    from starlens.sources import raw
+
+    raw_dir = f"{data_root}/odd"
+    cutoff = raw.read_raw(spark, raw_dir, SALES).agg(F.percentile_approx("loaded_at", 0.6)).first()[0]
+    new_rows = {}
+    for d in DOMAINS.values():
+        raw_df = raw.read_raw(spark, raw_dir, d)
+        mapping = raw.read_mapping(spark, raw_dir, d.name)
+        old = f"{scratch}/old/{d.staging_table}"
+        staging.write_staging(stage_rows(raw_df.where(F.col("loaded_at") <= cutoff), mapping, d), old)
+        merged = jobs.merge_batch(spark, old, raw_df.where(F.col("loaded_at") > cutoff), mapping, d,
+                                  f"{scratch}/new/{d.staging_table}")
+        new_rows[d.name] = merged.where(F.col("loaded_at") > cutoff)
+    jobs.build_star(spark, f"{scratch}/old", f"{scratch}/wh")
+    counts = jobs.refresh_star(spark, f"{scratch}/new", new_rows, f"{scratch}/wh")
+    assert jobs.refresh_star(spark, f"{scratch}/new", new_rows, f"{scratch}/wh") == counts
+    jobs.ingest(spark, raw_dir, f"{scratch}/full")
+    full = jobs.build_star(spark, f"{scratch}/full", f"{scratch}/wh_full")
+    assert counts == full
+    for table in STAR_TABLES:
+        got = warehouse.read_warehouse(spark, f"{scratch}/wh", table).collect()
+        want = warehouse.read_warehouse(spark, f"{scratch}/wh_full", table).collect()
+        assert sorted(got, key=str) == sorted(want, key=str), table
