@@ -100,3 +100,30 @@ def to_double(col: Column, data_type: DataType) -> Column:
     if isinstance(data_type, NumericType):
         return nan_to_null(col)
     return F.lit(None).cast("double")
+
+
+# Scale of the decimals that sums are accumulated in: amounts, rates and hours
+# keep twelve decimals, more than any cell carries.
+SUM_SCALE = 12
+
+
+def as_sum_decimal(col: Column) -> Column:
+    """A double as the decimal it is summed in; beyond 10^26 (or not finite) it is left out."""
+    return col.try_cast(f"decimal(38,{SUM_SCALE})")
+
+
+def exact_total(col: Column) -> Column:
+    """Sum of a double column that does not depend on the order of the rows, 0 when empty.
+
+    Doubles added in a different order differ in their last bits, so totals
+    would change with partitioning; the sum is taken over decimals instead
+    and returned as a double.
+    """
+    return F.coalesce(F.sum(as_sum_decimal(col)).cast("double"), F.lit(0.0))
+
+
+def exact_mean(col: Column) -> Column:
+    """Mean of the non-null values from an order-independent sum; null when there are none."""
+    n = F.count(col)
+    total = F.sum(as_sum_decimal(col)).cast("double")
+    return F.when(n > 0, total / n)

@@ -13,33 +13,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.config import FEATURES, HR_FEATURES, INVENTORY_FEATURES, SALES_FEATURES
-from starlens.functions import month_floor, month_from_key
+from starlens.functions import exact_mean, exact_total, month_floor, month_from_key
 
 # Added to the mean overtime so the ratio m / (m + e) is defined when m is 0.
 OVERTIME_EPSILON = 1e-9
 
 
-def _sum_or_zero(col: Column) -> Column:
-    return F.coalesce(F.sum(col.cast("double")), F.lit(0.0))
+# Totals and means are exact (order-independent) so a month's features do not
+# change with partitioning or between runs.
 
 
 def sales_measures() -> list[Column]:
     return [
-        _sum_or_zero(F.col("sales_amount")).alias("sales_amount_total"),
-        _sum_or_zero(F.col("quantity")).alias("sales_qty_total"),
-        F.avg("discount_percent").alias("avg_discount"),
-        F.avg("profit_margin").alias("avg_profit_margin"),
+        exact_total(F.col("sales_amount")).alias("sales_amount_total"),
+        exact_total(F.col("quantity")).alias("sales_qty_total"),
+        exact_mean(F.col("discount_percent")).alias("avg_discount"),
+        exact_mean(F.col("profit_margin")).alias("avg_profit_margin"),
     ]
 
 
 def hr_measures() -> list[Column]:
-    m = F.avg("overtime_hours")
+    m = exact_mean(F.col("overtime_hours"))
     return [
-        F.avg("performance_score").alias("perf_score_avg"),
-        F.avg("hours_worked").alias("hours_worked_avg"),
+        exact_mean(F.col("performance_score")).alias("perf_score_avg"),
+        exact_mean(F.col("hours_worked")).alias("hours_worked_avg"),
         (m / (m + F.lit(OVERTIME_EPSILON))).alias("overtime_ratio"),
-        F.avg("salary").alias("salary_avg"),
-        F.avg("bonus").alias("bonus_avg"),
+        exact_mean(F.col("salary")).alias("salary_avg"),
+        exact_mean(F.col("bonus")).alias("bonus_avg"),
     ]
 
 
@@ -48,11 +48,11 @@ def inventory_measures() -> list[Column]:
     gap = F.when(stock.isNotNull() & F.col("reorder_level").isNotNull(),
                  stock - F.col("reorder_level"))
     return [
-        F.avg(stock).alias("inv_stock_avg"),
+        exact_mean(stock).alias("inv_stock_avg"),
         F.count_if(stock <= 0).cast("double").alias("inv_stockouts"),
-        F.avg(gap).alias("inv_reorder_gap_avg"),
-        F.avg("unit_cost").alias("unit_cost_avg"),
-        _sum_or_zero(F.col("total_value")).alias("inv_value_total"),
+        exact_mean(gap).alias("inv_reorder_gap_avg"),
+        exact_mean(F.col("unit_cost")).alias("unit_cost_avg"),
+        exact_total(F.col("total_value")).alias("inv_value_total"),
     ]
 
 

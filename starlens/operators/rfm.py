@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions import quintile_score, segment_label, whole_days_between
+from starlens.functions.numbers import as_sum_decimal
 from starlens.operators.quantiles import exact_quantiles, grouped_quantiles
 from starlens.operators.star import add_unknown_row
 
@@ -52,7 +53,7 @@ def customer_totals(sales: DataFrame) -> DataFrame:
             .groupBy("customer_id")
             .agg(F.max("sale_date").alias("last_sale"),
                  F.count("sale_id").alias("frequency"),
-                 F.sum(F.col("sales_amount").cast("decimal(38,12)")).alias("monetary_exact")))
+                 F.sum(as_sum_decimal(F.col("sales_amount"))).alias("monetary_exact")))
 
 
 def metrics_from_totals(totals: DataFrame, today: Column) -> DataFrame:
@@ -161,7 +162,7 @@ def month_end_metrics(sales: DataFrame) -> DataFrame:
     per_month = dated.groupBy("customer_id", month.alias("month")).agg(
         F.max("sale_date").alias("last_sale"),
         F.count("sale_id").alias("lines"),
-        F.sum(F.col("sales_amount").cast("decimal(38,12)")).alias("spent"))
+        F.sum(as_sum_decimal(F.col("sales_amount"))).alias("spent"))
     last_month = sales.agg(F.max(F.trunc(F.col("sale_date").cast("date"), "month"))).scalar()
     by_month = Window.partitionBy("customer_id").orderBy("month")
     running = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)

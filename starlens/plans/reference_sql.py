@@ -119,7 +119,7 @@ customer_metrics AS (
                          (SELECT max(sale_date) FROM stg_sales) + INTERVAL 1 DAY) / 86400000000.0)::BIGINT
            AS recency_days,
          count(sale_id) AS frequency,
-         coalesce(sum(sales_amount::DECIMAL(38,12))::DOUBLE, 0.0) AS monetary
+         coalesce(sum(TRY_CAST(sales_amount AS DECIMAL(38,12)))::DOUBLE, 0.0) AS monetary
   FROM stg_sales WHERE customer_id IS NOT NULL GROUP BY customer_id),
 cuts AS (
   SELECT quantile_cont(recency_days, [0.2, 0.4, 0.6, 0.8]) AS r,
@@ -152,23 +152,23 @@ matched AS (SELECT DISTINCT s.product_id, k.product_code, k.category_id
             FROM sold s LEFT JOIN stocked k ON s.product_id = k.product_id),
 monthly_sales AS (
   SELECT date_trunc('month', strptime(date_id::VARCHAR, '%Y%m%d'))::DATE AS month,
-         coalesce(sum(sales_amount), 0.0) AS sales_amount_total,
-         coalesce(sum(quantity), 0.0) AS sales_qty_total,
-         avg(discount_percent) AS avg_discount, avg(profit_margin) AS avg_profit_margin
+         coalesce(sum(TRY_CAST(sales_amount AS DECIMAL(38,12)))::DOUBLE, 0.0) AS sales_amount_total,
+         coalesce(sum(TRY_CAST(quantity AS DECIMAL(38,12)))::DOUBLE, 0.0) AS sales_qty_total,
+         (sum(TRY_CAST(discount_percent AS DECIMAL(38,12)))::DOUBLE / nullif(count(discount_percent), 0)) AS avg_discount, (sum(TRY_CAST(profit_margin AS DECIMAL(38,12)))::DOUBLE / nullif(count(profit_margin), 0)) AS avg_profit_margin
   FROM fact_sales WHERE date_id IS NOT NULL GROUP BY 1),
 monthly_hr AS (
   SELECT date_trunc('month', review_date)::DATE AS month,
-         avg(performance_score) AS perf_score_avg, avg(hours_worked) AS hours_worked_avg,
-         avg(overtime_hours) / (avg(overtime_hours) + 1e-9) AS overtime_ratio,
-         avg(salary) AS salary_avg, avg(bonus) AS bonus_avg
+         (sum(TRY_CAST(performance_score AS DECIMAL(38,12)))::DOUBLE / nullif(count(performance_score), 0)) AS perf_score_avg, (sum(TRY_CAST(hours_worked AS DECIMAL(38,12)))::DOUBLE / nullif(count(hours_worked), 0)) AS hours_worked_avg,
+         (sum(TRY_CAST(overtime_hours AS DECIMAL(38,12)))::DOUBLE / nullif(count(overtime_hours), 0)) / ((sum(TRY_CAST(overtime_hours AS DECIMAL(38,12)))::DOUBLE / nullif(count(overtime_hours), 0)) + 1e-9) AS overtime_ratio,
+         (sum(TRY_CAST(salary AS DECIMAL(38,12)))::DOUBLE / nullif(count(salary), 0)) AS salary_avg, (sum(TRY_CAST(bonus AS DECIMAL(38,12)))::DOUBLE / nullif(count(bonus), 0)) AS bonus_avg
   FROM stg_hr WHERE review_date IS NOT NULL GROUP BY 1),
 monthly_inventory AS (
   SELECT date_trunc('month', strptime(date_id::VARCHAR, '%Y%m%d'))::DATE AS month,
-         avg(stock_qty) AS inv_stock_avg,
+         (sum(TRY_CAST(stock_qty AS DECIMAL(38,12)))::DOUBLE / nullif(count(stock_qty), 0)) AS inv_stock_avg,
          count(*) FILTER (WHERE stock_qty <= 0)::DOUBLE AS inv_stockouts,
-         avg(stock_qty - reorder_level) AS inv_reorder_gap_avg,
-         avg(unit_cost) AS unit_cost_avg,
-         coalesce(sum(total_value), 0.0) AS inv_value_total
+         (sum(TRY_CAST((stock_qty - reorder_level) AS DECIMAL(38,12)))::DOUBLE / nullif(count(stock_qty - reorder_level), 0)) AS inv_reorder_gap_avg,
+         (sum(TRY_CAST(unit_cost AS DECIMAL(38,12)))::DOUBLE / nullif(count(unit_cost), 0)) AS unit_cost_avg,
+         coalesce(sum(TRY_CAST(total_value AS DECIMAL(38,12)))::DOUBLE, 0.0) AS inv_value_total
   FROM fact_inventory_snapshot WHERE date_id IS NOT NULL GROUP BY 1),
 monthly_features AS (
   SELECT coalesce(s.month, h.month, i.month) AS month,
