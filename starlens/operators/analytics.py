@@ -13,7 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.functions import month_floor, month_from_key, product_id_from_code, whole_days_between
+from starlens.functions import (
+    exact_total,
+    month_floor,
+    month_from_key,
+    product_id_from_code,
+    whole_days_between,
+)
+from starlens.functions.numbers import as_sum_decimal
 from starlens.operators import features as feat
 
 # relative standard error allowed for distinct-customer estimates
@@ -26,7 +33,7 @@ def segment_summary(customers: DataFrame) -> DataFrame:
     total = known.agg(F.count("*")).scalar()
     return (known.groupBy("segment_label")
             .agg(F.count("*").alias("customers"),
-                 F.coalesce(F.sum("monetary"), F.lit(0.0)).alias("monetary_total"),
+                 exact_total(F.col("monetary")).alias("monetary_total"),
                  F.avg("recency_days").alias("avg_recency_days"))
             .withColumn("share", F.col("customers") / total))
 
@@ -39,12 +46,13 @@ def monthly_sales_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame
     """
     per_customer = (fact.where(F.col("date_id").isNotNull())
                     .groupBy(month_from_key(F.col("date_id")).alias("month"), "customer_key")
-                    .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("amount")))
+                    .agg(F.count("*").alias("lines"),
+                         F.sum(as_sum_decimal(F.col("sales_amount"))).alias("amount")))
     labels = customers.select("customer_key", "segment_label")
     return (per_customer.join(labels, "customer_key", "left")
             .groupBy("month", "segment_label")
             .agg(F.sum("lines").cast("long").alias("lines"),
-                 F.coalesce(F.sum("amount"), F.lit(0.0)).alias("sales_amount_total")))
+                 F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("sales_amount_total")))
 
 
 def store_monthly_sales(fact: DataFrame) -> DataFrame:
@@ -52,8 +60,8 @@ def store_monthly_sales(fact: DataFrame) -> DataFrame:
     return (fact.where(F.col("date_id").isNotNull())
             .groupBy("store_key", month_from_key(F.col("date_id")).alias("month"))
             .agg(F.count("*").alias("lines"),
-                 F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("sales_amount_total"),
-                 F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("sales_qty_total"),
+                 exact_total(F.col("sales_amount")).alias("sales_amount_total"),
+                 exact_total(F.col("quantity")).alias("sales_qty_total"),
                  F.count_distinct("sale_id").alias("receipts")))
 
 
@@ -71,7 +79,7 @@ def top_products_monthly(fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best-selling products by amount per month, ties by product key."""
     totals = (fact.where(F.col("date_id").isNotNull() & (F.col("product_key") != 0))
               .groupBy(month_from_key(F.col("date_id")).alias("month"), "product_key")
-              .agg(F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("sales_amount_total")))
+              .agg(exact_total(F.col("sales_amount")).alias("sales_amount_total")))
     rank = Window.partitionBy("month").orderBy(F.desc("sales_amount_total"), F.asc("product_key"))
     return (totals.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= n)
             .select("month", F.col("rank").cast("int"), "product_key", "sales_amount_total"))
@@ -165,14 +173,14 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
     """
     dated = sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
     active = dated.groupBy("customer_id", month_floor(F.col("sale_date")).alias("month")).agg(
-        F.count("*").alias("lines"), F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("spent"))
+        F.count("*").alias("lines"), F.sum(as_sum_decimal(F.col("sales_amount"))).alias("spent"))
     first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     months_since = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
     return (active.join(first, "customer_id")
             .groupBy("cohort_month", months_since.alias("months_since"))
             .agg(F.count("*").alias("active_customers"), F.sum("lines").cast("long").alias("lines"),
-                 F.sum("spent").alias("sales_amount_total"))
+                 F.coalesce(F.sum("spent").cast("double"), F.lit(0.0)).alias("sales_amount_total"))
             .join(sizes, "cohort_month")
             .select("cohort_month", "months_since", "cohort_size", "active_customers", "lines",
                     "sales_amount_total"))

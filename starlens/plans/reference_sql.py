@@ -378,15 +378,113 @@ IMPUTE_MEDIAN_SQL = _STAGING + "SELECT month, " + ", ".join(
 CUSTOMER_COHORTS_SQL = _STAGING + """
 , active AS (
   SELECT customer_id, date_trunc('month', sale_date)::DATE AS month, count(*) AS lines,
-         coalesce(sum(sales_amount), 0.0) AS spent
+         sum(TRY_CAST(sales_amount AS DECIMAL(38,12))) AS spent
   FROM stg_sales WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL),
 cohort AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id)
 SELECT c.cohort_month, date_diff('month', c.cohort_month, a.month)::INTEGER AS months_since,
        (SELECT count(*) FROM cohort k WHERE k.cohort_month = c.cohort_month) AS cohort_size,
-       count(*) AS active_customers, sum(a.lines)::BIGINT AS lines, sum(a.spent) AS sales_amount_total
+       count(*) AS active_customers, sum(a.lines)::BIGINT AS lines,
+       coalesce(sum(a.spent)::DOUBLE, 0.0) AS sales_amount_total
 FROM active a JOIN cohort c USING (customer_id)
 GROUP BY ALL"""
 
+
+STORE_MONTHLY_SALES_SQL = _STAGING + """
+SELECT store_key, date_trunc('month', strptime(date_id::VARCHAR, '%Y%m%d'))::DATE AS month, count(*) AS lines,
+       coalesce(sum(TRY_CAST(sales_amount AS DECIMAL(38,12)))::DOUBLE, 0.0) AS sales_amount_total, coalesce(sum(TRY_CAST(quantity AS DECIMAL(38,12)))::DOUBLE, 0.0) AS sales_qty_total,
+       count(DISTINCT sale_id) AS receipts
+FROM fact_sales WHERE date_id IS NOT NULL GROUP BY ALL"""
+
+TOP_PRODUCTS_MONTHLY_SQL = _STAGING + """
+SELECT month, rank::INTEGER AS rank, product_key, sales_amount_total FROM (
+  SELECT month, product_key, sales_amount_total,
+         row_number() OVER (PARTITION BY month ORDER BY sales_amount_total DESC, product_key) AS rank
+  FROM (SELECT date_trunc('month', strptime(date_id::VARCHAR, '%Y%m%d'))::DATE AS month, product_key, coalesce(sum(TRY_CAST(sales_amount AS DECIMAL(38,12)))::DOUBLE, 0.0) AS sales_amount_total
+        FROM fact_sales WHERE date_id IS NOT NULL AND product_key <> 0 GROUP BY ALL))
+WHERE rank <= 10"""
+
+SALES_ARRIVAL_LAG_SQL = _STAGING + """
+SELECT date_trunc('month', sale_date)::DATE AS sale_month, date_trunc('month', loaded_at)::DATE AS loaded_month,
+       count(*) AS lines,
+       max(floor(date_diff('microsecond', sale_date, loaded_at) / 86400000000.0))::BIGINT AS late_days_max
+FROM stg_sales WHERE sale_date IS NOT NULL GROUP BY ALL"""
+
+REPEAT_ROWS_BY_FILE_SQL = _STAGING + """
+SELECT r.domain, r.source_file, r.raw_rows, coalesce(k.kept_rows, 0) AS kept_rows,
+       r.raw_rows - coalesce(k.kept_rows, 0) AS repeats
+FROM (SELECT 'sales' AS domain, source_file, count(*) AS raw_rows FROM sale_rows GROUP BY ALL
+      UNION ALL SELECT 'inventory', source_file, count(*) FROM stock_snapshots GROUP BY ALL
+      UNION ALL SELECT 'hr', source_file, count(*) FROM staff_reviews GROUP BY ALL) r
+LEFT JOIN (SELECT 'sales' AS domain, source_file, count(*) AS kept_rows FROM stg_sales GROUP BY ALL
+           UNION ALL SELECT 'inventory', source_file, count(*) FROM stg_inventory GROUP BY ALL
+           UNION ALL SELECT 'hr', source_file, count(*) FROM stg_hr GROUP BY ALL) k
+  ON r.domain = k.domain AND r.source_file = k.source_file"""
+
+PRODUCT_INVENTORY_COVERAGE_SQL = _STAGING + """
+, stocked_ids AS (SELECT DISTINCT TRY_CAST(regexp_extract(product_code, '([0-9]+)$', 1) AS BIGINT) AS id
+                  FROM stg_inventory
+                  WHERE TRY_CAST(regexp_extract(product_code, '([0-9]+)$', 1) AS BIGINT) IS NOT NULL)
+SELECT (SELECT count(*) FROM sold) AS sold_products, (SELECT count(*) FROM stocked_ids) AS stocked_products,
+       (SELECT count(*) FROM sold WHERE product_id IN (SELECT id FROM stocked_ids)) AS matched,
+       (SELECT count(*) FROM sold WHERE product_id IN (SELECT id FROM stocked_ids))
+         / nullif((SELECT count(*) FROM sold), 0) AS coverage"""
+
+WAREHOUSE_MONTHLY_INVENTORY_SQL = _STAGING + """
+SELECT warehouse_key, date_trunc('month', strptime(date_id::VARCHAR, '%Y%m%d'))::DATE AS month,
+       (sum(TRY_CAST(stock_qty AS DECIMAL(38,12)))::DOUBLE / nullif(count(stock_qty), 0)) AS inv_stock_avg,
+       count(*) FILTER (WHERE stock_qty <= 0)::DOUBLE AS inv_stockouts,
+       (sum(TRY_CAST((stock_qty - reorder_level) AS DECIMAL(38,12)))::DOUBLE / nullif(count((stock_qty - reorder_level)), 0)) AS inv_reorder_gap_avg,
+       (sum(TRY_CAST(unit_cost AS DECIMAL(38,12)))::DOUBLE / nullif(count(unit_cost), 0)) AS unit_cost_avg, coalesce(sum(TRY_CAST(total_value AS DECIMAL(38,12)))::DOUBLE, 0.0) AS inv_value_total
+FROM fact_inventory_snapshot WHERE date_id IS NOT NULL GROUP BY ALL"""
+
+DEPARTMENT_MONTHLY_HR_SQL = _STAGING + """
+SELECT department_id, date_trunc('month', review_date)::DATE AS month,
+       (sum(TRY_CAST(performance_score AS DECIMAL(38,12)))::DOUBLE / nullif(count(performance_score), 0)) AS perf_score_avg, (sum(TRY_CAST(hours_worked AS DECIMAL(38,12)))::DOUBLE / nullif(count(hours_worked), 0)) AS hours_worked_avg,
+       (sum(TRY_CAST(overtime_hours AS DECIMAL(38,12)))::DOUBLE / nullif(count(overtime_hours), 0)) / ((sum(TRY_CAST(overtime_hours AS DECIMAL(38,12)))::DOUBLE / nullif(count(overtime_hours), 0)) + 1e-9) AS overtime_ratio,
+       (sum(TRY_CAST(salary AS DECIMAL(38,12)))::DOUBLE / nullif(count(salary), 0)) AS salary_avg, (sum(TRY_CAST(bonus AS DECIMAL(38,12)))::DOUBLE / nullif(count(bonus), 0)) AS bonus_avg
+FROM stg_hr WHERE review_date IS NOT NULL AND department_id IS NOT NULL GROUP BY ALL"""
+
+SEGMENT_SUMMARY_SQL = _STAGING + """
+SELECT segment_label, count(*) AS customers, coalesce(sum(TRY_CAST(monetary AS DECIMAL(38,12)))::DOUBLE, 0.0) AS monetary_total,
+       avg(recency_days) AS avg_recency_days, count(*) / (SELECT count(*) FROM segmented) AS share
+FROM segmented GROUP BY segment_label"""
+
+MONTHLY_SALES_BY_SEGMENT_SQL = _STAGING + """
+SELECT date_trunc('month', strptime(date_id::VARCHAR, '%Y%m%d'))::DATE AS month, s.segment_label, count(*) AS lines, coalesce(sum(TRY_CAST(f.sales_amount AS DECIMAL(38,12)))::DOUBLE, 0.0) AS sales_amount_total
+FROM fact_sales f LEFT JOIN segmented s ON f.customer_key = s.customer_id
+WHERE f.date_id IS NOT NULL GROUP BY ALL"""
+
+FACT_KEY_ORPHANS_SQL = _STAGING + """
+, dim_date AS (SELECT (year(d) * 10000 + month(d) * 100 + day(d))::INTEGER AS k
+               FROM (SELECT unnest(generate_series(min(sale_date)::DATE, max(sale_date)::DATE, INTERVAL 1 DAY)) AS d
+                     FROM stg_sales WHERE sale_date IS NOT NULL)),
+dim_product AS (SELECT product_id AS k FROM matched UNION SELECT 0),
+dim_customer AS (SELECT customer_id AS k FROM segmented UNION SELECT 0),
+dim_store AS (SELECT store_id AS k FROM stg_sales WHERE store_id IS NOT NULL UNION SELECT 0),
+dim_employee AS (SELECT employee_id AS k FROM stg_hr WHERE employee_id IS NOT NULL UNION SELECT 0)
+SELECT 'fact_sales' AS fact_table, 'date_id' AS key_column,
+       count(*) FILTER (WHERE date_id IS NOT NULL AND date_id NOT IN (SELECT k FROM dim_date)) AS orphan_rows,
+       count(*) FILTER (WHERE date_id IS NULL) AS null_keys FROM fact_sales
+UNION ALL SELECT 'fact_sales', 'product_key',
+       count(*) FILTER (WHERE product_key IS NOT NULL AND product_key NOT IN (SELECT k FROM dim_product)),
+       count(*) FILTER (WHERE product_key IS NULL) FROM fact_sales
+UNION ALL SELECT 'fact_sales', 'customer_key',
+       count(*) FILTER (WHERE customer_key IS NOT NULL AND customer_key NOT IN (SELECT k FROM dim_customer)),
+       count(*) FILTER (WHERE customer_key IS NULL) FROM fact_sales
+UNION ALL SELECT 'fact_sales', 'store_key',
+       count(*) FILTER (WHERE store_key IS NOT NULL AND store_key NOT IN (SELECT k FROM dim_store)),
+       count(*) FILTER (WHERE store_key IS NULL) FROM fact_sales
+UNION ALL SELECT 'fact_sales', 'employee_key',
+       count(*) FILTER (WHERE employee_key IS NOT NULL AND employee_key NOT IN (SELECT k FROM dim_employee)),
+       count(*) FILTER (WHERE employee_key IS NULL) FROM fact_sales
+UNION ALL SELECT 'fact_inventory_snapshot', 'date_id',
+       count(*) FILTER (WHERE date_id IS NOT NULL AND date_id NOT IN (SELECT k FROM dim_date)),
+       count(*) FILTER (WHERE date_id IS NULL) FROM fact_inventory_snapshot
+UNION ALL SELECT 'fact_inventory_snapshot', 'product_key',
+       count(*) FILTER (WHERE product_key IS NOT NULL AND product_key NOT IN (SELECT k FROM dim_product)),
+       count(*) FILTER (WHERE product_key IS NULL) FROM fact_inventory_snapshot"""
+
+
 REFERENCE_SQL = {
     "ingest_sales": INGEST_SALES_SQL,
     "ingest_inventory": INGEST_INVENTORY_SQL,
@@ -427,4 +525,14 @@ REFERENCE_SQL = {
     "zero_fill_domain": ZERO_FILL_DOMAIN_SQL,
     "impute_median": IMPUTE_MEDIAN_SQL,
     "customer_cohorts": CUSTOMER_COHORTS_SQL,
+    "store_monthly_sales": STORE_MONTHLY_SALES_SQL,
+    "top_products_monthly": TOP_PRODUCTS_MONTHLY_SQL,
+    "sales_arrival_lag": SALES_ARRIVAL_LAG_SQL,
+    "repeat_rows_by_file": REPEAT_ROWS_BY_FILE_SQL,
+    "product_inventory_coverage": PRODUCT_INVENTORY_COVERAGE_SQL,
+    "warehouse_monthly_inventory": WAREHOUSE_MONTHLY_INVENTORY_SQL,
+    "department_monthly_hr": DEPARTMENT_MONTHLY_HR_SQL,
+    "segment_summary": SEGMENT_SUMMARY_SQL,
+    "monthly_sales_by_segment": MONTHLY_SALES_BY_SEGMENT_SQL,
+    "fact_key_orphans": FACT_KEY_ORPHANS_SQL,
 }
