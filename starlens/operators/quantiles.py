@@ -161,17 +161,17 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str]
     then each group's distinct values are ranked by a running count. Groups
     without a value in any column are absent.
     """
-    long = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value"))
-        for c in columns
-    ])).alias("_cell")).select(*keys, "_cell._column", "_cell._value")
+    # one row per (group, column index, value); the column is its position
+    long = df.select(*keys, F.posexplode(F.array(*[F.col(c).cast("double") for c in columns]))
+                     .alias("_column", "_value"))
     counted = (long.where(F.col("_value").isNotNull())
                .groupBy(*keys, "_column", "_value").agg(F.count("*").alias("_n")))
-    part = Window.partitionBy(*keys, "_column")
-    running = part.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counted
-              .withColumn("_upto", F.sum("_n").over(running))
-              .withColumn("_total", F.sum("_n").over(part)))
+    # group sizes from a small aggregate, so the only window is a running sum
+    totals = counted.groupBy(*keys, "_column").agg(F.sum("_n").alias("_total"))
+    running = (Window.partitionBy(*keys, "_column").orderBy("_value")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (counted.withColumn("_upto", F.sum("_n").over(running))
+              .join(totals, [*keys, "_column"]))
     first_rank = F.col("_upto") - F.col("_n")
 
     def value_at(rank: Column) -> Column:
@@ -188,8 +188,8 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str]
     cut = {i: F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
            for i in range(len(probs))}
     return per_column.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_column") == c, cut[i])).alias(f"{prefix}{c}_{i}")
-        for c in columns for i in range(len(probs))
+        F.max(F.when(F.col("_column") == j, cut[i])).alias(f"{prefix}{c}_{i}")
+        for j, c in enumerate(columns) for i in range(len(probs))
     ])
 
 
