@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from starlens.operators.quantiles import exact_quantiles, grouped_median
 
@@ -37,3 +39,12 @@ def test_grouped_median(spark):
     assert got[1] == (2.5, 5.0)
     assert got[2] == (4.0, 2.0)
     assert 3 not in got
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(-50, 50), min_size=1, max_size=400), st.sampled_from([3, 20, 10_000]))
+def test_exact_quantiles_property(spark, values, max_collect):
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    probs = [0.0, 0.2, 0.5, 0.8, 1.0]
+    got = exact_quantiles(df, ["x"], probs, accuracy=50, max_collect=max_collect)["x"]
+    assert got == pytest.approx(_numpy_cuts(values, probs))
