@@ -91,3 +91,22 @@ def test_refresh_equals_full_build_and_reruns_cleanly(spark, data_root, scratch)
         got = warehouse.read_warehouse(spark, f"{scratch}/wh", table).collect()
         want = warehouse.read_warehouse(spark, f"{scratch}/wh_full", table).collect()
         assert sorted(got, key=str) == sorted(want, key=str), table
+
+
+def test_empty_sources(spark, data_root, scratch):
+    from starlens.config import DOMAINS
+    from starlens.plans import queries as q
+
+    raw_dir = f"{scratch}/raw"
+    for t in [d.raw_table for d in DOMAINS.values()]:
+        src = spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet")
+        src.limit(0).write.parquet(f"{raw_dir}/{t}.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/header_map.parquet").write.parquet(f"{raw_dir}/header_map.parquet")
+    counts = {r.domain: (r.raw_rows, r.staged_rows) for r in q.ingest(spark, raw_dir).collect()}
+    assert counts == {"sales": (0, 0), "inventory": (0, 0), "hr": (0, 0)}
+    built = {r.table_name: r.rows for r in q.build_star(spark, raw_dir).collect()}
+    assert built["dim_date"] == 0 and built["fact_sales"] == 0
+    assert built["dim_customer"] == 1 and built["dim_store"] == 1  # the unknown members
+    assert q.monthly_features(spark, raw_dir).count() == 0
+    with pytest.raises(ValueError, match="no monthly features"):
+        q.run_pca(spark, raw_dir)
