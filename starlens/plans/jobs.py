@@ -102,12 +102,43 @@ def star_tables(sales: DataFrame, inventory: DataFrame, hr: DataFrame) -> dict[s
 
 
 def build_star(spark: SparkSession, staging_dir: str, warehouse_dir: str) -> dict[str, int]:
-    """Staging to the seven star tables, each replaced; returns row counts."""
+    """Staging to the seven star tables, each replaced; returns row counts.
+
+    Also keeps the additive customer totals and the sale-date range as
+    warehouse state, so a later refresh can update them from new rows only.
+    """
     sales = read_stage(spark, staging_dir, SALES)
     inventory = read_stage(spark, staging_dir, INVENTORY)
     hr = read_stage(spark, staging_dir, HR)
     tables = star_tables(sales, inventory, hr)
-    return warehouse.write_warehouse(spark, tables, warehouse_dir)
+    counts = warehouse.write_warehouse(spark, tables, warehouse_dir)
+    write_rfm_state(rfm.customer_totals(sales), sale_bounds(sales), warehouse_dir, "build")
+    return counts
+
+
+def sale_bounds(sales: DataFrame) -> DataFrame:
+    """One row: the earliest and latest non-null sale_date."""
+    return sales.agg(F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"))
+
+
+def _state_dir(warehouse_dir: str) -> str:
+    return f"{warehouse_dir.rstrip('/')}/_state"
+
+
+def write_rfm_state(totals: DataFrame, bounds: DataFrame, warehouse_dir: str, version: str) -> None:
+    """Write a version of the RFM state; the bounds file is written last and marks it complete."""
+    base = f"{_state_dir(warehouse_dir)}/v={version}"
+    totals.write.mode("overwrite").parquet(f"{base}/customer_totals")
+    bounds.write.mode("overwrite").parquet(f"{base}/sale_bounds")
+
+
+def read_rfm_state(spark: SparkSession, warehouse_dir: str, version: str) -> tuple[DataFrame, DataFrame]:
+    base = f"{_state_dir(warehouse_dir)}/v={version}"
+    return spark.read.parquet(f"{base}/customer_totals"), spark.read.parquet(f"{base}/sale_bounds")
+
+
+def rfm_state_exists(spark: SparkSession, warehouse_dir: str, version: str) -> bool:
+    return raw.path_exists(spark, f"{_state_dir(warehouse_dir)}/v={version}/sale_bounds/_SUCCESS")
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -226,25 +257,59 @@ def merge_batch(spark: SparkSession, existing_path: str, batch_raw: DataFrame, m
     return spark.read.parquet(out_path)
 
 
+def merge_totals(old: DataFrame, delta: DataFrame) -> DataFrame:
+    """Customer totals of old rows plus new rows: latest sale, lines and exact spend add up."""
+    return (old.unionByName(delta).groupBy("customer_id")
+            .agg(F.max("last_sale").alias("last_sale"), F.sum("frequency").alias("frequency"),
+                 F.sum("monetary_exact").alias("monetary_exact")))
+
+
 def refresh_star(spark: SparkSession, staging_dir: str, new_rows: dict[str, DataFrame],
-                 warehouse_dir: str) -> dict[str, int]:
+                 warehouse_dir: str, previous: str = "build", version: str = "refresh") -> dict[str, int]:
     """Refresh the warehouse after staging gained ``new_rows`` (staged rows per domain).
 
-    Dimensions that depend on all rows (customer scores and cuts, employee
-    medians, the calendar range, product members, stores) are recomputed
-    from the full staging and replaced first; then facts gain only the new
-    rows. A stop in between leaves every fact key present in its dimension,
-    and running the refresh again appends only fact rows not yet present
-    (matched on source_file, source_row within the new workbooks), so the
-    warehouse ends equal to a full build. Returns every star table's row
-    count.
+    The customer dimension is rebuilt from the kept customer totals merged
+    with the new rows' totals (its cuts and scores depend on all customers,
+    but not on re-reading all sales); the calendar and the stores extend
+    from their current rows; products and employees, whose values depend on
+    every stocked member and every review, are recomputed from staging.
+    Dimensions are replaced first, then facts gain only the new rows. The
+    merged state is written as version ``version``; a refresh that is run
+    again finds that version and reuses it, and appends only fact rows not
+    yet present (by source_file, source_row within the new workbooks), so a
+    stop anywhere leaves every fact key in its dimension and a re-run ends
+    equal to a full build. Returns every star table's row count.
     """
-    sales = read_stage(spark, staging_dir, SALES)
     inventory = read_stage(spark, staging_dir, INVENTORY)
     hr = read_stage(spark, staging_dir, HR)
-    dims = {name: df for name, df in star_tables(sales, inventory, hr).items() if name.startswith("dim_")}
+    sales = read_stage(spark, staging_dir, SALES)
+    new_sales = new_rows["sales"]
+    if rfm_state_exists(spark, warehouse_dir, version):
+        totals, bounds = read_rfm_state(spark, warehouse_dir, version)
+    else:
+        old_totals, old_bounds = read_rfm_state(spark, warehouse_dir, previous)
+        totals = materialize(merge_totals(old_totals, rfm.customer_totals(new_sales)))
+        bounds = materialize(old_bounds.unionByName(sale_bounds(new_sales))
+                             .agg(F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")))
+    today = bounds.select(F.col("last_sale") + F.expr("INTERVAL 1 DAY")).scalar()
+    metrics = materialize(rfm.metrics_from_totals(totals, today))
+    customers = star.add_unknown_row(rfm.segment_customers(metrics, rfm.quintile_cuts(metrics)),
+                                     "customer_key", 0)
+    calendar = bounds.select(F.explode(F.array("first_sale", "last_sale")).alias("sale_date"))
+    old_stores = (warehouse.read_warehouse(spark, warehouse_dir, "dim_store")
+                  .where(F.col("store_type") != "UNKNOWN").select("store_id"))
+    stores = old_stores.unionByName(new_sales.select("store_id"))
+    dims = {
+        "dim_date": star.dim_date(calendar),
+        "dim_product": star.dim_product(sales, inventory),
+        "dim_customer": customers,
+        "dim_store": star.dim_store(stores),
+        "dim_employee": star.dim_employee(hr),
+    }
     counts = warehouse.write_warehouse(spark, dims, warehouse_dir)
-    deltas = {"fact_sales": star.fact_sales(new_rows["sales"]),
+    if not rfm_state_exists(spark, warehouse_dir, version):
+        write_rfm_state(totals, bounds, warehouse_dir, version)
+    deltas = {"fact_sales": star.fact_sales(new_sales),
               "fact_inventory_snapshot": star.fact_inventory_snapshot(new_rows["inventory"])}
     for name, delta in deltas.items():
         path = warehouse.table_location(warehouse_dir, name)
