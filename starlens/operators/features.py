@@ -32,12 +32,21 @@ def sales_measures() -> list[Column]:
     ]
 
 
-def hr_measures() -> list[Column]:
+def hr_measures(overtime_share_of_hours: bool = False) -> list[Column]:
+    """Monthly HR measures.
+
+    ``overtime_ratio`` is m / (m + 1e-9) with m the mean overtime, which is
+    almost exactly 1 whenever there is overtime; with
+    ``overtime_share_of_hours`` it is mean overtime over mean hours worked.
+    """
     m = exact_mean(F.col("overtime_hours"))
+    hours = exact_mean(F.col("hours_worked"))
+    ratio = (F.when(hours != 0, m / hours) if overtime_share_of_hours
+             else m / (m + F.lit(OVERTIME_EPSILON)))
     return [
         exact_mean(F.col("performance_score")).alias("perf_score_avg"),
-        exact_mean(F.col("hours_worked")).alias("hours_worked_avg"),
-        (m / (m + F.lit(OVERTIME_EPSILON))).alias("overtime_ratio"),
+        hours.alias("hours_worked_avg"),
+        ratio.alias("overtime_ratio"),
         exact_mean(F.col("salary")).alias("salary_avg"),
         exact_mean(F.col("bonus")).alias("bonus_avg"),
     ]
@@ -63,11 +72,11 @@ def monthly_sales(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .groupBy(*by, month).agg(*sales_measures()))
 
 
-def monthly_hr(hr: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def monthly_hr(hr: DataFrame, by: Sequence[str] = (), overtime_share_of_hours: bool = False) -> DataFrame:
     """Staged HR reviews with a date, by review month (and ``by``)."""
     month = month_floor(F.col("review_date")).alias("month")
     return (hr.where(F.col("review_date").isNotNull())
-            .groupBy(*by, month).agg(*hr_measures()))
+            .groupBy(*by, month).agg(*hr_measures(overtime_share_of_hours)))
 
 
 def monthly_inventory(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -13,18 +13,23 @@ from starlens.sources.raw import path_exists
 log = logging.getLogger(__name__)
 
 
-def write_staging(df: DataFrame, path: str) -> str:
-    """Write a staging table as Parquet, replacing earlier contents.
+def write_staging(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a staging table, replacing earlier contents; returns the format written.
 
-    If the Parquet write fails, the same rows are written as UTF-8 CSV with a
-    header row under the same name with a ``.csv`` suffix. Returns the format
-    written.
+    With ``fmt="parquet"`` (the default), a failed Parquet write falls back to
+    UTF-8 CSV with a header row under the same name with a ``.csv`` suffix;
+    ``fmt="csv"`` writes that CSV directly.
     """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unknown staging format {fmt!r}")
     try:
+        if fmt == "csv":
+            raise ValueError("CSV staging requested")
         df.write.mode("overwrite").parquet(path)
         return "parquet"
-    except Exception as exc:  # any failure of the Parquet writer
-        log.warning("parquet write of %s failed (%s); writing CSV instead", path, exc)
+    except Exception as exc:  # any failure of the Parquet writer, or CSV asked for
+        if fmt == "parquet":
+            log.warning("parquet write of %s failed (%s); writing CSV instead", path, exc)
         csv_path = _csv_path(path)
         (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
          .option("escape", '"')

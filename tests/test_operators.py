@@ -127,3 +127,24 @@ def test_missing_source_names_domain(spark, scratch):
     with pytest.raises(FileNotFoundError, match="sales"):
         jobs.ingest(spark, scratch, f"{scratch}/staging")
     assert SALES.name == "sales" and INVENTORY.name == "inventory"
+
+
+def test_overtime_share_option(spark):
+    rows = [(dt.datetime(2024, 1, 3), 4.0, 40.0), (dt.datetime(2024, 1, 9), 0.0, 30.0)]
+    hr = spark.createDataFrame(rows, "review_date timestamp_ntz, overtime_hours double, hours_worked double")
+    for c in ["performance_score", "salary", "bonus"]:
+        hr = hr.withColumn(c, F.lit(None).cast("double"))
+    default = features.monthly_hr(hr).first().overtime_ratio
+    share = features.monthly_hr(hr, overtime_share_of_hours=True).first().overtime_ratio
+    assert default == pytest.approx(2.0 / (2.0 + 1e-9)) and share == pytest.approx(2.0 / 35.0)
+
+
+def test_staging_format_parameter(spark, scratch):
+    from starlens.sources import staging
+
+    df = spark.createDataFrame([(1, "a")], "id long, name string")
+    assert staging.write_staging(df, f"{scratch}/t", fmt="csv") == "csv"
+    back = staging.read_staging(spark, f"{scratch}/t", df.schema, "t")
+    assert back.collect() == df.collect()
+    with pytest.raises(ValueError):
+        staging.write_staging(df, f"{scratch}/u", fmt="xlsx")
