@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 def _rank_values_from_counts(pairs, below: int, ranks: Sequence[int]) -> dict[int, float]:
@@ -150,17 +151,55 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     return out
 
 
+# Groups above this many rows are split out of the per-group ranking.
+HOT_GROUP_ROWS = 1_000_000
+# At most this many of the largest groups are split out; the driver holds their keys.
+MAX_HOT_GROUPS = 64
+
+
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                      probs: Sequence[float], prefix: str = "") -> DataFrame:
+                      probs: Sequence[float], prefix: str = "", hot_rows: int = HOT_GROUP_ROWS,
+                      max_hot: int = MAX_HOT_GROUPS) -> DataFrame:
     """Exact, linearly interpolated quantiles of each value column per group.
 
     Output: the keys, then for each column and p a double column named
     ``{prefix}{column}_{i}`` (i the index of p), null when the group has no
-    value in that column. Rows are first collapsed to (group, column, value,
-    count) with map-side combine, so repeated values never travel twice;
-    then each group's distinct values are ranked by a running count. Groups
-    without a value in any column are absent.
+    value in that column. Groups without a value in any column are absent.
+
+    The largest groups (over ``hot_rows`` rows, at most ``max_hot`` of them)
+    are computed one by one with ``exact_quantiles``, whose passes are all
+    distributed, so a group holding a large share of the rows never lands in
+    one task. The other groups are ranked together: rows are collapsed to
+    (group, column, value, count) with map-side combine, then each group's
+    distinct values are ranked by a running count.
     """
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = (sizes.where(F.col("_rows") > hot_rows).orderBy(F.desc("_rows")).limit(max_hot)
+           .select(*keys).collect())
+    if not hot:
+        return _ranked_group_quantiles(df, keys, columns, probs, prefix)
+    key_fields = [f for f in df.schema.fields if f.name in keys]
+    hot_keys = df.sparkSession.createDataFrame([tuple(r) for r in hot], StructType(key_fields))
+    # the hot keys are at most max_hot rows: a proven bound for the broadcast
+    cold = df.join(F.broadcast(hot_keys), list(keys), "left_anti")
+    rows = []
+    for r in hot:
+        match = F.lit(True)
+        for k in keys:
+            match = match & (F.col(k) == F.lit(r[k]))
+        cuts = exact_quantiles(df.where(match), columns, probs)
+        values = [cuts[c][i] for c in columns for i in range(len(probs))]
+        if any(v is not None for v in values):  # like the ranked path: no value, no row
+            rows.append((*[r[k] for k in keys], *values))
+    out_fields = [*key_fields, *[StructField(f"{prefix}{c}_{i}", DoubleType())
+                                 for c in columns for i in range(len(probs))]]
+    hot_result = df.sparkSession.createDataFrame(rows, StructType(out_fields))
+    cold_result = _ranked_group_quantiles(cold, keys, columns, probs, prefix)
+    return cold_result.unionByName(hot_result)
+
+
+def _ranked_group_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                            probs: Sequence[float], prefix: str) -> DataFrame:
     # one row per (group, column index, value); the column is its position
     long = df.select(*keys, F.posexplode(F.array(*[F.col(c).cast("double") for c in columns]))
                      .alias("_column", "_value"))
@@ -193,10 +232,10 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str]
     ])
 
 
-def grouped_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def grouped_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str], **options) -> DataFrame:
     """Exact median of each value column per group (mean of the two middle values).
 
     Groups without a value in any of the columns are absent from the result.
     """
-    medians = grouped_quantiles(df, keys, columns, [0.5], prefix="_m_")
+    medians = grouped_quantiles(df, keys, columns, [0.5], prefix="_m_", **options)
     return medians.select(*keys, *[F.col(f"_m_{c}_0").alias(c) for c in columns])

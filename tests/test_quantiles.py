@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starlens.operators.quantiles import exact_quantiles, grouped_median
+from starlens.operators.quantiles import exact_quantiles, grouped_median, grouped_quantiles
 
 
 def _numpy_cuts(values, probs):
@@ -48,3 +48,19 @@ def test_exact_quantiles_property(spark, values, max_collect):
     probs = [0.0, 0.2, 0.5, 0.8, 1.0]
     got = exact_quantiles(df, ["x"], probs, accuracy=50, max_collect=max_collect)["x"]
     assert got == pytest.approx(_numpy_cuts(values, probs))
+
+
+def test_hot_groups_split_out(spark):
+    rng = np.random.default_rng(5)
+    rows = [(1, float(v)) for v in rng.integers(0, 1000, 3000)]  # the hot group
+    rows += [(2, float(v)) for v in (5, 1, 9, 9)] + [(3, None), (4, 2.0)]
+    df = spark.createDataFrame(rows, "k long, x double")
+    probs = [0.2, 0.5, 0.8]
+    split = {r.k: [r[f"x_{i}"] for i in range(3)]
+             for r in grouped_quantiles(df, ["k"], ["x"], probs, hot_rows=100).collect()}
+    together = {r.k: [r[f"x_{i}"] for i in range(3)]
+                for r in grouped_quantiles(df, ["k"], ["x"], probs).collect()}
+    assert split == together
+    assert split[1] == pytest.approx(_numpy_cuts([v for k, v in rows if k == 1], probs))
+    assert split[2] == pytest.approx(_numpy_cuts([5, 1, 9, 9], probs))
+    assert 3 not in split or split[3] == [None, None, None]
