@@ -55,26 +55,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than there are cores.
+# Inputs up to this size are cheap to reshuffle before parsing.
+SPREAD_MAX_BYTES = 10 * 1024 ** 3
 
-    Parsing text cells is CPU-bound; a source held in a few unsplittable
-    files would otherwise be parsed by a few tasks. Inputs that already
-    arrive in many partitions (large tables) are left as they are.
+
+def spread(df: DataFrame, size_bytes: int, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small input that arrives in fewer partitions than there are cores.
+
+    Parsing text cells is CPU-bound, and a file whose rows sit in one
+    unsplittable row group is read by one task however it is split. A round
+    robin over the cores fixes that at the cost of one shuffle, which is
+    only worth paying for small inputs; large inputs (over ``max_bytes``)
+    arrive in many partitions and are never reshuffled before parsing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if size_bytes <= max_bytes and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes under ``path`` (one call to the file system)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def read_raw(spark: SparkSession, base_dir: str, domain: str | Domain) -> DataFrame:
     """Scan one domain's raw table; a missing source is an error naming the domain."""
     d = DOMAINS[domain] if isinstance(domain, str) else domain
     path = table_path(base_dir, d.raw_table)
     if not path_exists(spark, path):
         raise MissingSourceError(f"{d.name} source is missing: no {d.raw_table} table at {path}")
-    return spread(spark.read.parquet(path))
+    return spread(spark.read.parquet(path), total_bytes(spark, path))
 
 
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -86,7 +100,7 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
 
 def read_raw_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """A raw table by name, spread over the cores for parsing."""
-    return spread(read_table(spark, base_dir, table))
+    return spread(read_table(spark, base_dir, table), total_bytes(spark, table_path(base_dir, table)))
 
 
 def column_mapping(header_map: DataFrame, domain: str) -> list[tuple[str, str, int]]:
