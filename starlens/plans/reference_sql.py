@@ -485,6 +485,33 @@ UNION ALL SELECT 'fact_inventory_snapshot', 'product_key',
        count(*) FILTER (WHERE product_key IS NULL) FROM fact_inventory_snapshot"""
 
 
+_STAR_COUNTS = """
+, star_counts AS (
+  SELECT 'dim_date' AS table_name, (SELECT count(*) FROM (SELECT unnest(generate_series(min(sale_date)::DATE,
+           max(sale_date)::DATE, INTERVAL 1 DAY)) FROM stg_sales WHERE sale_date IS NOT NULL)) AS rows
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM (SELECT DISTINCT product_id, product_code, category_id
+           FROM matched)) + (SELECT CASE WHEN EXISTS (SELECT 1 FROM matched WHERE product_id = 0) THEN 0 ELSE 1 END)
+  UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM segmented)
+           + (SELECT CASE WHEN EXISTS (SELECT 1 FROM segmented WHERE customer_id = 0) THEN 0 ELSE 1 END)
+  UNION ALL SELECT 'dim_store', (SELECT count(DISTINCT store_id) FROM stg_sales)
+           + (SELECT CASE WHEN EXISTS (SELECT 1 FROM stg_sales WHERE store_id = 0) THEN 0 ELSE 1 END)
+  UNION ALL SELECT 'dim_employee', (SELECT count(DISTINCT employee_id) FROM stg_hr)
+           + (SELECT CASE WHEN EXISTS (SELECT 1 FROM stg_hr WHERE employee_id = 0) THEN 0 ELSE 1 END)
+  UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)
+  UNION ALL SELECT 'fact_inventory_snapshot', (SELECT count(*) FROM fact_inventory_snapshot))
+"""
+
+BUILD_STAR_SQL = _STAGING + _STAR_COUNTS + "SELECT table_name, rows FROM star_counts"
+
+WRITE_WAREHOUSE_SQL = BUILD_STAR_SQL
+
+STAGE_ROW_COUNTS_SQL = _STAGING + _STAR_COUNTS + """
+SELECT 'stg_sales' AS table_name, (SELECT count(*) FROM stg_sales) AS rows, NULL::INTEGER AS columns
+UNION ALL SELECT 'stg_inventory', (SELECT count(*) FROM stg_inventory), NULL
+UNION ALL SELECT 'stg_hr', (SELECT count(*) FROM stg_hr), NULL
+UNION ALL SELECT table_name, rows, NULL FROM star_counts
+UNION ALL SELECT 'features_monthly', (SELECT count(*) FROM monthly_features), 15"""
+
 REFERENCE_SQL = {
     "ingest_sales": INGEST_SALES_SQL,
     "ingest_inventory": INGEST_INVENTORY_SQL,
@@ -535,4 +562,7 @@ REFERENCE_SQL = {
     "segment_summary": SEGMENT_SUMMARY_SQL,
     "monthly_sales_by_segment": MONTHLY_SALES_BY_SEGMENT_SQL,
     "fact_key_orphans": FACT_KEY_ORPHANS_SQL,
+    "build_star": BUILD_STAR_SQL,
+    "write_warehouse": WRITE_WAREHOUSE_SQL,
+    "stage_row_counts": STAGE_ROW_COUNTS_SQL,
 }
