@@ -512,6 +512,41 @@ UNION ALL SELECT 'stg_hr', (SELECT count(*) FROM stg_hr), NULL
 UNION ALL SELECT table_name, rows, NULL FROM star_counts
 UNION ALL SELECT 'features_monthly', (SELECT count(*) FROM monthly_features), 15"""
 
+RFM_MONTHLY_SNAPSHOTS_SQL = _STAGING + """
+, snap_months AS (
+  SELECT unnest(generate_series(min(date_trunc('month', sale_date)), max(date_trunc('month', sale_date)),
+                                INTERVAL 1 MONTH))::DATE AS month
+  FROM stg_sales WHERE sale_date IS NOT NULL),
+snap_metrics AS (
+  SELECT m.month, s.customer_id,
+         floor(date_diff('microsecond', max(s.sale_date), (m.month + INTERVAL 1 MONTH)::TIMESTAMP)
+               / 86400000000.0)::BIGINT AS recency_days,
+         count(s.sale_id) AS frequency,
+         coalesce(sum(TRY_CAST(s.sales_amount AS DECIMAL(38,12)))::DOUBLE, 0.0) AS monetary
+  FROM snap_months m JOIN stg_sales s
+    ON s.sale_date < (m.month + INTERVAL 1 MONTH)::TIMESTAMP
+  WHERE s.customer_id IS NOT NULL AND s.sale_date IS NOT NULL
+  GROUP BY m.month, s.customer_id),
+snap_cuts AS (
+  SELECT month, quantile_cont(recency_days, [0.2, 0.4, 0.6, 0.8]) AS r,
+         quantile_cont(frequency, [0.2, 0.4, 0.6, 0.8]) AS f,
+         quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS m
+  FROM snap_metrics GROUP BY month),
+snap_scored AS (
+  SELECT x.month, x.customer_id, recency_days, frequency, monetary,
+    CASE WHEN recency_days <= r[1] THEN 5 WHEN recency_days <= r[2] THEN 4
+         WHEN recency_days <= r[3] THEN 3 WHEN recency_days <= r[4] THEN 2 ELSE 1 END AS r_score,
+    CASE WHEN frequency <= f[1] THEN 1 WHEN frequency <= f[2] THEN 2
+         WHEN frequency <= f[3] THEN 3 WHEN frequency <= f[4] THEN 4 ELSE 5 END AS f_score,
+    CASE WHEN monetary <= m[1] THEN 1 WHEN monetary <= m[2] THEN 2
+         WHEN monetary <= m[3] THEN 3 WHEN monetary <= m[4] THEN 4 ELSE 5 END AS m_score
+  FROM snap_metrics x JOIN snap_cuts c ON x.month = c.month)
+SELECT month, customer_id AS customer_key, recency_days, frequency, monetary, r_score, f_score, m_score,
+  CASE WHEN r_score + f_score + m_score >= 12 THEN 'VIP'
+       WHEN r_score + f_score + m_score >= 9 THEN 'Loyal'
+       WHEN r_score + f_score + m_score >= 6 THEN 'Regular' ELSE 'At Risk' END AS segment_label
+FROM snap_scored"""
+
 REFERENCE_SQL = {
     "ingest_sales": INGEST_SALES_SQL,
     "ingest_inventory": INGEST_INVENTORY_SQL,
@@ -565,4 +600,5 @@ REFERENCE_SQL = {
     "build_star": BUILD_STAR_SQL,
     "write_warehouse": WRITE_WAREHOUSE_SQL,
     "stage_row_counts": STAGE_ROW_COUNTS_SQL,
+    "rfm_monthly_snapshots": RFM_MONTHLY_SNAPSHOTS_SQL,
 }
