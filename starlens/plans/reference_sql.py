@@ -547,6 +547,15 @@ SELECT month, customer_id AS customer_key, recency_days, frequency, monetary, r_
        WHEN r_score + f_score + m_score >= 6 THEN 'Regular' ELSE 'At Risk' END AS segment_label
 FROM snap_scored"""
 
+SEGMENT_MIGRATION_SQL = f"""
+WITH snaps AS ({RFM_MONTHLY_SNAPSHOTS_SQL})
+SELECT c.month, coalesce(p.segment_label, 'New') AS from_label, c.segment_label AS to_label,
+       count(*) AS customers
+FROM snaps c LEFT JOIN snaps p
+  ON p.customer_key = c.customer_key AND p.month = (c.month - INTERVAL 1 MONTH)::DATE
+WHERE c.month > (SELECT min(month) FROM snaps)
+GROUP BY ALL"""
+
 REFERENCE_SQL = {
     "ingest_sales": INGEST_SALES_SQL,
     "ingest_inventory": INGEST_INVENTORY_SQL,
@@ -601,4 +610,5 @@ REFERENCE_SQL = {
     "write_warehouse": WRITE_WAREHOUSE_SQL,
     "stage_row_counts": STAGE_ROW_COUNTS_SQL,
     "rfm_monthly_snapshots": RFM_MONTHLY_SNAPSHOTS_SQL,
+    "segment_migration": SEGMENT_MIGRATION_SQL,
 }
