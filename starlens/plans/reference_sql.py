@@ -556,6 +556,43 @@ FROM snaps c LEFT JOIN snaps p
 WHERE c.month > (SELECT min(month) FROM snaps)
 GROUP BY ALL"""
 
+# Queries whose result equals another query's: merges, round trips, streams, refresh counts.
+WRITE_STAGING_SQL = INGEST_SALES_SQL
+READ_STAGING_SQL = INGEST_HR_SQL
+MERGE_SALES_BATCH_SQL = INGEST_SALES_SQL
+STREAM_INGEST_SALES_SQL = INGEST_SALES_SQL
+STREAM_INGEST_INVENTORY_SQL = INGEST_INVENTORY_SQL
+STREAM_MONTHLY_SALES_SQL = MONTHLY_SALES_SQL
+STREAM_MONTHLY_FEATURES_SQL = MONTHLY_FEATURES_SQL
+REFRESH_STAR_INCREMENTAL_SQL = BUILD_STAR_SQL
+
+STREAM_STOCKOUT_ALERTS_SQL = _STAGING + """
+SELECT source_file, source_row, product_code, warehouse_id, snapshot_date, stock_qty
+FROM stg_inventory WHERE stock_qty <= 0"""
+
+# the fixed "today" of the streaming RFM query
+STREAM_RFM_METRICS_SQL = _STAGING + """
+SELECT customer_id,
+       floor(date_diff('microsecond', max(sale_date), TIMESTAMP '2026-04-01 00:00:00') / 86400000000.0)::BIGINT
+         AS recency_days,
+       count(sale_id) AS frequency,
+       coalesce(sum(TRY_CAST(sales_amount AS DECIMAL(38,12)))::DOUBLE, 0.0) AS monetary
+FROM stg_sales WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+SCAN_WAREHOUSE_SQL = _STAGING + """
+SELECT 'sales' AS fact, source_file, source_row, try_strptime(date_id::VARCHAR, '%Y%m%d')::DATE AS date,
+       quantity AS m1, discount_percent AS m2, sales_amount AS m3, profit_margin AS m4
+FROM fact_sales
+UNION ALL
+SELECT 'inventory', source_file, source_row, try_strptime(date_id::VARCHAR, '%Y%m%d')::DATE,
+       stock_qty, reorder_level, unit_cost, total_value
+FROM fact_inventory_snapshot"""
+
+WRITE_REPORTS_SQL = _STAGING + """
+SELECT 'features_monthly' AS report, (SELECT count(*) FROM monthly_features) AS rows
+UNION ALL SELECT 'pca_explained_variance', least(5, (SELECT count(*) FROM monthly_features))
+UNION ALL SELECT 'pca_loadings', 14"""
+
 REFERENCE_SQL = {
     "ingest_sales": INGEST_SALES_SQL,
     "ingest_inventory": INGEST_INVENTORY_SQL,
@@ -611,4 +648,16 @@ REFERENCE_SQL = {
     "stage_row_counts": STAGE_ROW_COUNTS_SQL,
     "rfm_monthly_snapshots": RFM_MONTHLY_SNAPSHOTS_SQL,
     "segment_migration": SEGMENT_MIGRATION_SQL,
+    "write_staging": WRITE_STAGING_SQL,
+    "read_staging": READ_STAGING_SQL,
+    "merge_sales_batch": MERGE_SALES_BATCH_SQL,
+    "refresh_star_incremental": REFRESH_STAR_INCREMENTAL_SQL,
+    "scan_warehouse": SCAN_WAREHOUSE_SQL,
+    "write_reports": WRITE_REPORTS_SQL,
+    "stream_ingest_sales": STREAM_INGEST_SALES_SQL,
+    "stream_ingest_inventory": STREAM_INGEST_INVENTORY_SQL,
+    "stream_monthly_sales": STREAM_MONTHLY_SALES_SQL,
+    "stream_monthly_features": STREAM_MONTHLY_FEATURES_SQL,
+    "stream_stockout_alerts": STREAM_STOCKOUT_ALERTS_SQL,
+    "stream_rfm_metrics": STREAM_RFM_METRICS_SQL,
 }

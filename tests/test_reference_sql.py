@@ -20,7 +20,8 @@ QUERY_FUNCTIONS = {
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+# streaming queries run over landing files laid out by their own tests
+@pytest.mark.parametrize("name", sorted(n for n in REFERENCE_SQL if not n.startswith("stream_")))
 def test_query_matches_reference(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     fn = QUERY_FUNCTIONS.get(name) or getattr(q, name)
