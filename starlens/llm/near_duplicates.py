@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -116,3 +116,19 @@ def near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 3, blo
         F.col("print").alias("_print"), F.coalesce("component", "id").alias("component_id"))
     return marked.join(placed, F.col("print") == F.col("_print")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(documents: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``documents`` without near-duplicates: of each linked group the document with the smallest doc_id stays.
+
+    Of rows that share doc_id and text one stays. Rows without a doc_id can't
+    be named as copies of others; they go only if another such row has the same text.
+    """
+    groups = near_duplicates(documents, words, max_bits)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    place = "_place"
+    while place in documents.columns:
+        place += "_"
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return (documents.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+            .withColumn(place, F.row_number().over(same)).where(F.col(place) == 1).drop(place))

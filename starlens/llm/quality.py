@@ -12,7 +12,7 @@ import dataclasses
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.features import SLOT_BITS, Ftrl, form_slots, labelled_slots, passes, sums_of_weights, \
@@ -31,8 +31,8 @@ class QualityModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def score(self, documents: DataFrame, wanted_grade: int = 1, text: str = "text") -> DataFrame:
-        """Add ``expected_grade`` and ``p_wanted``, the probability of ``wanted_grade`` or better.
+    def grade(self, text: Column, wanted_grade: int = 1) -> Column:
+        """A struct of ``expected_grade`` and ``p_wanted``, the probability of ``wanted_grade`` or better.
 
         Null and empty texts are judged by the thresholds alone.
         """
@@ -44,8 +44,7 @@ class QualityModel:
             reached = logistic(sums_of_weights(texts, form_slots, dense)[:, None] - thresholds)
             return pd.DataFrame({"expected_grade": reached.sum(axis=1), "p_wanted": reached[:, wanted_grade - 1]})
 
-        graded = documents.withColumn("_grade", F.pandas_udf(of, "expected_grade double, p_wanted double")(text))
-        return graded.select(*[F.col(f"`{c}`") for c in documents.columns], "_grade.*")
+        return F.pandas_udf(of, "expected_grade double, p_wanted double")(text)
 
 
 def fit_quality(documents: DataFrame, ratings: DataFrame, grades: int, rating: str = "grade",

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.llm.fingerprints import fingerprint, likeness, paragraph_digests, with_next_text
 from starlens.llm.near_duplicates import near_duplicates
 from starlens.llm.packing import pack_by_length
+from starlens.llm.piece_sampling import sample_pieces
 from starlens.llm.quality import fit_quality
 from starlens.llm.sharding import kd_shards, text_position
 from starlens.llm.token_files import read_documents, token_digests, write_token_files
 from starlens.llm.tokens import default_tokenizer, with_token_counts
 from starlens.llm.toxicity import fit_toxicity
+from starlens.llm.url_trust import judge_pages
+from starlens.llm.vector_search import nearest_neighbours
 from starlens.operators.running import running_totals
 from starlens.plans.workspace import run_folder
 
@@ -28,9 +35,9 @@ def _held_out() -> F.Column:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside the held-out third."""
     documents, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
-    scored = fit_toxicity(documents, labels.where(~_held_out())).score(documents.select("doc_id", "text"))
-    return scored.select("doc_id", _held_out().alias("held_out"), "score",
-                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    model = fit_toxicity(documents, labels.where(~_held_out()))
+    return documents.select("doc_id", model.score(F.col("text")).alias("score")).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def quality_ratings(labels: DataFrame) -> DataFrame:
@@ -43,8 +50,8 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected grade of every document and whether it is good enough to keep, learned outside the held-out third."""
     documents, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
     model = fit_quality(documents, quality_ratings(labels.where(~_held_out())), grades=3)
-    return model.score(documents.select("doc_id", "text")).select(
-        "doc_id", _held_out().alias("held_out"), "expected_grade", "p_wanted", (F.col("p_wanted") >= 0.5).alias("kept"))
+    return documents.select("doc_id", model.grade(F.col("text")).alias("grade")).select(
+        "doc_id", _held_out().alias("held_out"), "grade.*", (F.col("grade.p_wanted") >= 0.5).alias("kept"))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,3 +83,47 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     digests = token_digests(read_documents(spark, path))
     return running_totals(digests, [], ["doc_id"], F.col("n_tokens"), "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited version, and compare it with that version and with the next document.
+
+    The edit replaces the last third of a text by the start of the next document.
+    """
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    texts = with_next_text(_table(spark, sf_dir, "documents"), parts).withColumn("n_chars", F.length("text"))
+    third = F.floor(F.col("n_chars") / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - third), F.substring("next_text", F.lit(1), third))
+
+    def compare(own: pd.Series, changed: pd.Series, following: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"fingerprint": fingerprint(own), "edited_fingerprint": fingerprint(changed),
+                             "near_edited": likeness(own, changed), "near_next": likeness(own, following)})
+
+    compared = F.pandas_udf(compare, "fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    digests = texts.withColumn("edited", edited).select(
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        *[paragraph_digests(F.col(c)).alias(c) for c in ("text", "edited", "next_text")])
+    return digests.withColumn("_", compared("text", "edited", "next_text")).select(
+        "doc_id", "n_chars", "edited_sha256", "_.*")
+
+
+def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A reproducible sampled segmentation of every document into SentencePiece pieces."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sample_pieces(_table(spark, sf_dir, "documents"), model)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+#: Which hosts and paths are allowed or blocked outright.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules or else by its host's standing in the link graph."""
+    return judge_pages(_table(spark, sf_dir, "pages"), URL_RULES)

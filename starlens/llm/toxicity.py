@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.features import SLOT_BITS, Ftrl, labelled_slots, ngram_slots, passes, sums_of_weights, \
@@ -26,8 +26,8 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, documents: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
-        """Add ``name``: the probability that the text is toxic; null and empty texts get the bias alone."""
+    def score(self, text: Column) -> Column:
+        """The probability that a text is toxic; null and empty texts get what the bias says."""
         slots, weights, bias = self.slots, self.weights, self.bias
 
         def of(texts: pd.Series) -> pd.Series:
@@ -35,7 +35,7 @@ class ToxicityModel:
             dense[slots] = weights
             return pd.Series(1 / (1 + np.exp(-bias - sums_of_weights(texts, ngram_slots, dense))))
 
-        return documents.withColumn(name, F.pandas_udf(of, "double")(text))
+        return F.pandas_udf(of, "double")(text)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000,
