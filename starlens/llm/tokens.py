@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 CUT = re.compile(r" (?=\S)")
-#: Distinct pieces kept per Python worker (about 200 bytes each); beyond that the cache starts afresh.
-CACHED_PIECES = 600_000
+#: Pieces of one generation in a Python worker's cache (about 200 bytes each). Beyond that they become the old
+#: generation, from which those in use return; so frequent pieces stay and rare ones go.
+CACHED_PIECES = 400_000
 
 
 class _Pieces(dict):
@@ -30,14 +31,23 @@ class _Pieces(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.old: dict[str, bytes] = {}
+        self.marks = {mark: self.encode(mark) for mark in ".,;:!?"}
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
+            self.old = dict(self)
             self.clear()
-        ids = self[piece] = self.encode(" " + piece)
+        ids = self.old.get(piece)
+        if ids is None:
+            if piece[-1] in self.marks and piece[-2:-1].isalpha():  # a mark never merges with the letter before it
+                ids = self[piece[:-1]] + self.marks[piece[-1]]
+            else:
+                ids = self.encode(" " + piece)
+        self[piece] = ids
         return ids
 
 
