@@ -20,7 +20,7 @@ from starlens.llm.toxicity import fit_toxicity
 from starlens.llm.url_trust import judge_pages
 from starlens.llm.vector_search import nearest_neighbours
 from starlens.operators.running import running_totals
-from starlens.plans.workspace import run_folder
+from starlens.plans.workspace import materialize, run_folder
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -80,7 +80,7 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, read them back and report each document's place and checksum."""
     path = run_folder(spark, "token-files")
     write_token_files(_table(spark, sf_dir, "documents"), path, default_tokenizer(), end_id=2)
-    digests = token_digests(read_documents(spark, path))
+    digests = materialize(token_digests(read_documents(spark, path)))
     return running_totals(digests, [], ["doc_id"], F.col("n_tokens"), "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32")
 
