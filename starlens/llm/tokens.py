@@ -25,12 +25,21 @@ CUT = re.compile(r" (?=\S)")
 CACHED_PIECES = 400_000
 
 
+#: Byte-level vocabularies write each byte as a visible character: most Latin-1 ones as themselves, the rest from U+0100 on.
+_SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARS = dict(zip([*_SHOWN, *sorted(set(range(256)) - set(_SHOWN))], [*_SHOWN, *range(0x100, 0x144)]))
+
+
+class _Blank(Exception):
+    """A text has a space that white space or its end follows, where it can't be cut."""
+
+
 class _Pieces(dict):
     """Piece after a space -> its ids as unsigned 32-bit integers in bytes."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
         self.old: dict[str, bytes] = {}
         self.marks = {mark: self.encode(mark) for mark in ".,;:!?"}
 
@@ -38,12 +47,17 @@ class _Pieces(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        if not piece or piece[0].isspace():
+            raise _Blank
         if len(self) >= CACHED_PIECES:
             self.old = dict(self)
             self.clear()
         ids = self.old.get(piece)
         if ids is None:
-            if piece[-1] in self.marks and piece[-2:-1].isalpha():  # a mark never merges with the letter before it
+            if piece.isalpha():  # one word for the model, so the steps before it can be left out
+                shown = f" {piece}".encode().decode("latin-1").translate(BYTE_CHARS)
+                ids = array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
+            elif piece[-1] in self.marks and piece[-2:-1].isalpha():  # a mark never merges with the letter before it
                 ids = self[piece[:-1]] + self.marks[piece[-1]]
             else:
                 ids = self.encode(" " + piece)
@@ -56,6 +70,7 @@ def _pieces(path: str) -> _Pieces:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    tokenizer.model._resize_cache(0)  # it would only see pieces that are new
     return _Pieces(tokenizer)
 
 
@@ -64,8 +79,12 @@ def encode_text(text: str | None, path: str) -> bytes:
     if not text:
         return b""
     pieces = _pieces(path)
-    first, *rest = CUT.split(text)
-    return pieces.encode(first) + b"".join(map(pieces.__getitem__, rest))
+    first, *rest = text.split(" ")
+    try:
+        return pieces.encode(first) + b"".join(map(pieces.__getitem__, rest))
+    except _Blank:  # rare; such pieces are never kept, so they always end up here
+        first, *rest = CUT.split(text)
+        return pieces.encode(first) + b"".join(map(pieces.__getitem__, rest))
 
 
 def default_tokenizer() -> str:
