@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.running import running_totals
+from starlens.plans.workspace import materialize
 
 
 def best_bounds(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -52,6 +53,7 @@ def pack_by_length(lengths: DataFrame, max_length: int = 2048, buckets: int = 16
     """
     if token_budget < max_length:
         raise ValueError("token_budget must hold a sequence of max_length")
+    lengths = materialize(lengths.select("doc_id", "n_tokens"))  # counting tokens is dear, and three steps read them
     total = F.coalesce(F.col("n_tokens"), F.lit(0))
     last_part = F.greatest(F.ceil(total / max_length).cast("int") - 1, F.lit(0))
     sequences = (lengths.select("doc_id", total.alias("total"), F.explode(F.sequence(F.lit(0), last_part)).alias("part"))
