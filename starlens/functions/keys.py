@@ -12,7 +12,7 @@ def product_id_from_code(code: Column) -> Column:
     'PRD_0084' and 'prd-84' give 84; a code that does not end in a digit,
     such as 'PRD_NEW' or 'PRD_0084 ' with a trailing blank, gives null.
     """
-    return F.regexp_extract(code, "([0-9]+)$", 1).try_cast("long")
+    return F.regexp_extract(code, r"([0-9]+)\z", 1).try_cast("long")
 
 
 def product_code_from_id(product_id: Column) -> Column:

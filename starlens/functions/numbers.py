@@ -102,28 +102,40 @@ def to_double(col: Column, data_type: DataType) -> Column:
     return F.lit(None).cast("double")
 
 
-# Scale of the decimals that sums are accumulated in: amounts, rates and hours
-# keep twelve decimals, more than any cell carries.
-SUM_SCALE = 12
+# Amounts, rates and hours below this size are summed as decimals with twelve places, more than any cell carries.
+DECIMAL_BELOW = 1e15
 
 
-def as_sum_decimal(col: Column) -> Column:
-    """A double as the decimal it is summed in; beyond 10^26 (or not finite) it is left out."""
-    return col.try_cast(f"decimal(38,{SUM_SCALE})")
-
-
-def exact_total(col: Column) -> Column:
-    """Sum of a double column that does not depend on the order of the rows, 0 when empty.
+def total_parts(col: Column, name: str) -> list[Column]:
+    """Two sums, ``name`` and ``name``_rest, that together hold the total of a double column.
 
     Doubles added in a different order differ in their last bits, so totals
-    would change with partitioning; the sum is taken over decimals instead
-    and returned as a double.
+    would change with partitioning. Values are therefore summed as decimals;
+    what a decimal can't hold (very large values, places beyond the twelfth) is
+    summed apart, so that nothing is left out. Both sums can be merged.
     """
-    return F.coalesce(F.sum(as_sum_decimal(col)).cast("double"), F.lit(0.0))
+    held = F.when(F.abs(col) < DECIMAL_BELOW, col.cast("decimal(38,12)"))
+    return [F.sum(held).alias(name),
+            F.sum(col - F.coalesce(held.cast("double"), F.lit(0.0))).alias(f"{name}_rest")]
+
+
+def merged_total(name: str) -> Column:
+    """The total that ``total_parts`` holds in two columns, 0 when both are null."""
+    return F.coalesce(F.col(name).cast("double"), F.lit(0.0)) + F.coalesce(F.col(f"{name}_rest"), F.lit(0.0))
+
+
+def total_of_parts(name: str) -> Column:
+    """The total over rows that each hold a ``total_parts`` pair."""
+    return F.coalesce(F.sum(name).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(f"{name}_rest"), F.lit(0.0))
+
+
+def exact_total(col: Column) -> Column:
+    """Sum of a double column that does not depend on the order of the rows, 0 when empty."""
+    held, rest = total_parts(col, "total")
+    return F.coalesce(held.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
 
 
 def exact_mean(col: Column) -> Column:
     """Mean of the non-null values from an order-independent sum; null when there are none."""
     n = F.count(col)
-    total = F.sum(as_sum_decimal(col)).cast("double")
-    return F.when(n > 0, total / n)
+    return F.when(n > 0, exact_total(col) / n)

@@ -20,7 +20,7 @@ from starlens.functions import (
     product_id_from_code,
     whole_days_between,
 )
-from starlens.functions.numbers import as_sum_decimal
+from starlens.functions.numbers import total_of_parts, total_parts
 from starlens.operators import features as feat
 
 # relative standard error allowed for distinct-customer estimates
@@ -28,8 +28,8 @@ DISTINCT_RSD = 0.01
 
 
 def segment_summary(customers: DataFrame) -> DataFrame:
-    """Customers, spend, mean recency and share of customers per segment (unknown row excluded)."""
-    known = customers.where(F.col("customer_key") != 0)
+    """Customers, spend, mean recency and share of customers per segment; the unknown row, which has no label, is left out."""
+    known = customers.where(F.col("segment_label").isNotNull())
     total = known.agg(F.count("*")).scalar()
     return (known.groupBy("segment_label")
             .agg(F.count("*").alias("customers"),
@@ -47,12 +47,12 @@ def monthly_sales_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame
     per_customer = (fact.where(F.col("date_id").isNotNull())
                     .groupBy(month_from_key(F.col("date_id")).alias("month"), "customer_key")
                     .agg(F.count("*").alias("lines"),
-                         F.sum(as_sum_decimal(F.col("sales_amount"))).alias("amount")))
+                         *total_parts(F.col("sales_amount"), "amount")))
     labels = customers.select("customer_key", "segment_label")
     return (per_customer.join(labels, "customer_key", "left")
             .groupBy("month", "segment_label")
             .agg(F.sum("lines").cast("long").alias("lines"),
-                 F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("sales_amount_total")))
+                 total_of_parts("amount").alias("sales_amount_total")))
 
 
 def store_monthly_sales(fact: DataFrame) -> DataFrame:
@@ -173,14 +173,14 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
     """
     dated = sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
     active = dated.groupBy("customer_id", month_floor(F.col("sale_date")).alias("month")).agg(
-        F.count("*").alias("lines"), F.sum(as_sum_decimal(F.col("sales_amount"))).alias("spent"))
+        F.count("*").alias("lines"), *total_parts(F.col("sales_amount"), "spent"))
     first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     months_since = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
     return (active.join(first, "customer_id")
             .groupBy("cohort_month", months_since.alias("months_since"))
             .agg(F.count("*").alias("active_customers"), F.sum("lines").cast("long").alias("lines"),
-                 F.coalesce(F.sum("spent").cast("double"), F.lit(0.0)).alias("sales_amount_total"))
+                 total_of_parts("spent").alias("sales_amount_total"))
             .join(sizes, "cohort_month")
             .select("cohort_month", "months_since", "cohort_size", "active_customers", "lines",
                     "sales_amount_total"))

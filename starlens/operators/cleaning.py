@@ -38,10 +38,13 @@ def normalize_columns(df: DataFrame, mapping: Sequence[tuple[str, str, int]],
     ``column_name``; other columns keep name and value; a mapped name that no
     column provides is added as nulls (of ``pad_types[name]``, default
     string). Output: canonical columns in mapping position order, then the
-    unmapped columns in input order.
+    unmapped columns in input order. An unmapped column whose name differs from
+    a canonical one only by case gets the suffix ``_raw``.
     """
     rename = {src: dst for src, dst, _ in mapping}
-    new_names = [rename.get(c, c) for c in df.columns]
+    taken = {dst.lower() for _, dst, _ in mapping}
+    new_names = [rename.get(c) or (f"{c}_raw" if c.lower() in taken and c not in rename.values() else c)
+                 for c in df.columns]
     # toDF renames by position: exact and simultaneous, unlike name lookup,
     # which ignores case and applies renames one after another
     renamed = df.toDF(*new_names)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-EPS = 2.220446049250313e-16
+from starlens.operators.quantiles import exact_quantiles
+
 # relative rank error allowed by the approximate median fill
 APPROX_RANK_ERROR = 0.01
 
@@ -41,8 +42,8 @@ def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     column with no value at all is an error naming it.
     """
     columns = list(columns or numeric_columns(df))
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
-    return _fill(df, columns, {c: row[c] for c in columns})
+    medians = exact_quantiles(df, columns, [0.5])
+    return _fill(df, columns, {c: medians[c][0] for c in columns})
 
 
 def approx_impute_median(df: DataFrame, columns: Sequence[str] | None = None,
@@ -58,23 +59,19 @@ def approx_impute_median(df: DataFrame, columns: Sequence[str] | None = None,
 def standardize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Z-score each numeric column with the population standard deviation.
 
-    A column is constant when its variance is within rounding error of zero
-    (n eps var + (n eps mean)^2); it becomes 0.
+    A column whose values are all equal becomes 0.
     """
     columns = list(columns or numeric_columns(df))
-    stats = df.agg(F.count("*").alias("_n"),
+    stats = df.agg(*[F.min(c).alias(f"lo_{c}") for c in columns], *[F.max(c).alias(f"hi_{c}") for c in columns],
                    *[F.avg(c).alias(f"m_{c}") for c in columns],
                    *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).first()
-    n = stats["_n"]
     out = {}
     for c in columns:
         mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
         if mean is None or sd is None:
             out[c] = F.lit(None).cast("double")
             continue
-        var = sd * sd
-        constant = var <= n * EPS * var + (n * abs(mean) * EPS) ** 2
-        out[c] = (F.lit(0.0) if constant
+        out[c] = (F.lit(0.0) if stats[f"lo_{c}"] == stats[f"hi_{c}"] or not sd
                   else ((F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)))
     return df.withColumns(out)
 

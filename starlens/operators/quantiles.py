@@ -1,241 +1,68 @@
 """Exact quantiles and medians that scale.
 
-Spark's ``percentile`` is exact but keeps every distinct value of a group in
-one aggregation buffer, which does not survive a column with billions of
-distinct values. ``exact_quantiles`` instead finds the values at the needed
-ranks by narrowing: bounded approximate sketches propose a value bracket
-around each target rank, distributed counts check the bracket, and only a
-bracket small enough (``max_collect`` distinct values) is read to the driver,
-where the exact value at the rank is picked. Every pass is a distributed
-aggregation; nothing on the driver grows with the data.
-
-``grouped_median`` computes exact per-group medians after collapsing each
-group to (value, count) pairs, so repeated values never travel twice.
+Rows are collapsed to (group, column, value, count), so repeated values never
+travel twice, and ranked by a running count over all of them. The ranking is
+spread over partitions whatever the sizes of the groups, so one group with a
+third of all rows takes no other path than many small ones.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
-
-
-def _rank_values_from_counts(pairs, below: int, ranks: Sequence[int]) -> dict[int, float]:
-    """Pick the values at absolute ``ranks`` from sorted (value, count) pairs."""
-    pairs = sorted(pairs)
-    out = {}
-    cum = below
-    i = 0
-    for r in sorted(ranks):
-        while i < len(pairs) and cum + pairs[i][1] <= r:
-            cum += pairs[i][1]
-            i += 1
-        if i < len(pairs):
-            out[r] = pairs[i][0]
-    return out
 
-
-def select_ranks(values: DataFrame, column: str, ranks: Sequence[int], n: int,
-                 accuracy: int = 10_000, max_collect: int = 200_000,
-                 max_rounds: int = 12) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of the non-null ``column``, sorted ascending.
-
-    ``values`` must hold only non-null values in ``column`` (n of them).
-    """
-    c = F.col(column)
-    # rank -> (lo, hi, below, count, stalled): the value bracket [lo, hi] holding
-    # the rank, how many values lie below it and inside it, and whether the
-    # last narrowing failed to shrink it
-    pending = {r: (None, None, 0, n, False) for r in sorted(set(ranks))}
-    found: dict[int, float] = {}
-    width = 2.0 / accuracy
-    for _ in range(max_rounds):
-        if not pending:
-            break
-        # read a bracket whole when it is small, a single value, or no longer shrinks
-        readable = {r: v for r, v in pending.items()
-                    if v[3] <= max_collect or v[4] or (v[0] is not None and v[0] == v[1])}
-        for key in {(lo, hi, below) for lo, hi, below, _, _ in readable.values()}:
-            lo, hi, below = key
-            inside = values if lo is None else values.where((c >= F.lit(lo)) & (c <= F.lit(hi)))
-            pairs = [(row[0], row[1]) for row in
-                     inside.groupBy(c).count().limit(max_collect + 1).collect()]
-            if len(pairs) > max_collect:
-                continue  # too many distinct values: narrow further
-            want = [r for r, v in readable.items() if (v[0], v[1], v[2]) == key]
-            for r, value in _rank_values_from_counts(pairs, below, want).items():
-                found[r] = value
-                pending.pop(r)
-        if not pending:
-            break
-        # narrow each remaining bracket with one sketch pass and one counting pass
-        sketch_cols, plan = [], []
-        for i, (r, (lo, hi, below, cnt, _)) in enumerate(sorted(pending.items())):
-            inside = c if lo is None else F.when((c >= F.lit(lo)) & (c <= F.lit(hi)), c)
-            q = (r - below) / max(cnt - 1, 1)
-            probs = [max(0.0, q - width), min(1.0, q + width)]
-            sketch_cols.append(F.percentile_approx(inside, probs, accuracy).alias(f"s{i}"))
-            plan.append((r, lo, hi, below, cnt))
-        sketch = values.agg(*sketch_cols).first()
-        count_cols = []
-        for i, (r, lo, hi, below, cnt) in enumerate(plan):
-            new_lo, new_hi = sketch[f"s{i}"]
-            base = F.lit(True) if lo is None else (c >= F.lit(lo)) & (c <= F.lit(hi))
-            count_cols += [F.count_if(base & (c < F.lit(new_lo))).alias(f"b{i}"),
-                           F.count_if((c >= F.lit(new_lo)) & (c <= F.lit(new_hi))).alias(f"n{i}")]
-        counts = values.agg(*count_cols).first()
-        for i, (r, lo, hi, below, cnt) in enumerate(plan):
-            new_lo, new_hi = sketch[f"s{i}"]
-            new_below = below + counts[f"b{i}"]
-            new_cnt = counts[f"n{i}"]
-            if new_below <= r < new_below + new_cnt:
-                pending[r] = (new_lo, new_hi, new_below, new_cnt, new_cnt >= cnt)
-            else:  # the sketch missed; keep the bracket and widen the margin
-                pending[r] = (lo, hi, below, cnt, False)
-        width *= 2
-    if pending:
-        raise RuntimeError(f"could not isolate ranks {sorted(pending)} of {column}")
-    return found
-
-
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    accuracy: int = 10_000, max_collect: int = 200_000) -> dict[str, list[float | None]]:
-    """Exact, linearly interpolated quantiles of each column's non-null values.
-
-    With n values sorted ascending and h = (n - 1) p, the quantile is
-    x[floor h] + (h - floor h) (x[floor h + 1] - x[floor h]). A column with
-    no value gives None for every p. Columns whose distinct values are few
-    enough are read in one combined job; the others are narrowed first.
-    """
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-
-    def ranks_for(n: int) -> list[int]:
-        out = set()
-        for p in probs:
-            k = math.floor((n - 1) * p)
-            out.update({k, min(k + 1, n - 1)})
-        return sorted(out)
-
-    found: dict[str, dict[int, float]] = {}
-    present = [c for c in columns if counts[c] > 0]
-    if present:
-        cells = df.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v"))
-            for i, c in enumerate(present)])).alias("cell")).select("cell.*")
-        pairs = (cells.where(F.col("v").isNotNull()).groupBy("i", "v").count()
-                 .limit(max_collect + 1).collect())
-        if len(pairs) <= max_collect:
-            for i, c in enumerate(present):
-                mine = [(r["v"], r["count"]) for r in pairs if r["i"] == i]
-                found[c] = _rank_values_from_counts(mine, 0, ranks_for(counts[c]))
-    out: dict[str, list[float | None]] = {}
-    for col in columns:
-        n = counts[col]
-        if n == 0:
-            out[col] = [None] * len(probs)
-            continue
-        x = found.get(col)
-        if x is None:
-            values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-            x = select_ranks(values, "v", ranks_for(n), n, accuracy, max_collect)
-        cuts = []
-        for p in probs:
-            h = (n - 1) * p
-            k = math.floor(h)
-            lo, hi = x[k], x[min(k + 1, n - 1)]
-            cuts.append(float(lo + (h - k) * (hi - lo)))
-        out[col] = cuts
-    return out
-
-
-# Groups above this many rows are split out of the per-group ranking.
-HOT_GROUP_ROWS = 1_000_000
-# At most this many of the largest groups are split out; the driver holds their keys.
-MAX_HOT_GROUPS = 64
+from starlens.operators.running import running_totals
 
 
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                      probs: Sequence[float], prefix: str = "", hot_rows: int = HOT_GROUP_ROWS,
-                      max_hot: int = MAX_HOT_GROUPS) -> DataFrame:
+                      probs: Sequence[float], prefix: str = "") -> DataFrame:
     """Exact, linearly interpolated quantiles of each value column per group.
 
-    Output: the keys, then for each column and p a double column named
-    ``{prefix}{column}_{i}`` (i the index of p), null when the group has no
-    value in that column. Groups without a value in any column are absent.
-
-    The largest groups (over ``hot_rows`` rows, at most ``max_hot`` of them)
-    are computed one by one with ``exact_quantiles``, whose passes are all
-    distributed, so a group holding a large share of the rows never lands in
-    one task. The other groups are ranked together: rows are collapsed to
-    (group, column, value, count) with map-side combine, then each group's
-    distinct values are ranked by a running count.
+    With n values sorted ascending and h = (n - 1) p, the quantile is
+    x[floor h] + (h - floor h) (x[floor h + 1] - x[floor h]). Output: the keys,
+    then for each column and p a double column named ``{prefix}{column}_{i}`` (i
+    the index of p), null when the group has no value in that column. Groups
+    without a value in any column, or with a null key, are absent.
     """
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = (sizes.where(F.col("_rows") > hot_rows).orderBy(F.desc("_rows")).limit(max_hot)
-           .select(*keys).collect())
-    if not hot:
-        return _ranked_group_quantiles(df, keys, columns, probs, prefix)
-    key_fields = [f for f in df.schema.fields if f.name in keys]
-    hot_keys = df.sparkSession.createDataFrame([tuple(r) for r in hot], StructType(key_fields))
-    # the hot keys are at most max_hot rows: a proven bound for the broadcast
-    cold = df.join(F.broadcast(hot_keys), list(keys), "left_anti")
-    rows = []
-    for r in hot:
-        match = F.lit(True)
-        for k in keys:
-            match = match & (F.col(k) == F.lit(r[k]))
-        cuts = exact_quantiles(df.where(match), columns, probs)
-        values = [cuts[c][i] for c in columns for i in range(len(probs))]
-        if any(v is not None for v in values):  # like the ranked path: no value, no row
-            rows.append((*[r[k] for k in keys], *values))
-    out_fields = [*key_fields, *[StructField(f"{prefix}{c}_{i}", DoubleType())
-                                 for c in columns for i in range(len(probs))]]
-    hot_result = df.sparkSession.createDataFrame(rows, StructType(out_fields))
-    cold_result = _ranked_group_quantiles(cold, keys, columns, probs, prefix)
-    return cold_result.unionByName(hot_result)
-
-
-def _ranked_group_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                            probs: Sequence[float], prefix: str) -> DataFrame:
     # one row per (group, column index, value); the column is its position
     long = df.select(*keys, F.posexplode(F.array(*[F.col(c).cast("double") for c in columns]))
                      .alias("_column", "_value"))
+    group = [*keys, "_column"]
     counted = (long.where(F.col("_value").isNotNull())
-               .groupBy(*keys, "_column", "_value").agg(F.count("*").alias("_n")))
-    # group sizes from a small aggregate, so the only window is a running sum
-    totals = counted.groupBy(*keys, "_column").agg(F.sum("_n").alias("_total"))
-    running = (Window.partitionBy(*keys, "_column").orderBy("_value")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (counted.withColumn("_upto", F.sum("_n").over(running))
-              .join(totals, [*keys, "_column"]))
-    first_rank = F.col("_upto") - F.col("_n")
+               .groupBy(*group, "_value").agg(F.count("*").alias("_n")))
+    below = running_totals(counted, group, ["_value"], F.col("_n"), "_below")
+    totals = below.groupBy(*group).agg(F.sum("_n").alias("_total"))
+    ranked = below.join(totals, group)
 
     def value_at(rank: Column) -> Column:
-        return F.min(F.when((first_rank <= rank) & (rank < F.col("_upto")), F.col("_value")))
+        return F.min(F.when((F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_n")), F.col("_value")))
 
     aggs = []
     for i, p in enumerate(probs):
         h = (F.col("_total") - 1) * F.lit(float(p))
         k = F.floor(h)
-        k1 = F.least(k + 1, F.col("_total") - 1)
-        aggs += [value_at(k).alias(f"_lo{i}"), value_at(k1).alias(f"_hi{i}"),
+        aggs += [value_at(k).alias(f"_lo{i}"), value_at(F.least(k + 1, F.col("_total") - 1)).alias(f"_hi{i}"),
                  F.max(h - k).alias(f"_f{i}")]
-    per_column = ranked.groupBy(*keys, "_column").agg(*aggs)
-    cut = {i: F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
-           for i in range(len(probs))}
+    per_column = ranked.groupBy(*group).agg(*aggs)
+    cut = [F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i in range(len(probs))]
     return per_column.groupBy(*keys).agg(*[
         F.max(F.when(F.col("_column") == j, cut[i])).alias(f"{prefix}{c}_{i}")
         for j, c in enumerate(columns) for i in range(len(probs))
     ])
 
 
-def grouped_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str], **options) -> DataFrame:
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """``grouped_quantiles`` over the whole table; a column with no value gives None for every p."""
+    row = grouped_quantiles(df, [], columns, probs).first()
+    return {c: [row[f"{c}_{i}"] for i in range(len(probs))] for c in columns}
+
+
+def grouped_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Exact median of each value column per group (mean of the two middle values).
 
     Groups without a value in any of the columns are absent from the result.
     """
-    medians = grouped_quantiles(df, keys, columns, [0.5], prefix="_m_", **options)
+    medians = grouped_quantiles(df, keys, columns, [0.5], prefix="_m_")
     return medians.select(*keys, *[F.col(f"_m_{c}_0").alias(c) for c in columns])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions import quintile_score, segment_label, whole_days_between
-from starlens.functions.numbers import as_sum_decimal
+from starlens.functions.numbers import merged_total, total_parts
 from starlens.operators.quantiles import exact_quantiles, grouped_quantiles
 from starlens.operators.star import add_unknown_row
 
@@ -40,7 +40,7 @@ def _today_column(sales: DataFrame, today) -> Column:
     if isinstance(today, Column):
         return today.cast("timestamp_ntz")
     if isinstance(today, (dt.datetime, dt.date)):
-        return F.lit(today).cast("timestamp_ntz")
+        today = today.isoformat()  # as text, so that no time zone shifts it
     return F.lit(str(today)).cast("timestamp_ntz")
 
 
@@ -53,7 +53,7 @@ def customer_totals(sales: DataFrame) -> DataFrame:
             .groupBy("customer_id")
             .agg(F.max("sale_date").alias("last_sale"),
                  F.count("sale_id").alias("frequency"),
-                 F.sum(as_sum_decimal(F.col("sales_amount"))).alias("monetary_exact")))
+                 *total_parts(F.col("sales_amount"), "monetary_exact")))
 
 
 def metrics_from_totals(totals: DataFrame, today: Column) -> DataFrame:
@@ -61,7 +61,7 @@ def metrics_from_totals(totals: DataFrame, today: Column) -> DataFrame:
         "customer_id",
         whole_days_between(F.col("last_sale"), today).alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),
-        F.coalesce(F.col("monetary_exact").cast("double"), F.lit(0.0)).alias("monetary"),
+        merged_total("monetary_exact").alias("monetary"),
     )
 
 
@@ -162,7 +162,7 @@ def month_end_metrics(sales: DataFrame) -> DataFrame:
     per_month = dated.groupBy("customer_id", month.alias("month")).agg(
         F.max("sale_date").alias("last_sale"),
         F.count("sale_id").alias("lines"),
-        F.sum(as_sum_decimal(F.col("sales_amount"))).alias("spent"))
+        *total_parts(F.col("sales_amount"), "spent"))
     last_month = sales.agg(F.max(F.trunc(F.col("sale_date").cast("date"), "month"))).scalar()
     by_month = Window.partitionBy("customer_id").orderBy("month")
     running = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -171,16 +171,17 @@ def month_end_metrics(sales: DataFrame) -> DataFrame:
         F.max("last_sale").over(running).alias("last_sale"),
         F.sum("lines").over(running).alias("frequency"),
         F.sum("spent").over(running).alias("spent"),
+        F.sum("spent_rest").over(running).alias("spent_rest"),
         F.lead("month").over(by_month).alias("next_purchase"))
     until = F.coalesce(F.add_months(F.col("next_purchase"), -1), last_month)
-    held = totals.select("customer_id", "last_sale", "frequency", "spent",
+    held = totals.select("customer_id", "last_sale", "frequency", "spent", "spent_rest",
                          F.explode(F.sequence("month", until, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     today = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
     return held.select(
         "month", "customer_id",
         whole_days_between(F.col("last_sale"), today).alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),
-        F.coalesce(F.col("spent").cast("double"), F.lit(0.0)).alias("monetary"))
+        merged_total("spent").alias("monetary"))
 
 
 def rfm_monthly_snapshots(sales: DataFrame, reuse=None) -> DataFrame:

@@ -112,7 +112,7 @@ def build_star(spark: SparkSession, staging_dir: str, warehouse_dir: str) -> dic
     hr = read_stage(spark, staging_dir, HR)
     tables = star_tables(sales, inventory, hr)
     counts = warehouse.write_warehouse(spark, tables, warehouse_dir)
-    write_rfm_state(rfm.customer_totals(sales), sale_bounds(sales), warehouse_dir, "build")
+    write_rfm_state(rfm.customer_totals(sales), sale_bounds(sales), warehouse_dir, FIRST_STATE, replace=True)
     return counts
 
 
@@ -125,20 +125,35 @@ def _state_dir(warehouse_dir: str) -> str:
     return f"{warehouse_dir.rstrip('/')}/_state"
 
 
-def write_rfm_state(totals: DataFrame, bounds: DataFrame, warehouse_dir: str, version: str) -> None:
-    """Write a version of the RFM state; the bounds file is written last and marks it complete."""
-    base = f"{_state_dir(warehouse_dir)}/v={version}"
-    totals.write.mode("overwrite").parquet(f"{base}/customer_totals")
-    bounds.write.mode("overwrite").parquet(f"{base}/sale_bounds")
+# Versions of the state sort by name: the full build's, then one for each batch by its landing time.
+FIRST_STATE = "build"
 
 
-def read_rfm_state(spark: SparkSession, warehouse_dir: str, version: str) -> tuple[DataFrame, DataFrame]:
-    base = f"{_state_dir(warehouse_dir)}/v={version}"
-    return spark.read.parquet(f"{base}/customer_totals"), spark.read.parquet(f"{base}/sale_bounds")
+def write_rfm_state(totals: DataFrame, bounds: DataFrame, warehouse_dir: str, version: str,
+                    replace: bool = False) -> None:
+    """Write a version of the RFM state; its row in the bounds, written last, makes it count.
 
+    ``replace`` makes it the only version.
+    """
+    base = _state_dir(warehouse_dir)
+    totals.write.mode("overwrite").parquet(f"{base}/customer_totals/{version}")
+    (bounds.withColumn("version", F.lit(version)).write.mode("overwrite" if replace else "append")
+     .parquet(f"{base}/sale_bounds"))
+
+
+def read_rfm_state(spark: SparkSession, warehouse_dir: str, before: str) -> tuple[DataFrame, DataFrame]:
+    """The newest state older than version ``before``."""
+    base = _state_dir(warehouse_dir)
+    bounds = spark.read.parquet(f"{base}/sale_bounds")
+    version = bounds.where(F.col("version") < before).agg(F.max("version")).first()[0]
+    return (spark.read.parquet(f"{base}/customer_totals/{version}"),
+            bounds.where(F.col("version") == version).drop("version").limit(1))
 
-def rfm_state_exists(spark: SparkSession, warehouse_dir: str, version: str) -> bool:
-    return raw.path_exists(spark, f"{_state_dir(warehouse_dir)}/v={version}/sale_bounds/_SUCCESS")
+
+def batch_version(new_rows: dict[str, DataFrame]) -> str:
+    """A name for a batch of staged rows: its latest landing time."""
+    landed = [df.agg(F.date_format(F.max("loaded_at"), "yyyyMMddHHmmssSSSSSS")).first()[0] for df in new_rows.values()]
+    return "landed-" + max((x for x in landed if x), default="")
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -246,14 +261,16 @@ def merge_batch(spark: SparkSession, existing_path: str, batch_raw: DataFrame, m
 
     The batch is staged on its own (its repeats dropped), rows equal to an
     already staged row are dropped, and existing plus new rows are written
-    to ``out_path`` in one job, so the new staging appears whole or not at
-    all and the existing staging is untouched. Merging the same batch again
-    adds nothing.
+    to ``out_path`` in one job; the existing staging is untouched. A complete
+    table at ``out_path`` is this merge's earlier result and is returned as it
+    is; what a stopped merge left there is replaced.
     """
+    if raw.finished_at(spark, out_path) is not None:
+        return spark.read.parquet(out_path)
     existing = staging.read_staging(spark, existing_path, domain.staging_schema, domain.staging_table)
     fresh = new_rows_only(stage_rows(batch_raw, mapping, domain), existing, domain)
     merged = existing.unionByName(fresh.select(*existing.columns))
-    merged.write.mode("errorifexists").parquet(out_path)
+    merged.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -261,21 +278,22 @@ def merge_totals(old: DataFrame, delta: DataFrame) -> DataFrame:
     """Customer totals of old rows plus new rows: latest sale, lines and exact spend add up."""
     return (old.unionByName(delta).groupBy("customer_id")
             .agg(F.max("last_sale").alias("last_sale"), F.sum("frequency").alias("frequency"),
-                 F.sum("monetary_exact").alias("monetary_exact")))
+                 F.sum("monetary_exact").alias("monetary_exact"),
+                 F.sum("monetary_exact_rest").alias("monetary_exact_rest")))
 
 
 def refresh_star(spark: SparkSession, staging_dir: str, new_rows: dict[str, DataFrame],
-                 warehouse_dir: str, previous: str = "build", version: str = "refresh") -> dict[str, int]:
+                 warehouse_dir: str) -> dict[str, int]:
     """Refresh the warehouse after staging gained ``new_rows`` (staged rows per domain).
 
     The customer dimension is rebuilt from the kept customer totals merged
     with the new rows' totals (its cuts and scores depend on all customers,
-    but not on re-reading all sales); the calendar and the stores extend
-    from their current rows; products and employees, whose values depend on
-    every stocked member and every review, are recomputed from staging.
+    but not on re-reading all sales); the calendar extends by the new dates;
+    stores, products and employees are recomputed from staging.
     Dimensions are replaced first, then facts gain only the new rows. The
-    merged state is written as version ``version``; a refresh that is run
-    again finds that version and reuses it, and appends only fact rows not
+    merged state is a version named by the batch's landing time and always
+    starts from the version before it, so batches follow each other, and a
+    refresh that is run again gives the same; it appends only fact rows not
     yet present (by source_file, source_row within the new workbooks), so a
     stop anywhere leaves every fact key in its dimension and a re-run ends
     equal to a full build. Returns every star table's row count.
@@ -284,31 +302,25 @@ def refresh_star(spark: SparkSession, staging_dir: str, new_rows: dict[str, Data
     hr = read_stage(spark, staging_dir, HR)
     sales = read_stage(spark, staging_dir, SALES)
     new_sales = new_rows["sales"]
-    if rfm_state_exists(spark, warehouse_dir, version):
-        totals, bounds = read_rfm_state(spark, warehouse_dir, version)
-    else:
-        old_totals, old_bounds = read_rfm_state(spark, warehouse_dir, previous)
-        totals = materialize(merge_totals(old_totals, rfm.customer_totals(new_sales)))
-        bounds = materialize(old_bounds.unionByName(sale_bounds(new_sales))
-                             .agg(F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")))
+    version = batch_version(new_rows)
+    old_totals, old_bounds = read_rfm_state(spark, warehouse_dir, version)
+    totals = materialize(merge_totals(old_totals, rfm.customer_totals(new_sales)))
+    bounds = materialize(old_bounds.unionByName(sale_bounds(new_sales))
+                         .agg(F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")))
     today = bounds.select(F.col("last_sale") + F.expr("INTERVAL 1 DAY")).scalar()
     metrics = materialize(rfm.metrics_from_totals(totals, today))
     customers = star.add_unknown_row(rfm.segment_customers(metrics, rfm.quintile_cuts(metrics)),
                                      "customer_key", 0)
     calendar = bounds.select(F.explode(F.array("first_sale", "last_sale")).alias("sale_date"))
-    old_stores = (warehouse.read_warehouse(spark, warehouse_dir, "dim_store")
-                  .where(F.col("store_type") != "UNKNOWN").select("store_id"))
-    stores = old_stores.unionByName(new_sales.select("store_id"))
     dims = {
         "dim_date": star.dim_date(calendar),
         "dim_product": star.dim_product(sales, inventory),
         "dim_customer": customers,
-        "dim_store": star.dim_store(stores),
+        "dim_store": star.dim_store(sales),
         "dim_employee": star.dim_employee(hr),
     }
     counts = warehouse.write_warehouse(spark, dims, warehouse_dir)
-    if not rfm_state_exists(spark, warehouse_dir, version):
-        write_rfm_state(totals, bounds, warehouse_dir, version)
+    write_rfm_state(totals, bounds, warehouse_dir, version)
     deltas = {"fact_sales": star.fact_sales(new_sales),
               "fact_inventory_snapshot": star.fact_inventory_snapshot(new_rows["inventory"])}
     for name, delta in deltas.items():

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from starlens.config import DOMAINS, Domain
 
-# The mapping is configuration, one row per column; refuse anything that is
-# clearly not a column mapping rather than pulling it to the driver.
-MAX_MAPPING_ROWS = 10_000
-
 
 class MissingSourceError(FileNotFoundError):
     """A domain's raw source is not where the job was told to look."""
@@ -46,6 +42,13 @@ def fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(out))
 
 
+def finished_at(spark: SparkSession, path: str) -> int | None:
+    """When the table at ``path`` was completely written, in milliseconds; None when it never was."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(done).getModificationTime() if fs.exists(done) else None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or directory exists, on the file system the path names.
 
@@ -55,31 +58,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
-# Inputs up to this size are cheap to reshuffle before parsing.
-SPREAD_MAX_BYTES = 10 * 1024 ** 3
-
-
-def spread(df: DataFrame, size_bytes: int, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small input that arrives in fewer partitions than there are cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal an input that arrives in fewer partitions than there are cores over all of them.
 
-    Parsing text cells is CPU-bound, and a file whose rows sit in one
-    unsplittable row group is read by one task however it is split. A round
-    robin over the cores fixes that at the cost of one shuffle, which is
-    only worth paying for small inputs; large inputs (over ``max_bytes``)
-    arrive in many partitions and are never reshuffled before parsing.
+    Parsing text cells is CPU-bound, and a file whose rows sit in one row group
+    is read by one task however it is split. An input with a partition for
+    every core is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if size_bytes <= max_bytes and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes under ``path`` (one call to the file system)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jpath).getLength())
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_raw(spark: SparkSession, base_dir: str, domain: str | Domain) -> DataFrame:
@@ -88,7 +75,7 @@ def read_raw(spark: SparkSession, base_dir: str, domain: str | Domain) -> DataFr
     path = table_path(base_dir, d.raw_table)
     if not path_exists(spark, path):
         raise MissingSourceError(f"{d.name} source is missing: no {d.raw_table} table at {path}")
-    return spread(spark.read.parquet(path), total_bytes(spark, path))
+    return spread(spark.read.parquet(path))
 
 
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -100,22 +87,19 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
 
 def read_raw_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """A raw table by name, spread over the cores for parsing."""
-    return spread(read_table(spark, base_dir, table), total_bytes(spark, table_path(base_dir, table)))
+    return spread(read_table(spark, base_dir, table))
 
 
 def column_mapping(header_map: DataFrame, domain: str) -> list[tuple[str, str, int]]:
     """The (source_header, column_name, position) rows of one domain, by position.
 
     The mapping is a handful of rows of configuration that decides the
-    output schema, so it is read to the driver (with a size check).
+    output schema, one row per column, so it is read to the driver.
     """
     rows = (header_map.where(F.col("domain") == domain)
             .select("source_header", "column_name", "position")
             .dropDuplicates(["source_header"])
-            .limit(MAX_MAPPING_ROWS + 1)
             .collect())
-    if len(rows) > MAX_MAPPING_ROWS:
-        raise ValueError(f"column mapping for {domain} has more than {MAX_MAPPING_ROWS} rows")
     return sorted(((r.source_header, r.column_name, r.position) for r in rows),
                   key=lambda r: (r[2], r[1]))
 

@@ -4,38 +4,47 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starlens.sources.raw import path_exists
+from starlens.sources.raw import finished_at
 
 log = logging.getLogger(__name__)
 
 
+# White space is kept; nulls and empty texts are told apart by marks that no sheet types.
+EMPTY = "\u0001empty"
+CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "escape": '"', "nullValue": "\u0001null", "emptyValue": EMPTY,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _writer_failed(error: Exception) -> bool:
+    """Whether the Parquet writer itself failed, rather than the data or the plan."""
+    text = str(error).lower()
+    return not isinstance(error, AnalysisException) and ("codec" in text or "parquetoutputwriter" in text)
+
+
 def write_staging(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write a staging table, replacing earlier contents; returns the format written.
 
-    With ``fmt="parquet"`` (the default), a failed Parquet write falls back to
-    UTF-8 CSV with a header row under the same name with a ``.csv`` suffix;
-    ``fmt="csv"`` writes that CSV directly.
+    When the Parquet writer fails, the table is written as UTF-8 CSV with a
+    header row, under the same name with a ``.csv`` suffix; ``fmt="csv"`` writes
+    that directly. Errors in the data or the plan are raised.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unknown staging format {fmt!r}")
-    try:
-        if fmt == "csv":
-            raise ValueError("CSV staging requested")
-        df.write.mode("overwrite").parquet(path)
-        return "parquet"
-    except Exception as exc:  # any failure of the Parquet writer, or CSV asked for
-        if fmt == "parquet":
-            log.warning("parquet write of %s failed (%s); writing CSV instead", path, exc)
-        csv_path = _csv_path(path)
-        (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-         .option("escape", '"')
-         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-         .csv(csv_path))
-        return "csv"
+    if fmt == "parquet":
+        try:
+            df.write.mode("overwrite").parquet(path)
+            return fmt
+        except Exception as error:
+            if not _writer_failed(error):
+                raise
+            log.warning("the Parquet writer failed for %s (%s); writing CSV instead", path, error)
+    (df.write.mode("overwrite").options(**CSV_OPTIONS)
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(_csv_path(path)))
+    return "csv"
 
 
 def _csv_path(path: str) -> str:
@@ -43,20 +52,17 @@ def _csv_path(path: str) -> str:
 
 
 def read_staging(spark: SparkSession, path: str, schema: StructType, name: str | None = None) -> DataFrame:
-    """Read a staging table: Parquet when present, else its CSV with ``schema``.
+    """Read a staging table: Parquet, or the CSV when that is all there is or was written later.
 
-    Only when no Parquet exists is the CSV read, with the declared staging
-    schema so dates come back as naive timestamps. Neither present is an
+    Only completely written tables count. The CSV is read with the declared
+    ``schema``, so dates come back as naive timestamps. Neither present is an
     error naming the table.
     """
-    if path_exists(spark, path):
+    parquet, csv = finished_at(spark, path), finished_at(spark, _csv_path(path))
+    if parquet is None and csv is None:
+        raise FileNotFoundError(f"staging table {name or path} not found as Parquet or CSV at {path}")
+    if csv is None or (parquet is not None and parquet >= csv):
         return spark.read.parquet(path)
-    csv_path = _csv_path(path)
-    if path_exists(spark, csv_path):
-        return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
-                .option("escape", '"')
-                .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-                .option("multiLine", True)
-                .csv(csv_path)
-                .select([F.col(f.name).cast(f.dataType) for f in schema.fields]))
-    raise FileNotFoundError(f"staging table {name or path} not found as Parquet or CSV at {path}")
+    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").option("multiLine", True)
+            .csv(_csv_path(path)).replace(EMPTY, ""))

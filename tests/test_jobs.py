@@ -22,12 +22,21 @@ def test_staging_round_trip_parquet_and_csv(spark, scratch):
     assert staging.write_staging(df, path) == "parquet"
     back = staging.read_staging(spark, path, SALES.staging_schema, "stg_sales")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
-    # the CSV fallback is read with the declared schema when no Parquet exists
-    csv_only = f"{scratch}/other"
-    (df.write.option("header", True).option("escape", '"')
-     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(csv_only + ".csv"))
-    back_csv = staging.read_staging(spark, csv_only, SALES.staging_schema, "stg_sales")
-    assert sorted(back_csv.collect(), key=str) == sorted(df.collect(), key=str)
+    # when the Parquet writer fails, the same rows come back from CSV
+    odd = df.unionByName(df.limit(1).withColumn("Notes", F.lit(" blanks ")).withColumn("source_file", F.lit("")))
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    try:
+        spark.conf.set("spark.sql.parquet.compression.codec", "lzo")  # not installed
+        assert staging.write_staging(odd, path) == "csv"
+    finally:
+        spark.conf.set("spark.sql.parquet.compression.codec", codec)
+    back_csv = staging.read_staging(spark, path, SALES.staging_schema, "stg_sales")
+    assert sorted(back_csv.collect(), key=str) == sorted(odd.collect(), key=str)
+    assert staging.write_staging(df, path) == "parquet"
+    assert staging.read_staging(spark, path, SALES.staging_schema).count() == 2
+    broken = df.select(F.raise_error(F.lit("bad row")).cast("long").alias("sale_id"))
+    with pytest.raises(Exception, match="bad row"):
+        staging.write_staging(broken, f"{scratch}/broken")
     with pytest.raises(FileNotFoundError, match="stg_hr"):
         staging.read_staging(spark, f"{scratch}/missing", HR.staging_schema, "stg_hr")
 
@@ -63,27 +72,39 @@ def test_merge_batch_equals_full_ingest_and_is_idempotent(spark, data_root, scra
     assert sorted(merged.collect(), key=str) == sorted(full.collect(), key=str)
     again = jobs.merge_batch(spark, f"{scratch}/v2", batch, mapping, SALES, f"{scratch}/v3")
     assert again.count() == merged.count()
+    same = jobs.merge_batch(spark, first, batch, mapping, SALES, f"{scratch}/v2")  # the same call once more
+    assert same.count() == merged.count()
 
 
-def test_refresh_equals_full_build_and_reruns_cleanly(spark, data_root, scratch):
+def test_two_refreshes_equal_a_full_build_and_rerun_cleanly(spark, data_root, scratch):
     from starlens.config import DOMAINS
     from starlens.operators.cleaning import stage_rows
     from starlens.sources import raw
 
     raw_dir = f"{data_root}/odd"
-    cutoff = raw.read_raw(spark, raw_dir, SALES).agg(F.percentile_approx("loaded_at", 0.6)).first()[0]
-    new_rows = {}
-    for d in DOMAINS.values():
-        raw_df = raw.read_raw(spark, raw_dir, d)
-        mapping = raw.read_mapping(spark, raw_dir, d.name)
-        old = f"{scratch}/old/{d.staging_table}"
-        staging.write_staging(stage_rows(raw_df.where(F.col("loaded_at") <= cutoff), mapping, d), old)
-        merged = jobs.merge_batch(spark, old, raw_df.where(F.col("loaded_at") > cutoff), mapping, d,
-                                  f"{scratch}/new/{d.staging_table}")
-        new_rows[d.name] = merged.where(F.col("loaded_at") > cutoff)
-    jobs.build_star(spark, f"{scratch}/old", f"{scratch}/wh")
-    counts = jobs.refresh_star(spark, f"{scratch}/new", new_rows, f"{scratch}/wh")
-    assert jobs.refresh_star(spark, f"{scratch}/new", new_rows, f"{scratch}/wh") == counts
+    first, second = raw.read_raw(spark, raw_dir, SALES).agg(F.percentile_approx("loaded_at", [0.5, 0.8])).first()[0]
+    end = dt.datetime(9999, 1, 1)
+
+    def stage(since, until, old, new):
+        """Merge what landed from ``since`` to ``until`` into the ``old`` staging; returns the new rows."""
+        new_rows = {}
+        for d in DOMAINS.values():
+            landed = raw.read_raw(spark, raw_dir, d).where((F.col("loaded_at") > since) & (F.col("loaded_at") <= until))
+            mapping = raw.read_mapping(spark, raw_dir, d.name)
+            if old is None:
+                staging.write_staging(stage_rows(landed, mapping, d), f"{scratch}/{new}/{d.staging_table}")
+            else:
+                merged = jobs.merge_batch(spark, f"{scratch}/{old}/{d.staging_table}", landed, mapping, d,
+                                          f"{scratch}/{new}/{d.staging_table}")
+                new_rows[d.name] = merged.where(F.col("loaded_at") > since)
+        return new_rows
+
+    stage(dt.datetime(1900, 1, 1), first, None, "s0")
+    jobs.build_star(spark, f"{scratch}/s0", f"{scratch}/wh")
+    jobs.refresh_star(spark, f"{scratch}/s1", stage(first, second, "s0", "s1"), f"{scratch}/wh")
+    new_rows = stage(second, end, "s1", "s2")
+    counts = jobs.refresh_star(spark, f"{scratch}/s2", new_rows, f"{scratch}/wh")
+    assert jobs.refresh_star(spark, f"{scratch}/s2", new_rows, f"{scratch}/wh") == counts
     jobs.ingest(spark, raw_dir, f"{scratch}/full")
     full = jobs.build_star(spark, f"{scratch}/full", f"{scratch}/wh_full")
     assert counts == full

@@ -1,4 +1,4 @@
-"""Exact quantiles and grouped medians against NumPy, including the narrowing path."""
+"""Exact quantiles and grouped medians against NumPy."""
 
 import numpy as np
 import pytest
@@ -12,14 +12,13 @@ def _numpy_cuts(values, probs):
     return [float(np.quantile(np.array(values, dtype=float), p, method="linear")) for p in probs]
 
 
-@pytest.mark.parametrize("max_collect", [1_000_000, 50])
-def test_exact_quantiles_match_numpy(spark, max_collect):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     # ties on purpose: a third of the rows share one value
     values = [float(v) for v in rng.integers(0, 400, 3000)] + [17.0] * 1500
     df = spark.createDataFrame([(v, None) for v in values] + [(None, None)], "x double, y double")
     probs = [0.2, 0.4, 0.6, 0.8]
-    got = exact_quantiles(df, ["x", "y"], probs, accuracy=200, max_collect=max_collect)
+    got = exact_quantiles(df, ["x", "y"], probs)
     assert got["x"] == pytest.approx(_numpy_cuts(values, probs))
     assert got["y"] == [None] * 4
 
@@ -42,25 +41,22 @@ def test_grouped_median(spark):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.integers(-50, 50), min_size=1, max_size=400), st.sampled_from([3, 20, 10_000]))
-def test_exact_quantiles_property(spark, values, max_collect):
+@given(st.lists(st.integers(-50, 50), min_size=1, max_size=400))
+def test_exact_quantiles_property(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     probs = [0.0, 0.2, 0.5, 0.8, 1.0]
-    got = exact_quantiles(df, ["x"], probs, accuracy=50, max_collect=max_collect)["x"]
+    got = exact_quantiles(df, ["x"], probs)["x"]
     assert got == pytest.approx(_numpy_cuts(values, probs))
 
 
-def test_hot_groups_split_out(spark):
+def test_one_large_group_among_small_ones(spark):
     rng = np.random.default_rng(5)
-    rows = [(1, float(v)) for v in rng.integers(0, 1000, 3000)]  # the hot group
+    rows = [(1, float(v)) for v in rng.integers(0, 1000, 3000)]
     rows += [(2, float(v)) for v in (5, 1, 9, 9)] + [(3, None), (4, 2.0)]
     df = spark.createDataFrame(rows, "k long, x double")
     probs = [0.2, 0.5, 0.8]
-    split = {r.k: [r[f"x_{i}"] for i in range(3)]
-             for r in grouped_quantiles(df, ["k"], ["x"], probs, hot_rows=100).collect()}
-    together = {r.k: [r[f"x_{i}"] for i in range(3)]
-                for r in grouped_quantiles(df, ["k"], ["x"], probs).collect()}
-    assert split == together
-    assert split[1] == pytest.approx(_numpy_cuts([v for k, v in rows if k == 1], probs))
-    assert split[2] == pytest.approx(_numpy_cuts([5, 1, 9, 9], probs))
-    assert 3 not in split or split[3] == [None, None, None]
+    got = {r.k: [r[f"x_{i}"] for i in range(3)] for r in grouped_quantiles(df, ["k"], ["x"], probs).collect()}
+    assert got[1] == pytest.approx(_numpy_cuts([v for k, v in rows if k == 1], probs))
+    assert got[2] == pytest.approx(_numpy_cuts([5, 1, 9, 9], probs))
+    assert got[4] == [2.0] * 3
+    assert 3 not in got
