@@ -33,7 +33,7 @@ def ngram_slots(text: str | None) -> np.ndarray:
 
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_CACHED_SHAPES = 400_000
+_CACHED_SHAPES = 200_000
 
 
 class _Shapes(dict):

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 CUT = re.compile(r" (?=\S)")
 #: Pieces of one generation in a Python worker's cache (about 200 bytes each). Beyond that they become the old
 #: generation, from which those in use return; so frequent pieces stay and rare ones go.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 
 
 #: Byte-level vocabularies write each byte as a visible character: most Latin-1 ones as themselves, the rest from U+0100 on.

@@ -38,7 +38,7 @@ class ToxicityModel:
         return F.pandas_udf(of, "double")(text)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000,
+def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 12_000,
                  epochs: int = 5, rate: float = 0.3, l1: float = 1.5, l2: float = 0.5) -> ToxicityModel:
     """Learn from labelled documents (1 toxic, 0 not), from at most ``max_rows`` of them.
 
