@@ -55,8 +55,10 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, grades: int, rating: s
     A grade that no document has keeps an empty stretch of the line. Without
     any rated text every grade is as likely as its place in the order allows.
     """
+    even = np.linspace(-1.0, 1.0, grades + 1)[1:-1]
+
     def train(rows: list[tuple[np.ndarray, int]]) -> pd.DataFrame:
-        model, cuts, seen = Ftrl(rate, l1, l2), np.linspace(-1.0, 1.0, grades + 1)[1:-1], np.ones(grades - 1)
+        model, cuts, seen = Ftrl(rate, l1, l2), even, np.ones(grades - 1)
         for slots, y in passes(rows, epochs):
             w = model.weights(slots)
             below = np.concatenate([[0.0], logistic(cuts - w.sum()), [1.0]])  # P(grade < k) for k = 0 to grades
@@ -74,4 +76,4 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, grades: int, rating: s
     learned = train_in_one_task(labelled_slots(documents, ratings, rating, form_slots, max_rows), train,
                                 "slot int, weight double")
     slots, weights = np.array([r.slot for r in learned], int), np.array([r.weight for r in learned], float)
-    return QualityModel(slots[slots >= 0], weights[slots >= 0], np.sort(weights[slots < 0]))
+    return QualityModel(slots[slots >= 0], weights[slots >= 0], np.sort(weights[slots < 0]) if learned else even)
