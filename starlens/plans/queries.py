@@ -23,6 +23,7 @@ from starlens.functions import (
 from starlens.operators import cleaning, rfm, star
 from starlens.operators import features as feat
 from starlens.operators import pca as pca_ops
+from starlens.operators import products
 from starlens.plans import jobs
 from starlens.plans.workspace import materialize, run_folder
 from starlens.sources import raw
@@ -603,3 +604,18 @@ def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
     from starlens.operators import analytics
 
     return analytics.customer_cohorts(_staged(spark, raw_dir, SALES))
+
+
+def stock_cover_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days of sales that each product's latest stock covers, per month."""
+    return products.stock_cover_days(_staged(spark, raw_dir, SALES), _staged(spark, raw_dir, INVENTORY))
+
+
+def product_category_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly sales per stocked product category."""
+    return products.product_category_monthly(fact_sales(spark, raw_dir), dim_product(spark, raw_dir))
+
+
+def product_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of products that share receipts."""
+    return products.product_pairs(_staged(spark, raw_dir, SALES))
