@@ -12,7 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
+from starlens.config import PROVENANCE
 from starlens.functions import (
     exact_total,
     month_floor,
@@ -184,3 +186,42 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
             .join(sizes, "cohort_month")
             .select("cohort_month", "months_since", "cohort_size", "active_customers", "lines",
                     "sales_amount_total"))
+
+
+def profile_columns(df: DataFrame, table: str, ignore: Sequence[str] = tuple(PROVENANCE)) -> DataFrame:
+    """One row per column of ``df`` but ``ignore``: rows, nulls, exact distinct values and range.
+
+    Number columns have a smallest and largest number, date columns a first and
+    last date; text has neither.
+    """
+    fields = [f for f in df.schema.fields if f.name not in ignore]
+    aggs, profiles = [F.count("*").alias("rows")], []
+    for i, f in enumerate(fields):
+        aggs += [F.count(f.name).alias(f"n{i}"), F.count_distinct(f.name).alias(f"d{i}")]
+        numeric, text = isinstance(f.dataType, NumericType), isinstance(f.dataType, StringType)
+        if not text:
+            aggs += [F.min(f.name).alias(f"lo{i}"), F.max(f.name).alias(f"hi{i}")]
+        number = [F.col(f"{end}{i}") if numeric else F.lit(None) for end in ("lo", "hi")]
+        date = [F.lit(None) if numeric or text else F.col(f"{end}{i}") for end in ("lo", "hi")]
+        profiles.append(F.struct(
+            F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), F.col("rows"),
+            (F.col("rows") - F.col(f"n{i}")).alias("nulls"), F.col(f"d{i}").alias("distinct_values"),
+            number[0].cast("double").alias("min_number"), number[1].cast("double").alias("max_number"),
+            date[0].cast("timestamp_ntz").alias("min_date"), date[1].cast("timestamp_ntz").alias("max_date")))
+    return df.agg(*aggs).select(F.inline(F.array(*profiles)))
+
+
+#: Sales by quarter and customer segment with subtotals, over the published star tables.
+SALES_BY_QUARTER_AND_SEGMENT = """
+SELECT CASE grouping_id(d.year, d.quarter, c.segment_label)
+         WHEN 0 THEN 'segment' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END AS level,
+       d.year, d.quarter, c.segment_label,
+       count(*) AS lines,
+       count(DISTINCT nullif(f.customer_key, 0)) AS customers,
+       coalesce(sum(f.sales_amount), 0) AS sales_amount_total
+FROM fact_sales f
+JOIN dim_date d ON d.date_id = f.date_id
+LEFT JOIN dim_customer c ON c.customer_key = f.customer_key
+GROUP BY GROUPING SETS ((d.year, d.quarter, c.segment_label), (d.year, d.quarter), (d.year), ())
+HAVING count(*) > 0
+"""

@@ -101,16 +101,16 @@ def monthly_features(sales_months: DataFrame, hr_months: DataFrame | None,
     """One row per month present in any domain, with the fourteen features.
 
     A domain with no row in a month gives nulls there. A domain that is not
-    supplied at all (None) is zero-filled over the sales months. No dated
-    sales gives an empty table with the full schema. Ordered by month.
+    supplied at all (None) is 0 in every month. No dated sales gives an empty
+    table with the full schema. Ordered by month.
     """
-    if hr_months is None:
-        hr_months = zero_fill_domain(sales_months, HR_FEATURES)
-    if inventory_months is None:
-        inventory_months = zero_fill_domain(sales_months, INVENTORY_FEATURES)
-    joined = (sales_months.select("month", *SALES_FEATURES)
-              .join(hr_months.select("month", *HR_FEATURES), "month", "full")
-              .join(inventory_months.select("month", *INVENTORY_FEATURES), "month", "full"))
+    joined = sales_months.select("month", *SALES_FEATURES)
+    for months, columns in ((hr_months, HR_FEATURES), (inventory_months, INVENTORY_FEATURES)):
+        if months is not None:
+            joined = joined.join(months.select("month", *columns), "month", "full")
+    for months, columns in ((hr_months, HR_FEATURES), (inventory_months, INVENTORY_FEATURES)):
+        if months is None:
+            joined = joined.withColumns({c: F.lit(0.0) for c in columns})
     return (joined.where(has_rows(sales_months))
             .select("month", *[F.col(c).cast("double").alias(c) for c in FEATURES])
             .orderBy("month"))

@@ -1,8 +1,8 @@
-"""Running totals over a global order, without one task that sees every row.
+"""Running totals and latest values over a global order, without one task that sees every row.
 
-Rows are dealt to partitions by range of (groups, order), the partition totals
-give each partition its offset, and a window inside each partition does the
-rest. Any group, even one with a third of all rows, is spread over as many
+Rows are dealt to partitions by range of (groups, order), a small table of what
+each partition holds gives the ones after it their start, and a window inside
+each partition does the rest. Any group, even one with a third of all rows, is spread over as many
 partitions as its share needs.
 """
 
@@ -43,3 +43,22 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str], a
     return (inside.join(offsets, same)
             .withColumn(name, F.col(name) + F.col(offset))
             .select(*df.columns, name))
+
+
+def latest_earlier(df: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` among the earlier rows of the row's group.
+
+    Null when there is none. Groups must not be null, and ``order`` should tell
+    the rows of a group apart. The rows are stored in the checkpoint folder, so
+    pass only the columns needed.
+    """
+    part, before, found = "_part", "_before", "_found"
+    dealt = materialize(df.repartitionByRange(*groups, *order).withColumn(part, F.spark_partition_id()))
+    earlier_parts = Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy(*groups, part)
+              .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias(found))
+              .select(*groups, part, F.last(found, ignorenulls=True).over(earlier_parts).alias(before)))
+    earlier_rows = Window.partitionBy(*groups, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (dealt.withColumn(found, F.last(value, ignorenulls=True).over(earlier_rows))
+            .join(starts, [*groups, part])
+            .select(*df.columns, F.coalesce(found, before).alias(name)))

@@ -18,6 +18,8 @@ from starlens.functions import (
     product_id_from_code,
 )
 from starlens.operators.quantiles import grouped_median
+from starlens.operators.running import latest_earlier, running_totals
+from starlens.plans.workspace import materialize
 
 PROVENANCE_ORDER = ["loaded_at", "source_file", "source_row"]
 
@@ -131,6 +133,29 @@ def dim_employee(hr: DataFrame) -> DataFrame:
     return add_unknown_row(profile, "employee_key", 0, employee_id=0)
 
 
+def dim_employee_history(hr: DataFrame) -> DataFrame:
+    """One row per stay of an employee in a department, with validity dates and median pay.
+
+    Reviews follow each other by date, then as they landed. A return to an
+    earlier department is a new stay. Each stay ends where the next begins; the
+    last one is open and current.
+    """
+    order = ["review_date", *PROVENANCE_ORDER]
+    rows = (hr.select(F.col("employee_id").alias("employee_key"), "department_id", *order, "salary", "bonus")
+            .dropna(subset=["employee_key", "department_id", "review_date"]))
+    moves = latest_earlier(rows, ["employee_key"], order, "department_id", "previous").withColumn(
+        "moved", (~F.col("department_id").eqNullSafe(F.col("previous"))).cast("int"))
+    numbered = materialize(running_totals(moves, ["employee_key"], order, F.col("moved"), "moves").withColumn(
+        "version", (F.col("moves") + F.col("moved")).cast("int")))
+    stays = numbered.groupBy("employee_key", "version").agg(
+        F.first("department_id").alias("department_id"), F.min("review_date").alias("valid_from"))
+    following = stays.select("employee_key", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    pay = grouped_median(numbered, ["employee_key", "version"], ["salary", "bonus"])
+    return (stays.join(following, ["employee_key", "version"], "left").join(pay, ["employee_key", "version"], "left")
+            .select("employee_key", "version", "department_id", "valid_from", "valid_to",
+                    F.col("valid_to").isNull().alias("is_current"), "salary", "bonus"))
+
+
 # -- facts ------------------------------------------------------------------
 
 def fact_sales(sales: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ later stage can run in another application.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,6 +20,7 @@ from starlens.config import DOMAINS, FEATURES, HR, INVENTORY, SALES, STAR_TABLES
 from starlens.operators import features as feat
 from starlens.operators import pca, rfm, star
 from starlens.operators.cleaning import stage_rows
+from starlens.operators.partner_sheets import stage_partner_sheets
 from starlens.plans.workspace import materialize
 from starlens.sources import raw, reports, staging, warehouse
 
@@ -66,13 +67,26 @@ def ingest_domain(spark: SparkSession, raw_dir: str, staging_dir: str, domain: D
     return result
 
 
-def ingest(spark: SparkSession, raw_dir: str, staging_dir: str) -> list[StageResult]:
-    """Stage all three domains; a missing source stops the job naming its domain."""
-    for d in DOMAINS.values():  # check every source before writing anything
+def ingest(spark: SparkSession, raw_dir: str, staging_dir: str,
+           supplied: Collection[str] = tuple(DOMAINS)) -> list[StageResult]:
+    """Stage the supplied domains; a missing source stops the job naming its domain."""
+    domains = [d for d in DOMAINS.values() if d.name in supplied]
+    for d in domains:  # check every source before writing anything
         raw.read_raw(spark, raw_dir, d)
-    done = run_together({d.name: (lambda d=d: ingest_domain(spark, raw_dir, staging_dir, d))
-                         for d in DOMAINS.values()})
-    return [done[d.name] for d in DOMAINS.values()]
+    done = run_together({d.name: (lambda d=d: ingest_domain(spark, raw_dir, staging_dir, d)) for d in domains})
+    return [done[d.name] for d in domains]
+
+
+def ingest_partner_sales(spark: SparkSession, raw_dir: str, staging_dir: str) -> DataFrame:
+    """Stage partner shops' workbooks as sales; returns the staged rows as written."""
+    # a few rows of configuration: which headers mean which column
+    mapping = [tuple(r) for r in raw.read_table(spark, raw_dir, "partner_headers")
+               .select("source_header", "column_name").distinct().collect()]
+    path = f"{staging_dir.rstrip('/')}/stg_partner_sales"
+    stage_partner_sheets(raw.read_raw_table(spark, raw_dir, "partner_sheets"), mapping).write.mode("overwrite").parquet(path)
+    staged = spark.read.parquet(path)
+    log.info("staged partner sales: %d rows", staged.count())
+    return staged
 
 
 def ingest_counts(spark: SparkSession, results: list[StageResult]) -> DataFrame:
@@ -101,15 +115,17 @@ def star_tables(sales: DataFrame, inventory: DataFrame, hr: DataFrame) -> dict[s
     }
 
 
-def build_star(spark: SparkSession, staging_dir: str, warehouse_dir: str) -> dict[str, int]:
+def build_star(spark: SparkSession, staging_dir: str, warehouse_dir: str,
+               supplied: Collection[str] = tuple(DOMAINS)) -> dict[str, int]:
     """Staging to the seven star tables, each replaced; returns row counts.
 
+    A domain that is not supplied counts as one without rows.
+
     Also keeps the additive customer totals and the sale-date range as
     warehouse state, so a later refresh can update them from new rows only.
     """
-    sales = read_stage(spark, staging_dir, SALES)
-    inventory = read_stage(spark, staging_dir, INVENTORY)
-    hr = read_stage(spark, staging_dir, HR)
+    sales, inventory, hr = [read_stage(spark, staging_dir, d) if d.name in supplied
+                            else spark.createDataFrame([], d.staging_schema) for d in (SALES, INVENTORY, HR)]
     tables = star_tables(sales, inventory, hr)
     counts = warehouse.write_warehouse(spark, tables, warehouse_dir)
     write_rfm_state(rfm.customer_totals(sales), sale_bounds(sales), warehouse_dir, FIRST_STATE, replace=True)
@@ -172,12 +188,16 @@ def features_from_tables(fact_sales: DataFrame, hr: DataFrame | None,
     )
 
 
-def warehouse_features(spark: SparkSession, warehouse_dir: str, staging_dir: str) -> DataFrame:
-    """Monthly features: sales and inventory from the warehouse, HR from staging."""
+def warehouse_features(spark: SparkSession, warehouse_dir: str, staging_dir: str,
+                       supplied: Collection[str] = tuple(DOMAINS)) -> DataFrame:
+    """Monthly features: sales and inventory from the warehouse, HR from staging.
+
+    A domain that is not supplied is not read and its features are 0.
+    """
     fact_sales = warehouse.read_warehouse(spark, warehouse_dir, "fact_sales")
-    fact_inventory = warehouse.read_warehouse(spark, warehouse_dir, "fact_inventory_snapshot")
-    hr = read_stage(spark, staging_dir, HR)
-    return features_from_tables(fact_sales, hr, fact_inventory)
+    return features_from_tables(
+        fact_sales, read_stage(spark, staging_dir, HR) if "hr" in supplied else None,
+        warehouse.read_warehouse(spark, warehouse_dir, "fact_inventory_snapshot") if "inventory" in supplied else None)
 
 
 @dataclass
@@ -202,24 +222,32 @@ def pca_report(spark: SparkSession, monthly: DataFrame, n_components: int = 5) -
 
 
 def run_pca(spark: SparkSession, warehouse_dir: str, staging_dir: str, report_dir: str,
-            n_components: int = 5) -> DataFrame:
+            n_components: int = 5, supplied: Collection[str] = tuple(DOMAINS)) -> DataFrame:
     """Warehouse to the three CSV reports; returns the explained variance rows."""
-    report = pca_report(spark, warehouse_features(spark, warehouse_dir, staging_dir), n_components)
+    monthly = warehouse_features(spark, warehouse_dir, staging_dir, supplied)
+    return write_pca_reports(spark, monthly, report_dir, n_components)
+
+
+def write_pca_reports(spark: SparkSession, monthly: DataFrame, report_dir: str, n_components: int = 5) -> DataFrame:
+    """Monthly features to the three CSV reports; returns the explained variance rows."""
+    report = pca_report(spark, monthly, n_components)
     reports.write_reports(report.features, report.variance, report.loadings, report_dir)
     return report.variance
 
 
-def run_all(spark: SparkSession, raw_dir: str, work_dir: str, n_components: int = 5) -> DataFrame:
+def run_all(spark: SparkSession, raw_dir: str, work_dir: str, n_components: int = 5,
+            supplied: Collection[str] = tuple(DOMAINS)) -> DataFrame:
     """Raw tables to reports in one application: ingest, build_star, run_pca.
 
     Each stage reads what the previous one wrote; the first failure stops
-    the run.
+    the run. ``supplied`` names the domains there are: always sales, and hr or
+    inventory if the chain has them.
     """
     staging_dir = f"{work_dir}/staging"
     warehouse_dir = f"{work_dir}/warehouse"
-    ingest(spark, raw_dir, staging_dir)
-    build_star(spark, staging_dir, warehouse_dir)
-    return run_pca(spark, warehouse_dir, staging_dir, f"{work_dir}/reports", n_components)
+    ingest(spark, raw_dir, staging_dir, supplied)
+    build_star(spark, staging_dir, warehouse_dir, supplied)
+    return run_pca(spark, warehouse_dir, staging_dir, f"{work_dir}/reports", n_components, supplied)
 
 
 def stage_row_counts(spark: SparkSession, staged: dict[str, DataFrame],

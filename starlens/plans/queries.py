@@ -619,3 +619,59 @@ def product_category_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 def product_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Pairs of products that share receipts."""
     return products.product_pairs(_staged(spark, raw_dir, SALES))
+
+
+def monthly_gross_profit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue, cost at the time of sale, and gross profit."""
+    return products.monthly_gross_profit(_staged(spark, raw_dir, SALES), _staged(spark, raw_dir, INVENTORY))
+
+
+def forecast_product_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected unit sales of each product in the next three months, and the stock left after them."""
+    return products.forecast_product_demand(_staged(spark, raw_dir, SALES), _staged(spark, raw_dir, INVENTORY))
+
+
+def dim_employee_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Employees' stays in departments, with validity dates and median pay."""
+    return star.dim_employee_history(_staged(spark, raw_dir, HR))
+
+
+def ingest_partner_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage partner shops' workbooks, each with its own headers, and return the rows as written."""
+    return jobs.ingest_partner_sales(spark, raw_dir, run_folder(spark, "ingest_partner_sales"))
+
+
+def profile_staging(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Nulls, distinct values and range of every staged column."""
+    from starlens.operators import analytics
+
+    parts = [analytics.profile_columns(_staged(spark, raw_dir, d), d.staging_table) for d in (SALES, INVENTORY, HR)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def run_pca_partial_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Explained variance for a chain with sales only, with HR too, and with inventory too.
+
+    Each case reads the sources it is given and no other, and writes its reports.
+    """
+    folder = run_folder(spark, "run_pca_partial_sources")
+    facts = star.fact_sales(_staged(spark, raw_dir, SALES))
+    stock = star.fact_inventory_snapshot(_staged(spark, raw_dir, INVENTORY))
+    cases = {"sales": (None, None), "sales+hr": (_staged(spark, raw_dir, HR), None), "sales+inventory": (None, stock)}
+    parts = []
+    for supplied, (hr, inventory) in cases.items():
+        variance = jobs.write_pca_reports(spark, jobs.features_from_tables(facts, hr, inventory), f"{folder}/{supplied}")
+        # what rounding leaves of a component without variance counts as none
+        ratio = F.when(F.col("explained_variance_ratio") >= 1e-12, F.col("explained_variance_ratio")).otherwise(0.0)
+        parts.append(variance.withColumn("explained_variance_ratio", ratio)
+                     .select(F.lit(supplied).alias("supplied"), *variance.columns))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def star_sql_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales by quarter and customer segment with subtotals, by SQL over the published star tables."""
+    from starlens.operators import analytics
+    from starlens.sources import warehouse
+
+    warehouse.publish_for_sql(spark, _warehouse(spark, raw_dir, "star_sql_report")[1])
+    return spark.sql(analytics.SALES_BY_QUARTER_AND_SEGMENT)

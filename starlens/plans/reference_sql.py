@@ -593,6 +593,125 @@ SELECT 'features_monthly' AS report, (SELECT count(*) FROM monthly_features) AS
 UNION ALL SELECT 'pca_explained_variance', least(5, (SELECT count(*) FROM monthly_features))
 UNION ALL SELECT 'pca_loadings', 14"""
 
+STOCK_COVER_DAYS_SQL = _STAGING + """,
+stock AS (
+  SELECT *, date_trunc('month', snapshot_date)::DATE AS month,
+         TRY_CAST(regexp_extract(product_code, '([0-9]+)$', 1) AS BIGINT) AS product_key
+  FROM stg_inventory WHERE stock_qty IS NOT NULL AND snapshot_date IS NOT NULL),
+latest AS (
+  SELECT * FROM stock WHERE product_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_key, month, warehouse_id
+                             ORDER BY snapshot_date DESC, loaded_at DESC, source_file DESC, source_row DESC) = 1),
+held AS (SELECT product_key, month, sum(stock_qty) AS stock_qty FROM latest GROUP BY ALL),
+sold_units AS (SELECT product_id, date_trunc('month', sale_date)::DATE AS month, coalesce(sum(quantity), 0) AS sold_qty
+         FROM stg_sales GROUP BY ALL)
+SELECT product_key, held.month, stock_qty, coalesce(sold_qty, 0) AS sold_qty,
+       CASE WHEN sold_qty > 0 THEN stock_qty / (sold_qty / day(last_day(held.month))) END AS cover_days
+FROM held LEFT JOIN sold_units u ON product_id = product_key AND u.month = held.month"""
+
+PRODUCT_PAIRS_SQL = _STAGING + """,
+bought AS (SELECT DISTINCT sale_id, product_id FROM stg_sales WHERE sale_id IS NOT NULL AND product_id IS NOT NULL),
+single AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS receipts,
+       count(*) * (SELECT count(DISTINCT sale_id) FROM bought)::DOUBLE / (any_value(sa.n)::DOUBLE * any_value(sb.n)) AS lift
+FROM bought a JOIN bought b ON a.sale_id = b.sale_id AND a.product_id < b.product_id
+JOIN single sa ON sa.product_id = a.product_id JOIN single sb ON sb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id"""
+
+MONTHLY_GROSS_PROFIT_SQL = _STAGING + """,
+costs AS (
+  SELECT TRY_CAST(regexp_extract(product_code, '([0-9]+)$', 1) AS BIGINT) AS product_id, snapshot_date, unit_cost
+  FROM stg_inventory WHERE unit_cost IS NOT NULL AND snapshot_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id, snapshot_date
+                             ORDER BY loaded_at DESC, source_file DESC, source_row DESC) = 1),
+lines AS (
+  SELECT s.*, date_trunc('month', sale_date)::DATE AS month,
+         CASE WHEN quantity IS NOT NULL AND sales_amount IS NOT NULL THEN unit_cost END AS cost
+  FROM (SELECT * FROM stg_sales WHERE sale_date IS NOT NULL) s
+  ASOF LEFT JOIN costs c ON s.product_id = c.product_id AND s.sale_date >= c.snapshot_date)
+SELECT month, count(*) AS lines, count(cost) AS costed_lines,
+       coalesce(sum(sales_amount) FILTER (cost IS NOT NULL), 0) AS revenue,
+       coalesce(sum(quantity * cost), 0) AS cost_total,
+       coalesce(sum(sales_amount - quantity * cost), 0) AS gross_profit
+FROM lines GROUP BY month"""
+
+DIM_EMPLOYEE_HISTORY_SQL = _STAGING + """,
+reviews AS (
+  SELECT *, coalesce(lag(department_id) OVER w <> department_id, true)::INT AS moved
+  FROM stg_hr WHERE employee_id IS NOT NULL AND review_date IS NOT NULL AND department_id IS NOT NULL
+  WINDOW w AS (PARTITION BY employee_id ORDER BY review_date, loaded_at, source_file, source_row)),
+numbered AS (
+  SELECT *, sum(moved) OVER (PARTITION BY employee_id ORDER BY review_date, loaded_at, source_file, source_row) AS version
+  FROM reviews),
+stays AS (
+  SELECT employee_id AS employee_key, version::INT AS version, any_value(department_id) AS department_id,
+         min(review_date) AS valid_from, median(salary) AS salary, median(bonus) AS bonus
+  FROM numbered GROUP BY employee_id, version)
+SELECT employee_key, version, department_id, valid_from, lead(valid_from) OVER w AS valid_to,
+       lead(version) OVER w IS NULL AS is_current, salary, bonus
+FROM stays WINDOW w AS (PARTITION BY employee_key ORDER BY version)"""
+
+_PROFILED = [("stg_sales", _SALES_DATA), ("stg_inventory", _INVENTORY_DATA), ("stg_hr", _HR_DATA)]
+_TEXT = ["Notes", "Bin_Location", "Comments", "product_code"]
+
+
+def _range(column: str, dates: bool) -> str:
+    wanted = column not in _TEXT and column.endswith("_date") == dates
+    kind = "TIMESTAMP" if dates else "DOUBLE"
+    return ", ".join(f"{f}({column})::{kind}" if wanted else f"NULL::{kind}" for f in ("min", "max"))
+
+
+PROFILE_STAGING_SQL = _STAGING + """,
+profile(table_name, column_name, rows, nulls, distinct_values, min_number, max_number, min_date, max_date) AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{table}', '{c}', count(*), count(*) - count({c}), count(DISTINCT {c}), {_range(c, False)}, {_range(c, True)} "
+    f"FROM {table}" for table, columns in _PROFILED for c in columns) + """)
+SELECT * FROM profile"""
+
+STAR_SQL_REPORT_SQL = _STAGING + """,
+known AS (
+  SELECT year(d) AS year, quarter(d) AS quarter, segment_label, customer_key, sales_amount
+  FROM (SELECT *, strptime(date_id::VARCHAR, '%Y%m%d') AS d FROM fact_sales WHERE date_id IS NOT NULL)
+  LEFT JOIN segmented ON customer_id = customer_key),
+measured(level, year, quarter, segment_label, customer_key, sales_amount) AS (
+  SELECT 'segment', year, quarter, segment_label, customer_key, sales_amount FROM known
+  UNION ALL SELECT 'quarter', year, quarter, NULL, customer_key, sales_amount FROM known
+  UNION ALL SELECT 'year', year, NULL, NULL, customer_key, sales_amount FROM known
+  UNION ALL SELECT 'all', NULL, NULL, NULL, customer_key, sales_amount FROM known)
+SELECT level, year, quarter, segment_label, count(*) AS lines,
+       count(DISTINCT customer_key) FILTER (customer_key <> 0) AS customers,
+       coalesce(sum(sales_amount), 0) AS sales_amount_total
+FROM measured GROUP BY ALL"""
+
+_PARTNER_IDS = ["sale_id", "product_id", "customer_id", "store_id"]
+_PARTNER_COLUMNS = [c for c in _SALES_DATA if c != "Notes"]
+
+
+def _partner_value(column: str) -> str:
+    cell = f"max(cell) FILTER (column_name = '{column}')"
+    if column in _PARTNER_IDS:
+        return f"CASE WHEN regexp_full_match({_trim(cell)}, '[0-9]+') THEN TRY_CAST({_trim(cell)} AS BIGINT) END AS {column}"
+    return f"{_ts(cell) if column == 'sale_date' else _decimal(cell)} AS {column}"
+
+
+#: Cells one by one, named by their workbook's header, and put together again row by row.
+INGEST_PARTNER_SALES_SQL = f"""
+WITH cells AS (
+  SELECT source_file, source_row, loaded_at, unnest(cells) AS cell, generate_subscripts(cells, 1) AS n FROM partner_sheets),
+headers AS (
+  SELECT source_file, n, cell AS header, column_name,
+         row_number() OVER (PARTITION BY source_file, column_name ORDER BY n) AS nth
+  FROM cells LEFT JOIN partner_headers ON source_header = cell WHERE source_row = 1),
+named AS (
+  SELECT c.source_file, source_row, loaded_at, cell, header, CASE WHEN nth = 1 THEN column_name END AS column_name
+  FROM cells c LEFT JOIN headers h ON h.source_file = c.source_file AND h.n = c.n WHERE source_row <> 1),
+rows AS (
+  SELECT {", ".join(_partner_value(c) for c in _PARTNER_COLUMNS)},
+         coalesce(list_sort(list(header || '=' || cell) FILTER (column_name IS NULL AND header || cell IS NOT NULL)), [])
+           AS extras, source_file, source_row, loaded_at
+  FROM named GROUP BY source_file, source_row, loaded_at)
+{_dedupe("rows", [*_PARTNER_COLUMNS, "extras"])}"""
+
 REFERENCE_SQL = {
     "ingest_sales": INGEST_SALES_SQL,
     "ingest_inventory": INGEST_INVENTORY_SQL,
@@ -660,4 +779,11 @@ REFERENCE_SQL = {
     "stream_monthly_features": STREAM_MONTHLY_FEATURES_SQL,
     "stream_stockout_alerts": STREAM_STOCKOUT_ALERTS_SQL,
     "stream_rfm_metrics": STREAM_RFM_METRICS_SQL,
+    "stock_cover_days": STOCK_COVER_DAYS_SQL,
+    "product_pairs": PRODUCT_PAIRS_SQL,
+    "monthly_gross_profit": MONTHLY_GROSS_PROFIT_SQL,
+    "dim_employee_history": DIM_EMPLOYEE_HISTORY_SQL,
+    "profile_staging": PROFILE_STAGING_SQL,
+    "star_sql_report": STAR_SQL_REPORT_SQL,
+    "ingest_partner_sales": INGEST_PARTNER_SALES_SQL,
 }

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.config import STAR_TABLES
 from starlens.functions import date_from_key
 from starlens.sources.raw import path_exists
 
@@ -42,6 +43,16 @@ def read_warehouse(spark: SparkSession, warehouse_dir: str, table: str) -> DataF
     return spark.read.parquet(path)
 
 
+def publish_for_sql(spark: SparkSession, warehouse_dir: str) -> None:
+    """Make the star tables available to SQL in this session under their own names.
+
+    They replace earlier published ones. Tables that a catalog keeps under the
+    same names stay as they are and are hidden while the session lasts.
+    """
+    for table in STAR_TABLES:
+        read_warehouse(spark, warehouse_dir, table).createOrReplaceTempView(table)
+
+
 # fact -> its four measures, in the order m1..m4
 FACT_MEASURES = {
     "sales": ("fact_sales", ["quantity", "discount_percent", "sales_amount", "profit_margin"]),

@@ -6,9 +6,10 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-RAW_TABLES = ["sale_rows", "stock_snapshots", "staff_reviews", "header_map"]
+RAW_TABLES = ["sale_rows", "stock_snapshots", "staff_reviews", "header_map", "partner_sheets", "partner_headers"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
@@ -19,6 +20,8 @@ def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):

@@ -25,3 +25,38 @@ def test_pairs_count_receipts_once(spark):
     rows = [(1, 5), (1, 5), (1, 6), (2, 5), (2, 6), (3, 5), (4, 9), (None, 6), (4, None)]
     got = products.product_pairs(spark.createDataFrame(rows, "sale_id long, product_id long")).collect()
     assert [tuple(r) for r in got] == [(5, 6, 2, 2 * 4 / (3 * 2))]
+
+
+def test_sales_are_costed_at_the_latest_known_cost(spark):
+    stock = spark.sql("""SELECT *, 'f' source_file, timestamp_ntz'2024-03-01' loaded_at FROM VALUES
+        ('P_1', timestamp_ntz'2024-01-05', 2D, 1L), ('P-01', timestamp_ntz'2024-01-05', 3D, 2L),
+        ('P_1', timestamp_ntz'2024-01-20 12:00:00', 5D, 3L), ('P_1', timestamp_ntz'2024-01-25', null, 4L)
+        t(product_code, snapshot_date, unit_cost, source_row)""")
+    sales = spark.sql("""SELECT *, 'g' source_file, timestamp_ntz'2024-03-01' loaded_at FROM VALUES
+        (1L, timestamp_ntz'2024-01-04', 1D, 10D, 1L), (1L, timestamp_ntz'2024-01-05', 2D, 10D, 2L),
+        (1L, timestamp_ntz'2024-01-20 11:59:59', 1D, 10D, 3L), (1L, timestamp_ntz'2024-01-31', -1D, -9D, 4L),
+        (2L, timestamp_ntz'2024-01-31', 1D, 9D, 5L), (null, timestamp_ntz'2024-02-01', 1D, 9D, 6L), (1L, null, 1D, 9D, 7L)
+        t(product_id, sale_date, quantity, sales_amount, source_row)""")
+    got = [tuple(r)[1:] for r in products.monthly_gross_profit(sales, stock).orderBy("month").collect()]
+    assert got == [(5, 3, 11.0, 3.0 * 3 - 5.0, 7.0), (1, 0, 0.0, 0.0, 0.0)]
+
+
+def test_demand_follows_the_season(spark):
+    """Product 1 sells 10 a month and 20 each January; product 2 starts in November with 4 a month."""
+    sales = spark.sql("""
+        WITH months AS (SELECT explode(sequence(date'2022-01-01', date'2023-12-01', interval 1 month)) m)
+        SELECT 1L product_id, m, if(month(m) = 1, 20D, 10D) quantity FROM months
+        UNION ALL SELECT 2L, m, 4D FROM months WHERE m >= '2023-11-01'
+        UNION ALL SELECT 1L, date'2033-01-01', 999D""").selectExpr(
+        "product_id", "cast(date_add(m, 30 - if(month(m) = 12, 0, 5)) as timestamp_ntz) sale_date", "quantity",
+        "timestamp_ntz'2024-01-02' loaded_at")
+    stock = spark.sql("""SELECT 'P_1' product_code, 1L warehouse_id, 25D stock_qty, timestamp_ntz'2023-12-30' snapshot_date,
+        timestamp_ntz'2024-01-02' loaded_at, 'f' source_file, 1L source_row""")
+    rows = products.forecast_product_demand(sales, stock, horizon=2).orderBy("product_key", "month").collect()
+    assert [(r.product_key, str(r.month)) for r in rows] == [
+        (1, "2024-01-01"), (1, "2024-02-01"), (2, "2024-01-01"), (2, "2024-02-01")]
+    january, february = rows[0].forecast_qty, rows[1].forecast_qty
+    assert 18 < january < 21 and 9 < february < 11
+    assert abs(rows[1].stock_after - (25 - january - february)) < 1e-9
+    assert rows[2].stock_qty is None and 3 < rows[3].forecast_qty < 5
+    assert products.forecast_product_demand(sales.limit(0), stock).count() == 0
