@@ -39,7 +39,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000,
-                 epochs: int = 5, rate: float = 0.3, l1: float = 1.5, l2: float = 0.5) -> ToxicityModel:
+                 epochs: int = 5, rate: float = 0.5, l1: float = 3.0, l2: float = 0.5) -> ToxicityModel:
     """Learn from labelled documents (1 toxic, 0 not), from at most ``max_rows`` of them.
 
     Without any labelled text the model gives every text 0.5.
