@@ -9,8 +9,9 @@ join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -144,25 +145,23 @@ def fact_key_orphans(tables: dict[str, DataFrame],
                      keys: Sequence[tuple[str, str, str, str]] = FACT_KEYS) -> DataFrame:
     """Per fact foreign key: rows whose key no dimension row holds, and null keys.
 
-    Fact rows are first counted per key value, so the join sees one row per
-    distinct key, however many facts share it.
+    Each fact is read once and counted per key value, so the join sees one row
+    per distinct key, however many facts share it.
     """
-    parts = []
-    for fact, key, dim, dim_key in keys:
-        per_key = tables[fact].groupBy(F.col(key).alias("k")).agg(F.count("*").alias("n"))
-        members = tables[dim].select(F.col(dim_key).alias("k")).distinct().withColumn("known", F.lit(True))
-        joined = per_key.join(members, "k", "left")
-        parts.append(joined.agg(
-            F.coalesce(F.sum(F.when(F.col("k").isNotNull() & F.col("known").isNull(), F.col("n"))),
-                       F.lit(0)).cast("long").alias("orphan_rows"),
-            F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("long")
-            .alias("null_keys"))
-            .select(F.lit(fact).alias("fact_table"), F.lit(key).alias("key_column"),
-                    "orphan_rows", "null_keys"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def named(fact: str, key: str, value: Column) -> Column:
+        return F.struct(F.lit(fact).alias("fact_table"), F.lit(key).alias("key_column"), value.cast("long").alias("k"))
+
+    counted = [tables[fact].select(F.explode(F.array(*[named(f, k, F.col(k)) for f, k, _, _ in keys if f == fact])).alias("_"))
+               .groupBy("_.fact_table", "_.key_column", "_.k").agg(F.count("*").alias("n")) for fact in dict.fromkeys(k[0] for k in keys)]
+    members = [tables[dim].select(named(fact, key, F.col(dim_key)).alias("_")).select("_.*") for fact, key, dim, dim_key in keys]
+    # a fact without rows has no keys to count, but is reported
+    every = tables[keys[0][0]].sparkSession.createDataFrame([(f, k, None, 0) for f, k, _, _ in keys],
+                                                            "fact_table string, key_column string, k long, n long")
+    known = reduce(DataFrame.union, members).distinct().withColumn("known", F.lit(True))
+    return (reduce(DataFrame.union, [every, *counted]).join(known, ["fact_table", "key_column", "k"], "left")
+            .groupBy("fact_table", "key_column")
+            .agg(F.sum(F.when(F.col("k").isNotNull() & F.col("known").isNull(), F.col("n")).otherwise(0)).alias("orphan_rows"),
+                 F.sum(F.when(F.col("k").isNull(), F.col("n")).otherwise(0)).alias("null_keys")))
 
 
 def customer_cohorts(sales: DataFrame) -> DataFrame:

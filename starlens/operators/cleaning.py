@@ -113,7 +113,8 @@ def drop_duplicate_rows(df: DataFrame, ignore: Sequence[str] = tuple(PROVENANCE)
     """
     data = [c for c in df.columns if c not in ignore]
     first = F.min(F.struct(*[_col(c) for c in order])).alias("_first")
-    kept = df.groupBy(*[_col(c) for c in data]).agg(first)
+    # the hash comes first among the keys, so that sorting compares long texts only where hashes are equal
+    kept = df.groupBy(F.xxhash64(*[_col(c) for c in data]).alias("_hash"), *[_col(c) for c in data]).agg(first)
     return kept.select([_col(c) if c in data else F.col("_first")[c].alias(c) for c in df.columns])
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.config import FEATURES, HR, HR_FEATURES, INVENTORY, SALES
+from starlens.config import FEATURES, HR, HR_FEATURES, INVENTORY, SALES, STAR_TABLES
 from starlens.functions import (
     date_from_key,
     date_key,
@@ -582,10 +582,10 @@ def product_inventory_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fact_key_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fact rows whose foreign key has no dimension row, and null keys."""
     from starlens.operators import analytics
+    from starlens.sources import warehouse
 
-    tables = jobs.star_tables(_staged(spark, raw_dir, SALES), _staged(spark, raw_dir, INVENTORY),
-                              _staged(spark, raw_dir, HR))
-    return analytics.fact_key_orphans(tables)
+    warehouse_dir = _warehouse(spark, raw_dir, "fact_key_orphans")[1]
+    return analytics.fact_key_orphans({t: warehouse.read_warehouse(spark, warehouse_dir, t) for t in STAR_TABLES})
 
 
 def rfm_monthly_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
