@@ -122,14 +122,14 @@ def build_star(spark: SparkSession, staging_dir: str, warehouse_dir: str,
     A domain that is not supplied counts as one without rows.
 
     Also keeps the additive customer totals and the sale-date range as
-    warehouse state, so a later refresh can update them from new rows only.
+    tables of their own, so a later refresh can update them from new rows only.
     """
     sales, inventory, hr = [read_stage(spark, staging_dir, d) if d.name in supplied
                             else spark.createDataFrame([], d.staging_schema) for d in (SALES, INVENTORY, HR)]
     tables = star_tables(sales, inventory, hr)
-    counts = warehouse.write_warehouse(spark, tables, warehouse_dir)
-    write_rfm_state(rfm.customer_totals(sales), sale_bounds(sales), warehouse_dir, FIRST_STATE, replace=True)
-    return counts
+    tables |= {"customer_totals": rfm.customer_totals(sales), "sale_bounds": sale_bounds(sales)}
+    counts = warehouse.write_warehouse(spark, tables, warehouse_dir, landed=latest_landing([sales, inventory, hr]))
+    return {t: counts[t] for t in STAR_TABLES}
 
 
 def sale_bounds(sales: DataFrame) -> DataFrame:
@@ -137,39 +137,10 @@ def sale_bounds(sales: DataFrame) -> DataFrame:
     return sales.agg(F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"))
 
 
-def _state_dir(warehouse_dir: str) -> str:
-    return f"{warehouse_dir.rstrip('/')}/_state"
-
-
-# Versions of the state sort by name: the full build's, then one for each batch by its landing time.
-FIRST_STATE = "build"
-
-
-def write_rfm_state(totals: DataFrame, bounds: DataFrame, warehouse_dir: str, version: str,
-                    replace: bool = False) -> None:
-    """Write a version of the RFM state; its row in the bounds, written last, makes it count.
-
-    ``replace`` makes it the only version.
-    """
-    base = _state_dir(warehouse_dir)
-    totals.write.mode("overwrite").parquet(f"{base}/customer_totals/{version}")
-    (bounds.withColumn("version", F.lit(version)).write.mode("overwrite" if replace else "append")
-     .parquet(f"{base}/sale_bounds"))
-
-
-def read_rfm_state(spark: SparkSession, warehouse_dir: str, before: str) -> tuple[DataFrame, DataFrame]:
-    """The newest state older than version ``before``."""
-    base = _state_dir(warehouse_dir)
-    bounds = spark.read.parquet(f"{base}/sale_bounds")
-    version = bounds.where(F.col("version") < before).agg(F.max("version")).first()[0]
-    return (spark.read.parquet(f"{base}/customer_totals/{version}"),
-            bounds.where(F.col("version") == version).drop("version").limit(1))
-
-
-def batch_version(new_rows: dict[str, DataFrame]) -> str:
-    """A name for a batch of staged rows: its latest landing time."""
-    landed = [df.agg(F.date_format(F.max("loaded_at"), "yyyyMMddHHmmssSSSSSS")).first()[0] for df in new_rows.values()]
-    return "landed-" + max((x for x in landed if x), default="")
+def latest_landing(staged: list[DataFrame]) -> str:
+    """When the last of the staged rows landed, as text that sorts by time; empty without rows."""
+    landed = [df.agg(F.date_format(F.max("loaded_at"), "yyyyMMddHHmmssSSSSSS")).first()[0] for df in staged]
+    return max((x for x in landed if x), default="")
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -318,20 +289,19 @@ def refresh_star(spark: SparkSession, staging_dir: str, new_rows: dict[str, Data
     with the new rows' totals (its cuts and scores depend on all customers,
     but not on re-reading all sales); the calendar extends by the new dates;
     stores, products and employees are recomputed from staging.
-    Dimensions are replaced first, then facts gain only the new rows. The
-    merged state is a version named by the batch's landing time and always
-    starts from the version before it, so batches follow each other, and a
-    refresh that is run again gives the same; it appends only fact rows not
-    yet present (by source_file, source_row within the new workbooks), so a
-    stop anywhere leaves every fact key in its dimension and a re-run ends
-    equal to a full build. Returns every star table's row count.
+    Facts gain the new rows. All of it appears at once, as a new version of the
+    warehouse, so a refresh that stops midway can simply be run again. Each
+    batch must have landed after the ones before it: one that the warehouse
+    already holds changes nothing. Returns every star table's row count.
     """
+    batch = latest_landing(list(new_rows.values()))
+    if batch <= warehouse.current_version(spark, warehouse_dir)[0]:
+        return {t: warehouse.read_warehouse(spark, warehouse_dir, t).count() for t in STAR_TABLES}
     inventory = read_stage(spark, staging_dir, INVENTORY)
     hr = read_stage(spark, staging_dir, HR)
     sales = read_stage(spark, staging_dir, SALES)
     new_sales = new_rows["sales"]
-    version = batch_version(new_rows)
-    old_totals, old_bounds = read_rfm_state(spark, warehouse_dir, version)
+    old_totals, old_bounds = [warehouse.read_warehouse(spark, warehouse_dir, t) for t in ("customer_totals", "sale_bounds")]
     totals = materialize(merge_totals(old_totals, rfm.customer_totals(new_sales)))
     bounds = materialize(old_bounds.unionByName(sale_bounds(new_sales))
                          .agg(F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")))
@@ -340,25 +310,19 @@ def refresh_star(spark: SparkSession, staging_dir: str, new_rows: dict[str, Data
     customers = star.add_unknown_row(rfm.segment_customers(metrics, rfm.quintile_cuts(metrics)),
                                      "customer_key", 0)
     calendar = bounds.select(F.explode(F.array("first_sale", "last_sale")).alias("sale_date"))
-    dims = {
+    tables = {
         "dim_date": star.dim_date(calendar),
         "dim_product": star.dim_product(sales, inventory),
         "dim_customer": customers,
         "dim_store": star.dim_store(sales),
         "dim_employee": star.dim_employee(hr),
+        "customer_totals": totals,
+        "sale_bounds": bounds,
     }
-    counts = warehouse.write_warehouse(spark, dims, warehouse_dir)
-    write_rfm_state(totals, bounds, warehouse_dir, version)
-    deltas = {"fact_sales": star.fact_sales(new_sales),
-              "fact_inventory_snapshot": star.fact_inventory_snapshot(new_rows["inventory"])}
-    for name, delta in deltas.items():
-        path = warehouse.table_location(warehouse_dir, name)
-        present = (spark.read.parquet(path).select("source_file", "source_row")
-                   .join(delta.select("source_file").distinct(), "source_file", "left_semi"))
-        missing = delta.join(present, ["source_file", "source_row"], "left_anti").select(*delta.columns)
-        missing.write.mode("append").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
-    return counts
+    facts = {"fact_sales": star.fact_sales(new_sales),
+             "fact_inventory_snapshot": star.fact_inventory_snapshot(new_rows["inventory"])}
+    counts = warehouse.write_warehouse(spark, tables, warehouse_dir, more_rows=facts, landed=batch)
+    return {t: counts[t] for t in STAR_TABLES}
 
 
 # -- validation ---------------------------------------------------------------

@@ -1,12 +1,17 @@
-"""The warehouse: the seven star tables as Parquet directories.
+"""The warehouse: the star tables as Parquet folders, published in versions.
 
-Each table is replaced whole on every build. Overwrite removes the earlier
-files before the new ones are committed, so a reader sees one run's rows,
-never rows of two runs mixed.
+Every write puts its tables into a folder of its own and then appends one small
+file to the list of versions. That file switches all tables at once, so a
+reader sees one run's tables, and a run that stops midway changes nothing.
+Folders of earlier versions stay for those who still read them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,33 +19,60 @@ from starlens.config import STAR_TABLES
 from starlens.functions import date_from_key
 from starlens.sources.raw import path_exists
 
+VERSIONS = "version string, landed string, table_name string, folders array<string>"
+
+
+def _versions_path(warehouse_dir: str) -> str:
+    return f"{warehouse_dir.rstrip('/')}/_versions"
+
+
+def current_version(spark: SparkSession, warehouse_dir: str) -> tuple[str, dict[str, list[str]]]:
+    """Until when the current version's source rows had landed, and the folders of each of its tables."""
+    path = _versions_path(warehouse_dir)
+    if not path_exists(spark, path):
+        return "", {}
+    versions = spark.read.schema(VERSIONS).parquet(path)
+    # one row for each table
+    rows = versions.where(F.col("version") == versions.agg(F.max("version")).scalar()).collect()
+    return max((r.landed for r in rows), default=""), {r.table_name: list(r.folders) for r in rows}
 
-def table_location(warehouse_dir: str, table: str) -> str:
-    return f"{warehouse_dir.rstrip('/')}/{table}"
 
+def _read(spark: SparkSession, warehouse_dir: str, folders: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{warehouse_dir.rstrip('/')}/{f}" for f in folders])
 
-def write_warehouse(spark: SparkSession, tables: dict[str, DataFrame], warehouse_dir: str) -> dict[str, int]:
-    """Replace each named table; returns the row count read back from each.
 
-    The tables are independent, so they are written concurrently.
+def write_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse_dir: str,
+                    more_rows: Mapping[str, DataFrame] | None = None, landed: str = "") -> dict[str, int]:
+    """Publish a version with ``tables`` replaced and ``more_rows`` added; returns the written tables' row counts.
+
+    Other tables stay as they are. The tables are independent, so they are
+    written concurrently. ``landed`` says until when their source rows had landed.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    more_rows = more_rows or {}
+    folders = current_version(spark, warehouse_dir)[1]
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    written = {**tables, **more_rows}
+    for name in written:
+        folders[name] = [*(folders[name] if name in more_rows else []), f"{version}/{name}"]
 
-    def publish(name: str) -> int:
-        path = table_location(warehouse_dir, name)
-        tables[name].write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path).count()
+    def write(name: str) -> int:
+        written[name].write.parquet(f"{warehouse_dir.rstrip('/')}/{version}/{name}")
+        return _read(spark, warehouse_dir, folders[name]).count()
 
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        futures = {name: pool.submit(publish, name) for name in tables}
-    return {name: f.result() for name, f in futures.items()}
+    with ThreadPoolExecutor(max_workers=max(1, len(written))) as pool:
+        futures = {name: pool.submit(write, name) for name in written}
+    counts = {name: f.result() for name, f in futures.items()}
+    (spark.createDataFrame([(version, landed, name, where) for name, where in folders.items()], VERSIONS)
+     .coalesce(1).write.mode("append").parquet(_versions_path(warehouse_dir)))
+    return counts
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
-    path = table_location(warehouse_dir, table)
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"warehouse table {table} not found at {path}")
-    return spark.read.parquet(path)
+    """A table as the current version has it."""
+    folders = current_version(spark, warehouse_dir)[1]
+    if table not in folders:
+        raise FileNotFoundError(f"warehouse table {table} not found at {warehouse_dir}")
+    return _read(spark, warehouse_dir, folders[table])
 
 
 def publish_for_sql(spark: SparkSession, warehouse_dir: str) -> None:

@@ -1,7 +1,6 @@
 """Storage round trips and end-to-end jobs on the smallest tables."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +45,7 @@ def test_run_all_writes_everything(spark, data_root, scratch):
     variance = jobs.run_all(spark, raw_dir, scratch, n_components=5).collect()
     assert [r.component for r in variance] == ["PC1", "PC2", "PC3", "PC4", "PC5"]
     for table in STAR_TABLES:
-        assert os.path.isdir(f"{scratch}/warehouse/{table}")
+        assert not warehouse.read_warehouse(spark, f"{scratch}/warehouse", table).isEmpty()
     feats = reports.read_report(spark, f"{scratch}/reports/features_monthly")
     assert feats.columns[0] == "month" and len(feats.columns) == 15
     assert feats.where(F.col("sales_amount_total").isNull()).count() == 0
@@ -114,6 +113,17 @@ def test_two_refreshes_equal_a_full_build_and_rerun_cleanly(spark, data_root, sc
         assert sorted(got, key=str) == sorted(want, key=str), table
 
 
+def test_a_stopped_write_leaves_the_warehouse_as_it_was(spark, scratch):
+    first = {"dim_store": spark.range(3).toDF("k"), "fact_sales": spark.range(5).toDF("k")}
+    warehouse.write_warehouse(spark, first, scratch)
+    with pytest.raises(Exception, match="made up"):
+        broken = spark.range(9).select(F.raise_error(F.lit("made up")).cast("long").alias("k"))
+        warehouse.write_warehouse(spark, {"dim_store": spark.range(7).toDF("k"), "fact_sales": broken}, scratch)
+    assert [warehouse.read_warehouse(spark, scratch, t).count() for t in first] == [3, 5]
+    counts = warehouse.write_warehouse(spark, {"dim_store": spark.range(1).toDF("k")}, scratch, {"fact_sales": first["fact_sales"]})
+    assert counts == {"dim_store": 1, "fact_sales": 10}
+
+
 def test_empty_sources(spark, data_root, scratch):
     from starlens.config import DOMAINS
     from starlens.plans import queries as q
