@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pandas as pd
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.fingerprints import fingerprint, likeness, paragraph_digests, with_next_text
+from starlens.llm.joins import join_spread
+from starlens.llm.manifest import fold, merkle_proofs, proof_digest, row_digest
 from starlens.llm.near_duplicates import near_duplicates
 from starlens.llm.packing import pack_by_length
 from starlens.llm.piece_sampling import sample_pieces
@@ -18,7 +21,9 @@ from starlens.llm.token_files import read_documents, token_digests, write_token_
 from starlens.llm.tokens import default_tokenizer, with_token_counts
 from starlens.llm.toxicity import fit_toxicity
 from starlens.llm.url_trust import judge_pages
+from starlens.llm.vector_codes import encode_vectors
 from starlens.llm.vector_search import nearest_neighbours
+from starlens.llm.web_archives import assign_records, read_chunks, write_archives
 from starlens.operators.running import running_totals
 from starlens.plans.workspace import materialize, run_folder
 
@@ -127,3 +132,39 @@ URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page may be used, by the rules or else by its host's standing in the link graph."""
     return judge_pages(_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every page to web archives, equal payloads once, and report what the archives hold."""
+    archives = write_archives(assign_records(_table(spark, sf_dir, "pages")), run_folder(spark, "web-archives"))
+    return read_chunks(archives, with_data=False).where("last").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def dataset_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents' Merkle root, each one's proof, and whether a copy with some altered texts still fits it.
+
+    In a fifth of the documents, chosen by a checksum of their id, the copy has no capital letters from A to Z.
+    """
+    documents = _table(spark, sf_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = documents.select(
+        "doc_id", "source", row_digest([*values, F.col("text")]).alias("digest"),
+        F.when(altered, row_digest([*values, F.translate("text", capitals, capitals.lower())])).alias("altered"))
+    proofs = merkle_proofs(found, "source", "doc_id", "digest", ["altered"])
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+                         fold(F.coalesce("altered", "leaf"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector as 16 codebook indexes, with its error and the summed error of its label."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
+    coded, books = encode_vectors(vectors)
+    listed = ",".join(str(x) for book in books for entry in book for x in entry)
+    coded = materialize(coded)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_spread(coded, by_label, ["label"], "vec_id").select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"))
