@@ -16,14 +16,14 @@ MICROS_PER_DAY = 86_400_000_000
 # Accepted date layouts, tried in this order: the layout name, a regular
 # expression over the trimmed text, and how to rewrite a match as ISO text
 # ('yyyy-MM-dd HH:mm:ss[.fraction]'). The two date-time layouts also take an
-# optional fraction of a second, which spreadsheet exports append to
-# date-time cells.
+# optional fraction of a second of one to six digits, which spreadsheet exports
+# append to date-time cells.
 DATE_LAYOUTS = [
     ("yyyy-MM-dd HH:mm:ss",
-     r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?$",
+     r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?$",
      "$1-$2-$3 $4:$5:$6$7"),
     ("yyyy-MM-ddTHH:mm:ss",
-     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?$",
+     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?$",
      "$1-$2-$3 $4:$5:$6$7"),
     ("yyyy-MM-dd", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", "$1-$2-$3 00:00:00"),
     ("dd/MM/yyyy", r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1 00:00:00"),
@@ -70,6 +70,11 @@ def month_floor(col: Column) -> Column:
     return F.trunc(col.cast("date"), "month")
 
 
+def month_label(col: Column) -> Column:
+    """The month of a date or timestamp as text, yyyy-MM; 'none' without a date."""
+    return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit("none"))
+
+
 def date_key(col: Column) -> Column:
     """Encode a date or timestamp as the integer YYYYMMDD; null stays null."""
     d = col.cast("date")

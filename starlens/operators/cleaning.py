@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, NumericType, StringType
 
 from starlens.config import PROVENANCE, Domain
 from starlens.functions import to_double, to_timestamp_ntz
@@ -38,13 +38,22 @@ def normalize_columns(df: DataFrame, mapping: Sequence[tuple[str, str, int]],
     ``column_name``; other columns keep name and value; a mapped name that no
     column provides is added as nulls (of ``pad_types[name]``, default
     string). Output: canonical columns in mapping position order, then the
-    unmapped columns in input order. An unmapped column whose name differs from
-    a canonical one only by case gets the suffix ``_raw``.
+    unmapped columns in input order. An unmapped column gets the suffix ``_raw``
+    when its name is a canonical one that another column takes, or differs from a canonical one only by case.
     """
     rename = {src: dst for src, dst, _ in mapping}
     taken = {dst.lower() for _, dst, _ in mapping}
-    new_names = [rename.get(c) or (f"{c}_raw" if c.lower() in taken and c not in rename.values() else c)
-                 for c in df.columns]
+    provided = {rename[c] for c in df.columns if c in rename}
+    free = set(rename.values()) - provided
+
+    def new_name(column: str) -> str:
+        if column in rename:
+            return rename[column]
+        while column.lower() in taken and column not in free:
+            column += "_raw"
+        return column
+
+    new_names = [new_name(c) for c in df.columns]
     # toDF renames by position: exact and simultaneous, unlike name lookup,
     # which ignores case and applies renames one after another
     renamed = df.toDF(*new_names)
@@ -142,6 +151,30 @@ def stage_rows(df: DataFrame, mapping: Sequence[tuple[str, str, int]], domain: D
     return drop_duplicate_rows(ordered)
 
 
+def new_rows_only(staged_batch: DataFrame, existing: DataFrame, domain: Domain) -> DataFrame:
+    """Rows of a staged batch that equal no existing staged row (nulls equal).
+
+    The batch landed after the existing rows, so an existing copy is always
+    the earlier one and wins.
+    """
+    cols = [c for c in domain.staging_columns if c not in PROVENANCE]
+    b, e = staged_batch.alias("b"), existing.select(*cols).alias("e")
+    cond = [F.col(f"b.`{c}`").eqNullSafe(F.col(f"e.`{c}`")) for c in cols]
+    return b.join(e, cond, "left_anti")
+
+
+def row_hashes(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of the listed columns, together as good as equality of rows.
+
+    Nulls count by their place, and zero and minus zero are one value, as in a comparison.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    # a hash passes over nulls, so their places are hashed too
+    nulls = F.concat(*[F.when(_col(c).isNull(), "1").otherwise("0") for c in columns])
+    values = [_col(c) + F.lit(0.0) if isinstance(types[c], DoubleType) else _col(c) for c in columns]
+    return [F.xxhash64(nulls, *values), F.xxhash64(*reversed(values), nulls)]
+
+
 # -- cell-level views --------------------------------------------------------
 
 def decimal_cells(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:

@@ -9,20 +9,22 @@ later stage can run in another application.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.config import DOMAINS, FEATURES, HR, INVENTORY, SALES, STAR_TABLES, Domain
+from starlens.config import DOMAINS, FEATURES, HR, STAR_TABLES, Domain
 from starlens.operators import features as feat
-from starlens.operators import pca, rfm, star
+from starlens.operators import members, pca, rfm, star
 from starlens.operators.cleaning import stage_rows
 from starlens.operators.partner_sheets import stage_partner_sheets
+from starlens.plans.incremental import describe_batch, read_staged, sale_bounds
 from starlens.plans.workspace import materialize
-from starlens.sources import raw, reports, staging, warehouse
+from starlens.sources import raw, reports, staging, versions, warehouse
+from starlens.sources.versions import Change
 
 log = logging.getLogger(__name__)
 
@@ -96,8 +98,7 @@ def ingest_counts(spark: SparkSession, results: list[StageResult]) -> DataFrame:
 
 
 def read_stage(spark: SparkSession, staging_dir: str, domain: Domain) -> DataFrame:
-    path = f"{staging_dir.rstrip('/')}/{domain.staging_table}"
-    return staging.read_staging(spark, path, domain.staging_schema, domain.staging_table)
+    return read_staged(spark, f"{staging_dir.rstrip('/')}/{domain.staging_table}", domain)
 
 
 # -- star schema ------------------------------------------------------------
@@ -116,31 +117,37 @@ def star_tables(sales: DataFrame, inventory: DataFrame, hr: DataFrame) -> dict[s
 
 
 def build_star(spark: SparkSession, staging_dir: str, warehouse_dir: str,
-               supplied: Collection[str] = tuple(DOMAINS)) -> dict[str, int]:
+               supplied: Collection[str] = tuple(DOMAINS), buckets: int = 16) -> dict[str, int]:
     """Staging to the seven star tables, each replaced; returns row counts.
 
     A domain that is not supplied counts as one without rows.
 
-    Also keeps the additive customer totals and the sale-date range as
-    tables of their own, so a later refresh can update them from new rows only.
+    Also keeps what a later refresh needs to work from new rows only: customer
+    totals, the range of sale dates, and what decides the products, stores and
+    employees. These three dimensions are kept in ``buckets`` by key; choose more
+    of them when they have many millions of rows.
     """
-    sales, inventory, hr = [read_stage(spark, staging_dir, d) if d.name in supplied
-                            else spark.createDataFrame([], d.staging_schema) for d in (SALES, INVENTORY, HR)]
-    tables = star_tables(sales, inventory, hr)
-    tables |= {"customer_totals": rfm.customer_totals(sales), "sale_bounds": sale_bounds(sales)}
-    counts = warehouse.write_warehouse(spark, tables, warehouse_dir, landed=latest_landing([sales, inventory, hr]))
-    return {t: counts[t] for t in STAR_TABLES}
-
-
-def sale_bounds(sales: DataFrame) -> DataFrame:
-    """One row: the earliest and latest non-null sale_date."""
-    return sales.agg(F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"))
-
-
-def latest_landing(staged: list[DataFrame]) -> str:
-    """When the last of the staged rows landed, as text that sorts by time; empty without rows."""
-    landed = [df.agg(F.date_format(F.max("loaded_at"), "yyyyMMddHHmmssSSSSSS")).first()[0] for df in staged]
-    return max((x for x in landed if x), default="")
+    staged = {d.name: read_stage(spark, staging_dir, d) if d.name in supplied
+              else spark.createDataFrame([], d.staging_schema) for d in DOMAINS.values()}
+    return write_star(spark, staged, warehouse_dir, buckets)
+
+
+def write_star(spark: SparkSession, staged: Mapping[str, DataFrame], warehouse_dir: str, buckets: int = 16) -> dict[str, int]:
+    """As ``build_star``, from the staged rows of each domain."""
+    sales = staged["sales"]
+    changes = {
+        "dim_date": Change(star.dim_date(sales)),
+        "dim_customer": Change(rfm.dim_customer(sales, reuse=materialize)),
+        "fact_sales": Change(star.fact_sales(sales)),
+        "fact_inventory_snapshot": Change(star.fact_inventory_snapshot(staged["inventory"])),
+        "customer_totals": Change(rfm.customer_totals(sales)),
+        "sale_bounds": Change(sale_bounds(sales)),
+        **members.full_build(staged, buckets),
+    }
+    landed = {name: describe_batch(rows).last_landed for name, rows in staged.items()}
+    stored = versions.publish(versions.snapshot(spark, warehouse_dir), changes,
+                              {"landed": landed, "batches": [], "buckets": buckets})
+    return {t: stored.table(t).count() for t in STAR_TABLES}
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -161,14 +168,14 @@ def features_from_tables(fact_sales: DataFrame, hr: DataFrame | None,
 
 def warehouse_features(spark: SparkSession, warehouse_dir: str, staging_dir: str,
                        supplied: Collection[str] = tuple(DOMAINS)) -> DataFrame:
-    """Monthly features: sales and inventory from the warehouse, HR from staging.
+    """Monthly features: sales and inventory from one version of the warehouse, HR from staging.
 
     A domain that is not supplied is not read and its features are 0.
     """
-    fact_sales = warehouse.read_warehouse(spark, warehouse_dir, "fact_sales")
+    stored = warehouse.open_warehouse(spark, warehouse_dir)
     return features_from_tables(
-        fact_sales, read_stage(spark, staging_dir, HR) if "hr" in supplied else None,
-        warehouse.read_warehouse(spark, warehouse_dir, "fact_inventory_snapshot") if "inventory" in supplied else None)
+        stored.table("fact_sales"), read_stage(spark, staging_dir, HR) if "hr" in supplied else None,
+        stored.table("fact_inventory_snapshot") if "inventory" in supplied else None)
 
 
 @dataclass
@@ -236,95 +243,6 @@ def stage_row_counts(spark: SparkSession, staged: dict[str, DataFrame],
     return out
 
 
-# -- incremental maintenance -------------------------------------------------
-
-DATA_COLUMNS = {d.name: [c for c in d.staging_columns if c not in ("source_file", "source_row", "loaded_at")]
-                for d in DOMAINS.values()}
-
-
-def new_rows_only(staged_batch: DataFrame, existing: DataFrame, domain: Domain) -> DataFrame:
-    """Rows of a staged batch that equal no existing staged row (nulls equal).
-
-    The batch landed after the existing rows, so an existing copy is always
-    the earlier one and wins.
-    """
-    cols = DATA_COLUMNS[domain.name]
-    b, e = staged_batch.alias("b"), existing.select(*cols).alias("e")
-    cond = [F.col(f"b.`{c}`").eqNullSafe(F.col(f"e.`{c}`")) for c in cols]
-    return b.join(e, cond, "left_anti")
-
-
-def merge_batch(spark: SparkSession, existing_path: str, batch_raw: DataFrame, mapping,
-                domain: Domain, out_path: str) -> DataFrame:
-    """Merge newly landed raw rows into staging without repeats.
-
-    The batch is staged on its own (its repeats dropped), rows equal to an
-    already staged row are dropped, and existing plus new rows are written
-    to ``out_path`` in one job; the existing staging is untouched. A complete
-    table at ``out_path`` is this merge's earlier result and is returned as it
-    is; what a stopped merge left there is replaced.
-    """
-    if raw.finished_at(spark, out_path) is not None:
-        return spark.read.parquet(out_path)
-    existing = staging.read_staging(spark, existing_path, domain.staging_schema, domain.staging_table)
-    fresh = new_rows_only(stage_rows(batch_raw, mapping, domain), existing, domain)
-    merged = existing.unionByName(fresh.select(*existing.columns))
-    merged.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
-def merge_totals(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """Customer totals of old rows plus new rows: latest sale, lines and exact spend add up."""
-    return (old.unionByName(delta).groupBy("customer_id")
-            .agg(F.max("last_sale").alias("last_sale"), F.sum("frequency").alias("frequency"),
-                 F.sum("monetary_exact").alias("monetary_exact"),
-                 F.sum("monetary_exact_rest").alias("monetary_exact_rest")))
-
-
-def refresh_star(spark: SparkSession, staging_dir: str, new_rows: dict[str, DataFrame],
-                 warehouse_dir: str) -> dict[str, int]:
-    """Refresh the warehouse after staging gained ``new_rows`` (staged rows per domain).
-
-    The customer dimension is rebuilt from the kept customer totals merged
-    with the new rows' totals (its cuts and scores depend on all customers,
-    but not on re-reading all sales); the calendar extends by the new dates;
-    stores, products and employees are recomputed from staging.
-    Facts gain the new rows. All of it appears at once, as a new version of the
-    warehouse, so a refresh that stops midway can simply be run again. Each
-    batch must have landed after the ones before it: one that the warehouse
-    already holds changes nothing. Returns every star table's row count.
-    """
-    batch = latest_landing(list(new_rows.values()))
-    if batch <= warehouse.current_version(spark, warehouse_dir)[0]:
-        return {t: warehouse.read_warehouse(spark, warehouse_dir, t).count() for t in STAR_TABLES}
-    inventory = read_stage(spark, staging_dir, INVENTORY)
-    hr = read_stage(spark, staging_dir, HR)
-    sales = read_stage(spark, staging_dir, SALES)
-    new_sales = new_rows["sales"]
-    old_totals, old_bounds = [warehouse.read_warehouse(spark, warehouse_dir, t) for t in ("customer_totals", "sale_bounds")]
-    totals = materialize(merge_totals(old_totals, rfm.customer_totals(new_sales)))
-    bounds = materialize(old_bounds.unionByName(sale_bounds(new_sales))
-                         .agg(F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")))
-    today = bounds.select(F.col("last_sale") + F.expr("INTERVAL 1 DAY")).scalar()
-    metrics = materialize(rfm.metrics_from_totals(totals, today))
-    customers = star.add_unknown_row(rfm.segment_customers(metrics, rfm.quintile_cuts(metrics)),
-                                     "customer_key", 0)
-    calendar = bounds.select(F.explode(F.array("first_sale", "last_sale")).alias("sale_date"))
-    tables = {
-        "dim_date": star.dim_date(calendar),
-        "dim_product": star.dim_product(sales, inventory),
-        "dim_customer": customers,
-        "dim_store": star.dim_store(sales),
-        "dim_employee": star.dim_employee(hr),
-        "customer_totals": totals,
-        "sale_bounds": bounds,
-    }
-    facts = {"fact_sales": star.fact_sales(new_sales),
-             "fact_inventory_snapshot": star.fact_inventory_snapshot(new_rows["inventory"])}
-    counts = warehouse.write_warehouse(spark, tables, warehouse_dir, more_rows=facts, landed=batch)
-    return {t: counts[t] for t in STAR_TABLES}
-
-
 # -- validation ---------------------------------------------------------------
 
 def quarantine_bad_cells(spark: SparkSession, raw_dir: str, out_path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.config import FEATURES, HR, HR_FEATURES, INVENTORY, SALES, STAR_TABLES
+from starlens.config import DOMAINS, FEATURES, HR, HR_FEATURES, INVENTORY, SALES, STAR_TABLES, Domain
 from starlens.functions import (
     date_from_key,
     date_key,
@@ -24,42 +24,45 @@ from starlens.operators import cleaning, rfm, star
 from starlens.operators import features as feat
 from starlens.operators import pca as pca_ops
 from starlens.operators import products
-from starlens.plans import jobs
+from starlens.plans import incremental, jobs
 from starlens.plans.workspace import materialize, run_folder
 from starlens.sources import raw
 
 # -- staging and cleaning -----------------------------------------------------
 
 
-# (application, raw folder, raw files) -> staging folder written in this application
+# (application, domain, its raw files) -> folder of the staging table written in this application
 _STAGING_DIRS: dict[tuple, str] = {}
 
 
-def _staging_dir(spark: SparkSession, raw_dir: str) -> str:
-    """A staging folder for ``raw_dir``, staged once per application and raw-file state.
+def _staging_dir(spark: SparkSession, raw_dir: str, domain: Domain) -> str:
+    """A folder with ``domain`` staged from ``raw_dir``, once per application and raw-file state.
 
-    The first query that needs staged rows runs the staging of all three
-    domains and writes them under the shared checkpoint folder; later
-    queries read that Parquet (column pruning and filters reach the scan)
-    instead of parsing and de-duplicating the raw rows again. A change to
-    the raw files or the column mapping stages them afresh.
+    The first query that needs a domain's staged rows stages that domain alone
+    and writes it under the shared checkpoint folder; later queries read that
+    Parquet (column pruning and filters reach the scan) instead of parsing
+    and de-duplicating the raw rows again. A change to the raw file or
+    the column mapping stages it afresh.
     """
-    tables = [raw.table_path(raw_dir, d.raw_table) for d in (SALES, INVENTORY, HR)]
-    tables.append(raw.table_path(raw_dir, "header_map"))
-    key = (spark.sparkContext.applicationId, raw_dir,
-           tuple(raw.fingerprint(spark, p) if raw.path_exists(spark, p) else () for p in tables))
+    tables = [raw.table_path(raw_dir, t) for t in (domain.raw_table, "header_map")]
+    key = (spark.sparkContext.applicationId, domain.name,
+           tuple(raw.fingerprint(spark, p) if raw.path_exists(spark, p) else (p,) for p in tables))
     folder = _STAGING_DIRS.get(key)
-    if folder is None or not raw.path_exists(spark, f"{folder}/_COMPLETE"):
-        folder = run_folder(spark, "staged")
-        jobs.ingest(spark, raw_dir, folder)
-        spark.createDataFrame([(1,)], "done int").write.parquet(f"{folder}/_COMPLETE")
+    if folder is None or not raw.is_complete(spark, f"{folder}/{domain.staging_table}"):
+        folder = run_folder(spark, f"staged-{domain.name}")
+        jobs.ingest_domain(spark, raw_dir, folder, domain)
         _STAGING_DIRS[key] = folder
     return folder
 
 
-def _staged(spark: SparkSession, raw_dir: str, domain) -> DataFrame:
-    """A domain's staged rows, from the shared staging folder of ``raw_dir``."""
-    return jobs.read_stage(spark, _staging_dir(spark, raw_dir), domain)
+def _staged(spark: SparkSession, raw_dir: str, domain: Domain) -> DataFrame:
+    """A domain's staged rows, from its shared staging folder."""
+    return jobs.read_stage(spark, _staging_dir(spark, raw_dir, domain), domain)
+
+
+def _all_staged(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The staged rows of all domains, by name."""
+    return jobs.run_together({d.name: (lambda d=d: _staged(spark, raw_dir, d)) for d in DOMAINS.values()})
 
 
 def ingest_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -387,25 +390,22 @@ def read_staging(spark: SparkSession, raw_dir: str) -> DataFrame:
     return jobs.read_stage(spark, folder, HR)
 
 
-def _warehouse(spark: SparkSession, raw_dir: str, job: str) -> tuple[str, str, dict[str, int]]:
+def _warehouse(spark: SparkSession, raw_dir: str, job: str) -> tuple[str, dict[str, int]]:
     """Build the seven star tables from the staged rows into a fresh warehouse folder."""
-    staging_dir = _staging_dir(spark, raw_dir)
     warehouse_dir = f"{run_folder(spark, job)}/warehouse"
-    counts = jobs.build_star(spark, staging_dir, warehouse_dir)
-    return staging_dir, warehouse_dir, counts
+    return warehouse_dir, jobs.write_star(spark, _all_staged(spark, raw_dir), warehouse_dir)
 
 
 def build_star(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the raw tables, build the seven star tables and count their rows."""
-    return jobs.counts_frame(spark, _warehouse(spark, raw_dir, "build_star")[2])
+    return jobs.counts_frame(spark, _warehouse(spark, raw_dir, "build_star")[1])
 
 
 def write_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the seven star tables; row counts read back from the warehouse."""
     from starlens.sources import warehouse
 
-    tables = jobs.star_tables(_staged(spark, raw_dir, SALES), _staged(spark, raw_dir, INVENTORY),
-                              _staged(spark, raw_dir, HR))
+    tables = jobs.star_tables(*_all_staged(spark, raw_dir).values())
     counts = warehouse.write_warehouse(spark, tables, f"{run_folder(spark, 'write_warehouse')}/warehouse")
     return jobs.counts_frame(spark, counts)
 
@@ -418,7 +418,7 @@ def scan_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
               "fact_inventory_snapshot": star.fact_inventory_snapshot(_staged(spark, raw_dir, INVENTORY))}
     warehouse_dir = f"{run_folder(spark, 'scan_warehouse')}/warehouse"
     warehouse.write_warehouse(spark, tables, warehouse_dir)
-    return warehouse.scan_warehouse(spark, warehouse_dir)
+    return warehouse.scan_warehouse(warehouse.open_warehouse(spark, warehouse_dir))
 
 
 def write_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -443,9 +443,9 @@ def stage_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_pca(spark: SparkSession, raw_dir: str) -> DataFrame:
     """From a built warehouse: monthly features, median fill, z-scores, PCA and reports."""
-    staging_dir, warehouse_dir, _ = _warehouse(spark, raw_dir, "run_pca")
+    warehouse_dir, _ = _warehouse(spark, raw_dir, "run_pca")
     report_dir = f"{warehouse_dir.rsplit('/', 1)[0]}/reports"
-    return jobs.run_pca(spark, warehouse_dir, staging_dir, report_dir, n_components=5)
+    return jobs.run_pca(spark, warehouse_dir, _staging_dir(spark, raw_dir, HR), report_dir, n_components=5)
 
 
 def run_all(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -462,38 +462,26 @@ def merge_sales_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage workbooks landed up to a cutoff, then merge the later ones into that staging."""
     raw_sales = raw.read_raw(spark, raw_dir, SALES)
     mapping = raw.read_mapping(spark, raw_dir, "sales")
-    cutoff = _default_cutoff(raw_sales)
-    folder = run_folder(spark, "merge_sales_batch")
-    first = f"{folder}/v1/{SALES.staging_table}"
-    from starlens.operators.cleaning import stage_rows
-    from starlens.sources import staging
-
-    staging.write_staging(stage_rows(raw_sales.where(F.col("loaded_at") <= F.lit(cutoff)), mapping, SALES),
-                          first)
-    batch = raw_sales.where(F.col("loaded_at") > F.lit(cutoff))
-    return jobs.merge_batch(spark, first, batch, mapping, SALES, f"{folder}/v2/{SALES.staging_table}")
+    later = F.col("loaded_at") > F.lit(_default_cutoff(raw_sales))
+    path = f"{run_folder(spark, 'merge_sales_batch')}/{SALES.staging_table}"
+    incremental.merge_batch(spark, path, raw_sales.where(~later), mapping, SALES)
+    return incremental.merge_batch(spark, path, raw_sales.where(later), mapping, SALES).rows
 
 
 def refresh_star_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build the warehouse up to a cutoff, then refresh it with the later workbooks."""
-    from starlens.operators.cleaning import stage_rows
-    from starlens.sources import staging
-
     folder = run_folder(spark, "refresh_star_incremental")
-    cutoff = _default_cutoff(raw.read_raw(spark, raw_dir, SALES))
-    old_dir, new_dir, warehouse_dir = f"{folder}/staging_v1", f"{folder}/staging_v2", f"{folder}/warehouse"
-    new_rows = {}
-    for d in (SALES, INVENTORY, HR):
-        raw_df = raw.read_raw(spark, raw_dir, d)
-        mapping = raw.read_mapping(spark, raw_dir, d.name)
-        old_path = f"{old_dir}/{d.staging_table}"
-        staging.write_staging(stage_rows(raw_df.where(F.col("loaded_at") <= F.lit(cutoff)), mapping, d),
-                              old_path)
-        merged = jobs.merge_batch(spark, old_path, raw_df.where(F.col("loaded_at") > F.lit(cutoff)),
-                                  mapping, d, f"{new_dir}/{d.staging_table}")
-        new_rows[d.name] = merged.where(F.col("loaded_at") > F.lit(cutoff))
-    jobs.build_star(spark, old_dir, warehouse_dir)
-    return jobs.counts_frame(spark, jobs.refresh_star(spark, new_dir, new_rows, warehouse_dir))
+    later = F.col("loaded_at") > F.lit(_default_cutoff(raw.read_raw(spark, raw_dir, SALES)))
+
+    def merge(landed) -> dict[str, DataFrame]:
+        """Merge each domain's rows that landed then; returns the rows this added."""
+        return jobs.run_together({d.name: (lambda d=d: incremental.merge_batch(
+            spark, f"{folder}/staging/{d.staging_table}", raw.read_raw(spark, raw_dir, d).where(landed),
+            raw.read_mapping(spark, raw_dir, d.name), d).added) for d in DOMAINS.values()})
+
+    merge(~later)
+    jobs.build_star(spark, f"{folder}/staging", f"{folder}/warehouse")
+    return jobs.counts_frame(spark, incremental.refresh_star(spark, merge(later), f"{folder}/warehouse"))
 
 
 # -- reports ------------------------------------------------------------------
@@ -584,8 +572,8 @@ def fact_key_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
     from starlens.operators import analytics
     from starlens.sources import warehouse
 
-    warehouse_dir = _warehouse(spark, raw_dir, "fact_key_orphans")[1]
-    return analytics.fact_key_orphans({t: warehouse.read_warehouse(spark, warehouse_dir, t) for t in STAR_TABLES})
+    stored = warehouse.open_warehouse(spark, _warehouse(spark, raw_dir, "fact_key_orphans")[0])
+    return analytics.fact_key_orphans({t: stored.table(t) for t in STAR_TABLES})
 
 
 def rfm_monthly_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -656,10 +644,10 @@ def run_pca_partial_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "run_pca_partial_sources")
     facts = star.fact_sales(_staged(spark, raw_dir, SALES))
-    stock = star.fact_inventory_snapshot(_staged(spark, raw_dir, INVENTORY))
-    cases = {"sales": (None, None), "sales+hr": (_staged(spark, raw_dir, HR), None), "sales+inventory": (None, stock)}
     parts = []
-    for supplied, (hr, inventory) in cases.items():
+    for supplied in ("sales", "sales+hr", "sales+inventory"):
+        hr = _staged(spark, raw_dir, HR) if "hr" in supplied else None
+        inventory = star.fact_inventory_snapshot(_staged(spark, raw_dir, INVENTORY)) if "inventory" in supplied else None
         variance = jobs.write_pca_reports(spark, jobs.features_from_tables(facts, hr, inventory), f"{folder}/{supplied}")
         # what rounding leaves of a component without variance counts as none
         ratio = F.when(F.col("explained_variance_ratio") >= 1e-12, F.col("explained_variance_ratio")).otherwise(0.0)
@@ -673,5 +661,5 @@ def star_sql_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     from starlens.operators import analytics
     from starlens.sources import warehouse
 
-    warehouse.publish_for_sql(spark, _warehouse(spark, raw_dir, "star_sql_report")[1])
+    warehouse.publish_for_sql(spark, _warehouse(spark, raw_dir, "star_sql_report")[0])
     return spark.sql(analytics.SALES_BY_QUARTER_AND_SEGMENT)

@@ -41,7 +41,7 @@ def _num(x: str) -> str:
 
 def _ts(x: str) -> str:
     t = _trim(x)
-    dt1 = "([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\\.[0-9]{1,9})?"
+    dt1 = "([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\\.[0-9]{1,6})?"
     d1 = "([0-9]{4})-([0-9]{2})-([0-9]{2})"
     d2 = "([0-9]{2})/([0-9]{2})/([0-9]{4})"
     d3 = "([0-9]{4})/([0-9]{2})/([0-9]{2})"

@@ -42,11 +42,9 @@ def fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(out))
 
 
-def finished_at(spark: SparkSession, path: str) -> int | None:
-    """When the table at ``path`` was completely written, in milliseconds; None when it never was."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(done).getModificationTime() if fs.exists(done) else None
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was completely written."""
+    return _exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,78 +1,39 @@
-"""The warehouse: the star tables as Parquet folders, published in versions.
+"""The warehouse: the star tables as Parquet, published in versions.
 
-Every write puts its tables into a folder of its own and then appends one small
-file to the list of versions. That file switches all tables at once, so a
-reader sees one run's tables, and a run that stops midway changes nothing.
-Folders of earlier versions stay for those who still read them.
+``open_warehouse`` pins one version: everything read through it comes from one
+run, whatever is published meanwhile.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.config import STAR_TABLES
 from starlens.functions import date_from_key
-from starlens.sources.raw import path_exists
+from starlens.sources import versions
+from starlens.sources.versions import Change, Snapshot
 
-VERSIONS = "version string, landed string, table_name string, folders array<string>"
-
-
-def _versions_path(warehouse_dir: str) -> str:
-    return f"{warehouse_dir.rstrip('/')}/_versions"
-
-
-def current_version(spark: SparkSession, warehouse_dir: str) -> tuple[str, dict[str, list[str]]]:
-    """Until when the current version's source rows had landed, and the folders of each of its tables."""
-    path = _versions_path(warehouse_dir)
-    if not path_exists(spark, path):
-        return "", {}
-    versions = spark.read.schema(VERSIONS).parquet(path)
-    # one row for each table
-    rows = versions.where(F.col("version") == versions.agg(F.max("version")).scalar()).collect()
-    return max((r.landed for r in rows), default=""), {r.table_name: list(r.folders) for r in rows}
-
-
-def _read(spark: SparkSession, warehouse_dir: str, folders: list[str]) -> DataFrame:
-    return spark.read.parquet(*[f"{warehouse_dir.rstrip('/')}/{f}" for f in folders])
+open_warehouse = versions.snapshot
 
 
 def write_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse_dir: str,
-                    more_rows: Mapping[str, DataFrame] | None = None, landed: str = "") -> dict[str, int]:
+                    more_rows: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
     """Publish a version with ``tables`` replaced and ``more_rows`` added; returns the written tables' row counts.
 
-    Other tables stay as they are. The tables are independent, so they are
-    written concurrently. ``landed`` says until when their source rows had landed.
+    Other tables stay as they are.
     """
-    more_rows = more_rows or {}
-    folders = current_version(spark, warehouse_dir)[1]
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    written = {**tables, **more_rows}
-    for name in written:
-        folders[name] = [*(folders[name] if name in more_rows else []), f"{version}/{name}"]
-
-    def write(name: str) -> int:
-        written[name].write.parquet(f"{warehouse_dir.rstrip('/')}/{version}/{name}")
-        return _read(spark, warehouse_dir, folders[name]).count()
-
-    with ThreadPoolExecutor(max_workers=max(1, len(written))) as pool:
-        futures = {name: pool.submit(write, name) for name in written}
-    counts = {name: f.result() for name, f in futures.items()}
-    (spark.createDataFrame([(version, landed, name, where) for name, where in folders.items()], VERSIONS)
-     .coalesce(1).write.mode("append").parquet(_versions_path(warehouse_dir)))
-    return counts
+    changes = {**{t: Change(df) for t, df in tables.items()},
+               **{t: Change(df, keep="rows") for t, df in (more_rows or {}).items()}}
+    written = versions.publish(open_warehouse(spark, warehouse_dir), changes)
+    return {t: written.table(t).count() for t in changes}
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
-    """A table as the current version has it."""
-    folders = current_version(spark, warehouse_dir)[1]
-    if table not in folders:
-        raise FileNotFoundError(f"warehouse table {table} not found at {warehouse_dir}")
-    return _read(spark, warehouse_dir, folders[table])
+    """A table as the current version has it; to read several of one version, open the warehouse."""
+    return open_warehouse(spark, warehouse_dir).table(table)
 
 
 def publish_for_sql(spark: SparkSession, warehouse_dir: str) -> None:
@@ -81,8 +42,9 @@ def publish_for_sql(spark: SparkSession, warehouse_dir: str) -> None:
     They replace earlier published ones. Tables that a catalog keeps under the
     same names stay as they are and are hidden while the session lasts.
     """
+    stored = open_warehouse(spark, warehouse_dir)
     for table in STAR_TABLES:
-        read_warehouse(spark, warehouse_dir, table).createOrReplaceTempView(table)
+        stored.table(table).createOrReplaceTempView(table)
 
 
 # fact -> its four measures, in the order m1..m4
@@ -92,16 +54,15 @@ FACT_MEASURES = {
 }
 
 
-def scan_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The measure columns of both facts with their date keys decoded.
+def scan_warehouse(stored: Snapshot) -> DataFrame:
+    """The measure columns of both facts of one version, with their date keys decoded.
 
     A projected scan of each fact (only the listed columns are read), no
     row filtered; a null date_id gives a null date.
     """
     parts = []
     for fact, (table, measures) in FACT_MEASURES.items():
-        df = read_warehouse(spark, warehouse_dir, table)
-        parts.append(df.select(
+        parts.append(stored.table(table).select(
             F.lit(fact).alias("fact"), "source_file", "source_row",
             date_from_key(F.col("date_id")).alias("date"),
             *[F.col(m).cast("double").alias(f"m{i + 1}") for i, m in enumerate(measures)]))

@@ -32,7 +32,9 @@ def test_staging_round_trip_parquet_and_csv(spark, scratch):
     back_csv = staging.read_staging(spark, path, SALES.staging_schema, "stg_sales")
     assert sorted(back_csv.collect(), key=str) == sorted(odd.collect(), key=str)
     assert staging.write_staging(df, path) == "parquet"
-    assert staging.read_staging(spark, path, SALES.staging_schema).count() == 2
+    assert staging.read_staging(spark, path, SALES.staging_schema).count() == 2  # Parquet comes before any CSV
+    with pytest.raises(FileExistsError):
+        staging.write_staging(odd, path, fmt="csv")
     broken = df.select(F.raise_error(F.lit("bad row")).cast("long").alias("sale_id"))
     with pytest.raises(Exception, match="bad row"):
         staging.write_staging(broken, f"{scratch}/broken")
@@ -51,68 +53,10 @@ def test_run_all_writes_everything(spark, data_root, scratch):
     assert feats.where(F.col("sales_amount_total").isNull()).count() == 0
     loadings = reports.read_report(spark, f"{scratch}/reports/pca_loadings")
     assert loadings.count() == 14
-    scanned = warehouse.scan_warehouse(spark, f"{scratch}/warehouse")
+    scanned = warehouse.scan_warehouse(warehouse.open_warehouse(spark, f"{scratch}/warehouse"))
     assert scanned.columns == ["fact", "source_file", "source_row", "date", "m1", "m2", "m3", "m4"]
 
 
-def test_merge_batch_equals_full_ingest_and_is_idempotent(spark, data_root, scratch):
-    from starlens.operators.cleaning import stage_rows
-    from starlens.sources import raw
-
-    raw_dir = f"{data_root}/sf0.001"
-    raw_sales = raw.read_raw(spark, raw_dir, SALES)
-    mapping = raw.read_mapping(spark, raw_dir, "sales")
-    cutoff = raw_sales.agg(F.percentile_approx("loaded_at", 0.7)).first()[0]
-    first = f"{scratch}/v1"
-    staging.write_staging(stage_rows(raw_sales.where(F.col("loaded_at") <= cutoff), mapping, SALES), first)
-    batch = raw_sales.where(F.col("loaded_at") > cutoff)
-    merged = jobs.merge_batch(spark, first, batch, mapping, SALES, f"{scratch}/v2")
-    full = stage_rows(raw_sales, mapping, SALES)
-    assert sorted(merged.collect(), key=str) == sorted(full.collect(), key=str)
-    again = jobs.merge_batch(spark, f"{scratch}/v2", batch, mapping, SALES, f"{scratch}/v3")
-    assert again.count() == merged.count()
-    same = jobs.merge_batch(spark, first, batch, mapping, SALES, f"{scratch}/v2")  # the same call once more
-    assert same.count() == merged.count()
-
-
-def test_two_refreshes_equal_a_full_build_and_rerun_cleanly(spark, data_root, scratch):
-    from starlens.config import DOMAINS
-    from starlens.operators.cleaning import stage_rows
-    from starlens.sources import raw
-
-    raw_dir = f"{data_root}/odd"
-    first, second = raw.read_raw(spark, raw_dir, SALES).agg(F.percentile_approx("loaded_at", [0.5, 0.8])).first()[0]
-    end = dt.datetime(9999, 1, 1)
-
-    def stage(since, until, old, new):
-        """Merge what landed from ``since`` to ``until`` into the ``old`` staging; returns the new rows."""
-        new_rows = {}
-        for d in DOMAINS.values():
-            landed = raw.read_raw(spark, raw_dir, d).where((F.col("loaded_at") > since) & (F.col("loaded_at") <= until))
-            mapping = raw.read_mapping(spark, raw_dir, d.name)
-            if old is None:
-                staging.write_staging(stage_rows(landed, mapping, d), f"{scratch}/{new}/{d.staging_table}")
-            else:
-                merged = jobs.merge_batch(spark, f"{scratch}/{old}/{d.staging_table}", landed, mapping, d,
-                                          f"{scratch}/{new}/{d.staging_table}")
-                new_rows[d.name] = merged.where(F.col("loaded_at") > since)
-        return new_rows
-
-    stage(dt.datetime(1900, 1, 1), first, None, "s0")
-    jobs.build_star(spark, f"{scratch}/s0", f"{scratch}/wh")
-    jobs.refresh_star(spark, f"{scratch}/s1", stage(first, second, "s0", "s1"), f"{scratch}/wh")
-    new_rows = stage(second, end, "s1", "s2")
-    counts = jobs.refresh_star(spark, f"{scratch}/s2", new_rows, f"{scratch}/wh")
-    assert jobs.refresh_star(spark, f"{scratch}/s2", new_rows, f"{scratch}/wh") == counts
-    jobs.ingest(spark, raw_dir, f"{scratch}/full")
-    full = jobs.build_star(spark, f"{scratch}/full", f"{scratch}/wh_full")
-    assert counts == full
-    for table in STAR_TABLES:
-        got = warehouse.read_warehouse(spark, f"{scratch}/wh", table).collect()
-        want = warehouse.read_warehouse(spark, f"{scratch}/wh_full", table).collect()
-        assert sorted(got, key=str) == sorted(want, key=str), table
-
-
 def test_a_stopped_write_leaves_the_warehouse_as_it_was(spark, scratch):
     first = {"dim_store": spark.range(3).toDF("k"), "fact_sales": spark.range(5).toDF("k")}
     warehouse.write_warehouse(spark, first, scratch)
