@@ -31,36 +31,60 @@ BYTE_CHARS = dict(zip([*_SHOWN, *sorted(set(range(256)) - set(_SHOWN))], [*_SHOW
 
 
 class _Blank(Exception):
-    """A text has a space that white space or its end follows, where it can't be cut."""
+    """A text has a space or line end that white space or its end follows, where it can't be cut."""
+
+
+#: What may follow a word directly: the tokenizer takes a run of such signs as one part, apart from the word.
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+SPACE = chr(BYTE_CHARS[ord(" ")])
 
 
 class _Pieces(dict):
-    """Piece after a space -> its ids as unsigned 32-bit integers in bytes."""
+    """Piece -> its ids as unsigned 32-bit integers in bytes.
+
+    A piece follows a space, or begins with a line end that parts two words.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.old: dict[str, bytes] = {}
-        self.marks = {mark: self.encode(mark) for mark in ".,;:!?"}
+        self.signs: dict[str, bytes] = {}
+        self.line_end = self.encode("\n")
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def word(self, letters: str, before: str) -> bytes:
+        """The ids of a word, which the model takes as it is, without the steps before it."""
+        shown = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_CHARS)
+        return array("I", [token.id for token in self.model.tokenize(before + shown)]).tobytes()
+
+    def run(self, signs: str) -> bytes:
+        """The ids of signs that follow a word."""
+        ids = self.signs.get(signs)
+        if ids is None:
+            ids = self.encode(signs)
+            if len(self.signs) < 10_000:
+                self.signs[signs] = ids
+        return ids
+
     def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace():
+        line_end = piece[:1] == "\n"
+        if not piece[line_end:] or piece[line_end].isspace():
             raise _Blank
         if len(self) >= CACHED_PIECES:
             self.old = dict(self)
             self.clear()
         ids = self.old.get(piece)
         if ids is None:
-            if piece.isalpha():  # one word for the model, so the steps before it can be left out
-                shown = f" {piece}".encode().decode("latin-1").translate(BYTE_CHARS)
-                ids = array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
-            elif piece[-1] in self.marks and piece[-2:-1].isalpha():  # a mark never merges with the letter before it
-                ids = self[piece[:-1]] + self.marks[piece[-1]]
+            letters = piece.rstrip(SIGNS)
+            if len(letters) < len(piece) and letters[line_end:].isalpha():
+                ids = self[letters] + self.run(piece[len(letters):])
+            elif line_end:
+                ids = self.line_end + (self.word(piece[1:], "") if piece[1:].isalpha() else self.encode(piece[1:]))
             else:
-                ids = self.encode(" " + piece)
+                ids = self.word(piece, SPACE) if piece.isalpha() else self.encode(" " + piece)
         self[piece] = ids
         return ids
 
@@ -79,7 +103,7 @@ def encode_text(text: str | None, path: str) -> bytes:
     if not text:
         return b""
     pieces = _pieces(path)
-    first, *rest = text.split(" ")
+    first, *rest = text.replace("\n", " \n").split(" ")
     try:
         return pieces.encode(first) + b"".join(map(pieces.__getitem__, rest))
     except _Blank:  # rare; such pieces are never kept, so they always end up here
