@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 #: Cells of the stored fingerprint; three of them hold each digest.
 CELLS = 12
 HASHES = 3
+_STORED = [("count", "<i2"), ("key", "<u8"), ("check", "<u4")]
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -54,8 +55,12 @@ class Sketches:
         self.count = np.zeros(n * cells, np.int64)
         self.key, self.check = np.zeros(n * cells, np.uint64), np.zeros(n * cells, np.uint64)
 
+    def checks(self, keys: np.ndarray) -> np.ndarray:
+        """What tells a single digest in a cell from a mixture: 32 bits, as many as are stored."""
+        return _mixed(keys, _ODD[0] ^ np.uint64(self.cells)) >> np.uint64(32)
+
     def add(self, keys: np.ndarray, owner: np.ndarray, sign: np.ndarray | int) -> None:
-        check, part = _mixed(keys, _ODD[0] ^ np.uint64(self.cells)), self.cells // HASHES
+        check, part = self.checks(keys), self.cells // HASHES
         for i in range(HASHES):
             place = _mixed(keys + np.uint64(self.cells), _ODD[i]) % np.uint64(part)
             cell = owner * self.cells + i * part + place.astype(np.int64)
@@ -68,7 +73,7 @@ class Sketches:
         found = []
         while True:
             at = np.flatnonzero(np.abs(self.count) == 1)
-            at = at[self.check[at] == _mixed(self.key[at], _ODD[0] ^ np.uint64(self.cells))]
+            at = at[self.check[at] == self.checks(self.key[at])]
             if not at.size:
                 break
             owner = at // self.cells
@@ -82,14 +87,30 @@ class Sketches:
 
     def texts(self) -> list[str]:
         """Each sketch as text."""
-        cells = np.zeros((self.n, self.cells), [("count", "<i2"), ("key", "<u8"), ("check", "<u4")])
+        cells = np.zeros((self.n, self.cells), _STORED)
         for name in ("count", "key", "check"):
             cells[name] = getattr(self, name).reshape(self.n, self.cells).astype(cells.dtype[name])
         return [base64.b64encode(c.tobytes()).decode() for c in cells]
 
 
+def stored_differences(old, new) -> list[tuple[np.ndarray, np.ndarray] | None]:
+    """For each pair of fingerprints, the digests only in the old text and only in the new one.
+
+    None where the texts differ in more paragraphs than their fingerprints can tell, about two
+    thirds of ``CELLS``: compare such texts by ``differences``, which takes larger sketches.
+    """
+    sketches = Sketches(len(old), CELLS)
+    for texts, sign in ((old, 1), (new, -1)):
+        cells = np.frombuffer(b"".join(map(base64.b64decode, texts)), _STORED)
+        sketches.count += sign * cells["count"].astype(np.int64)
+        sketches.key ^= cells["key"]
+        sketches.check ^= cells["check"].astype(np.uint64)
+    keys, owner, sign, whole = sketches.peel()
+    return [(keys[(owner == i) & (sign > 0)], keys[(owner == i) & (sign < 0)]) if whole[i] else None for i in range(len(old))]
+
+
 def fingerprint(lists) -> list[str]:
-    """Fingerprints of lists of digests."""
+    """Fingerprints of lists of digests; ``stored_differences`` compares them without the texts."""
     sketches = Sketches(len(lists), CELLS)
     sketches.add(*_numbered(lists), 1)
     return sketches.texts()
@@ -128,14 +149,30 @@ def changed_paragraphs(pairs: DataFrame, old: str, new: str) -> DataFrame:
     """Add ``removed`` and ``added``: digests of paragraphs that only the ``old`` or only the ``new`` text has.
 
     A paragraph's second and later copies in a text have digests of their own.
+    Input columns of the same names are replaced.
     """
     def run(a: pd.Series, b: pd.Series) -> pd.DataFrame:
         found = differences(a, b)
         return pd.DataFrame({n: [np.sort(x[i]).view(np.int64) for x in found] for i, n in enumerate(("removed", "added"))})
 
     changed = F.pandas_udf(run, "removed array<long>, added array<long>")
-    return (pairs.withColumn("_changed", changed(paragraph_digests(F.col(old)), paragraph_digests(F.col(new))))
-            .select(*[F.col(f"`{c}`") for c in pairs.columns], "_changed.*"))
+    kept = F.struct(*[F.col(f"`{c}`") for c in pairs.columns if c not in ("removed", "added")]).alias("row")
+    return pairs.select(kept, changed(paragraph_digests(F.col(old)), paragraph_digests(F.col(new))).alias("changed")).select(
+        "row.*", "changed.*")
+
+
+def _range_of(value: Column, cuts: list[int], block: int = 64) -> Column:
+    """How many of the ascending ``cuts`` are smaller than ``value``, in two steps: whole blocks of cuts, then one block."""
+    if not cuts:
+        return F.lit(0)
+    blocks = [cuts[i:i + block] for i in range(0, len(cuts), block)]
+
+    def smaller(values: Column) -> Column:
+        return F.size(F.filter(values, lambda c: c < value))
+
+    whole = smaller(F.lit([b[-1] for b in blocks]))
+    rest = F.get(F.lit(blocks), whole)
+    return whole * block + F.when(rest.isNull(), 0).otherwise(smaller(rest))
 
 
 def with_next_text(documents: DataFrame, parts: int) -> DataFrame:
@@ -143,26 +180,21 @@ def with_next_text(documents: DataFrame, parts: int) -> DataFrame:
 
     Ranges of ids are handled apart, each with a copy of the following
     range's first document, so texts move once. A document alone follows
-    itself. Rows without a doc_id come last.
+    itself. Rows that share a doc_id follow each other in a fixed order. Rows without one come last,
+    all in one task: give them ids first where they may be many.
     """
-    cuts = documents.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 1000)).first()[0]
-    cuts = sorted(set(cuts or []))
-    span = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col("doc_id"))) if cuts else F.lit(0)
-    own = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                           F.when(F.col("doc_id").isNull(), -1).otherwise(span).alias("span"))
+    shares = [i / parts for i in range(1, parts)] or [0.5]
+    cuts = documents.agg(F.percentile_approx("doc_id", shares, max(1000, 10 * parts))).first()[0]
+    own = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "span", F.when(F.col("doc_id").isNull(), -1).otherwise(_range_of(F.col("doc_id"), sorted(set(cuts or [])))))
     # one row for each range of ids
-    firsts = {r["span"]: r["first"] for r in own.groupBy("span").agg(F.max("doc_id").alias("first")).collect()}
-    spans = sorted(firsts, reverse=True)
-    home = F.struct(F.col("span"), F.lit(0).alias("copy"))
-    if not spans:
-        return own.select("doc_id", "text", F.col("text").alias("next_text"))
-    guest = F.lit(None).cast("int")
-    for before, after in zip([spans[-1], *spans], spans):
-        first = (F.col("span") == after) & F.col("doc_id").eqNullSafe(F.lit(firsts[after]))
-        guest = F.when(first, F.lit(before)).otherwise(guest)
-    places = F.filter(F.array(home, F.struct(guest.alias("span"), F.lit(1).alias("copy"))),
+    firsts = sorted(((r["span"], r["first"]) for r in own.groupBy("span").agg(F.max("doc_id").alias("first")).collect()), reverse=True)
+    before = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)]
+    guests = F.broadcast(documents.sparkSession.createDataFrame(before, "first long, guest int"))
+    places = F.filter(F.array(F.struct("span", F.lit(0).alias("copy")), F.struct(F.col("guest").alias("span"), F.lit(1).alias("copy"))),
                       lambda p: p["span"].isNotNull())
-    following = Window.partitionBy("place.span").orderBy("place.copy", F.desc_nulls_last("doc_id"))
-    return (own.select("doc_id", "text", F.explode(places).alias("place"))
+    following = Window.partitionBy("place.span").orderBy("place.copy", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
+    return (own.join(guests, F.col("doc_id").eqNullSafe(F.col("first")), "left")
+            .select("doc_id", "text", F.explode(places).alias("place"))
             .withColumn("next_text", F.lead("text").over(following)).where("place.copy = 0")
             .select("doc_id", "text", "next_text"))

@@ -17,11 +17,12 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starlens.llm.components import connected_components
+from starlens.llm.joins import join_spread
 from starlens.plans.workspace import materialize
 
 BITS = 64
@@ -104,31 +105,45 @@ def near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 3, blo
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked, and component_id is the smallest doc_id that links reach. Empty
     and null texts have fingerprint zero and are linked like others. A null
-    doc_id names nobody: such a row gets its group's component_id, null when
-    nobody in the group has an id. Repeated rows stay.
+    doc_id names nobody: such a row links its group like others and gets its
+    component_id, null when nobody in the group has an id. Repeated rows stay.
     """
-    of_texts = F.pandas_udf(lambda s: pd.Series(s.map(lambda t: simhash(t, words)).astype("uint64").astype("int64")),
-                            "long")
-    marked = materialize(documents.select("doc_id", of_texts("text").alias("print")))
-    prints = materialize(marked.groupBy("print").agg(F.min("doc_id").alias("id")))
-    components = connected_components(link_fingerprints(prints.where("id is not null"), max_bits, blocks))
-    placed = prints.join(components, F.col("id") == F.col("vertex"), "left").select(
-        F.col("print").alias("_print"), F.coalesce("component", "id").alias("component_id"))
-    return marked.join(placed, F.col("print") == F.col("_print")).select(
+    marked, placed = _placed(documents, words, max_bits, blocks)
+    return join_spread(marked, placed, ["print"], "doc_id").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def one_of_each(documents: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``documents`` without near-duplicates: of each linked group the document with the smallest doc_id stays.
+def _text_key(text: str) -> Column:
+    """Tells texts apart without carrying them; null and empty are two texts."""
+    return F.struct(F.xxhash64(text), F.octet_length(text), F.crc32(F.col(text).cast("binary")))
 
-    Of rows that share doc_id and text one stays. Rows without a doc_id can't
-    be named as copies of others; they go only if another such row has the same text.
+
+def _placed(documents: DataFrame, words: int, max_bits: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, text_key, print) of every row, and (print, group, component_id) of every fingerprint."""
+    of_texts = F.pandas_udf(lambda s: pd.Series(s.map(lambda t: simhash(t, words)).astype("uint64").astype("int64")), "long")
+    marked = materialize(documents.select("doc_id", _text_key("text").alias("text_key"), of_texts("text").alias("print")))
+    prints = materialize(marked.groupBy("print").agg(F.min("doc_id").alias("doc_id")))
+    # fingerprints stand for themselves, so those of rows without an id link others too
+    links = link_fingerprints(prints.select("print", F.col("print").alias("id")), max_bits, blocks)
+    grouped = prints.join(connected_components(links), F.col("print") == F.col("vertex"), "left").select(
+        "print", F.coalesce("component", "print").alias("group"), "doc_id")
+    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return marked, join_spread(grouped, smallest, ["group"], "print").select("print", "group", "component_id")
+
+
+def one_of_each(documents: DataFrame, words: int = 3, max_bits: int = 3, blocks: int = 6) -> DataFrame:
+    """``documents`` without near-duplicates: of each linked group one document stays, that with the smallest doc_id.
+
+    Rows that share this doc_id are told apart by their texts, and of rows equal
+    in both one stays. Rows without a doc_id come last in their group; null and empty texts form a group like others.
     """
-    groups = near_duplicates(documents, words, max_bits)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    place = "_place"
-    while place in documents.columns:
-        place += "_"
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return (documents.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
-            .withColumn(place, F.row_number().over(same)).where(F.col(place) == 1).drop(place))
+    marked, placed = _placed(documents, words, max_bits, blocks)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = (join_spread(marked, placed, ["print"], "doc_id").groupBy("group").agg(first)
+            .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_text")))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), "doc_id",
+                            _text_key("text").alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text"))
+    copies = Window.partitionBy("doc_id", "text_key").orderBy("doc_id")
+    return (rows.join(kept, same, "left_semi").withColumn("copy", F.row_number().over(copies))
+            .where("copy = 1").select("row.*"))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import xxhash
 
 from starlens.llm.components import connected_components
 from starlens.llm.near_duplicates import close_links, link_fingerprints, near_duplicates, one_of_each, simhash
@@ -45,6 +46,28 @@ def test_components_of_a_chain_and_a_loop(spark):
     assert got == {**{i: 0 for i in range(41)}, 50: 50, 51: 50, 52: 50}
 
 
+def test_no_other_text_goes_with_a_copy(docs):
+    rows = docs(["b c d e", "b c d e", "quite another text here", "b c d e"], [1, 3, 3, None])
+    assert sorted((r.doc_id, r.text) for r in one_of_each(rows).collect()) == [(1, "b c d e"), (3, "quite another text here")]
+
+
+def test_rows_without_an_id_link_others(docs):
+    rng = random.Random(7)
+    words = [rng.choice("abcdefghijklmnop") * rng.randint(1, 3) for _ in range(400)]
+    near = next(t for t in (" ".join(words[:i] + ["zz"] + words[i + 1:]) for i in range(400))
+                if 0 < (simhash(t) ^ simhash(" ".join(words))).bit_count() <= 3)
+    got = near_duplicates(docs([" ".join(words), near, near], [4, None, None])).collect()
+    assert len(got) == 3 and {r.component_id for r in got} == {4}
+
+
+def test_fingerprint_by_its_definition():
+    text = "Ab  c\td\x0b\u00a0e É f"
+    shingles = ["ab c d", "c d \u00a0e", "d \u00a0e É", "\u00a0e É f"]
+    hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+    assert simhash(text) == sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) > 2)
+    assert simhash("One two") == xxhash.xxh64(b"one two", seed=42).intdigest() and simhash(" \n") == simhash(None) == 0
+
+
 def test_one_of_each_group_stays(docs):
     same = docs(["a b c d", "a b c d", "q r s t", "q r s t", None, "x y z", "x y z"], [1, 2, 3, 3, 4, None, None])
     left = one_of_each(same)
