@@ -21,6 +21,7 @@ from starlens.operators import features as feat
 from starlens.operators import members, pca, rfm, star
 from starlens.operators.cleaning import stage_rows
 from starlens.operators.partner_sheets import stage_partner_sheets
+from starlens.operators.sales_review import repair_misread_sales
 from starlens.plans.incremental import describe_batch, read_staged, sale_bounds
 from starlens.plans.workspace import materialize
 from starlens.sources import raw, reports, staging, versions, warehouse
@@ -266,3 +267,15 @@ def quarantine_bad_cells(spark: SparkSession, raw_dir: str, out_path: str) -> Da
               .orderBy("table_name", "column_name").collect()):
         log.info("bad cells in %s.%s (%s): %d", r.table_name, r.column_name, r.problem, r["count"])
     return written
+
+
+def repair_sales(staged: DataFrame, out_path: str) -> DataFrame:
+    """Write staged sales with misread numbers mended to ``out_path``; staging itself is not changed.
+
+    Returns the written lines; the count of lines per status is logged.
+    """
+    repair_misread_sales(staged).write.mode("overwrite").parquet(out_path)
+    written = staged.sparkSession.read.parquet(out_path)
+    for r in written.groupBy("status").count().orderBy("status").collect():
+        log.info("%s sales lines: %d", r.status, r["count"])
+    return written

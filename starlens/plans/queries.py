@@ -23,7 +23,7 @@ from starlens.functions import (
 from starlens.operators import cleaning, rfm, star
 from starlens.operators import features as feat
 from starlens.operators import pca as pca_ops
-from starlens.operators import products
+from starlens.operators import products, sales_review
 from starlens.plans import incremental, jobs
 from starlens.plans.workspace import materialize, run_folder
 from starlens.sources import raw
@@ -663,3 +663,13 @@ def star_sql_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     warehouse.publish_for_sql(spark, _warehouse(spark, raw_dir, "star_sql_report")[0])
     return spark.sql(analytics.SALES_BY_QUARTER_AND_SEGMENT)
+
+
+def repair_misread_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged sales with numbers mended that were read a thousand times too large, as a table of their own."""
+    return jobs.repair_sales(_staged(spark, raw_dir, SALES), f"{run_folder(spark, 'repair_misread_sales')}/sales_repaired")
+
+
+def sales_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each month's change in sales by prices, volumes, and products added or dropped."""
+    return sales_review.sales_change_drivers(_staged(spark, raw_dir, SALES))

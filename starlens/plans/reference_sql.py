@@ -712,6 +712,49 @@ rows AS (
   FROM named GROUP BY source_file, source_row, loaded_at)
 {_dedupe("rows", [*_PARTNER_COLUMNS, "extras"])}"""
 
+REPAIR_MISREAD_SALES_SQL = _STAGING + """
+, tried AS (
+  SELECT *, abs(quantity * unit_price * (1 - discount_percent / 100) - sales_amount) <= 0.01 AS fits,
+         abs(quantity * (unit_price / 1000) * (1 - discount_percent / 100) - sales_amount) <= 0.01 AS by_price,
+         abs(quantity * unit_price * (1 - discount_percent / 1000 / 100) - sales_amount) <= 0.01 AS by_discount,
+         abs(quantity * unit_price * (1 - discount_percent / 100) - sales_amount / 1000) <= 0.01 AS by_amount
+  FROM stg_sales),
+judged AS (
+  SELECT *, CASE WHEN fits IS NULL THEN 'incomplete' WHEN fits THEN 'agrees'
+                 WHEN by_price::INT + by_discount::INT + by_amount::INT = 1 THEN 'repaired' ELSE 'contradictory' END AS status
+  FROM tried)
+SELECT sale_id, sale_date, product_id, customer_id, store_id, quantity,
+       CASE WHEN status = 'repaired' AND by_price THEN unit_price / 1000 ELSE unit_price END AS unit_price,
+       CASE WHEN status = 'repaired' AND by_discount THEN discount_percent / 1000 ELSE discount_percent END AS discount_percent,
+       CASE WHEN status = 'repaired' AND by_amount THEN sales_amount / 1000 ELSE sales_amount END AS sales_amount,
+       profit_margin, Notes, source_file, source_row, loaded_at, status,
+       CASE WHEN status <> 'repaired' THEN NULL WHEN by_price THEN 'unit_price'
+            WHEN by_discount THEN 'discount_percent' ELSE 'sales_amount' END AS repaired_column
+FROM judged"""
+
+SALES_CHANGE_DRIVERS_SQL = _STAGING + """
+, dated AS (
+  SELECT date_trunc('month', sale_date)::DATE AS month, product_id, quantity, sales_amount,
+         product_id IS NOT NULL AND quantity IS NOT NULL AND sales_amount IS NOT NULL AS complete
+  FROM stg_sales WHERE sale_date IS NOT NULL),
+months AS (SELECT month, coalesce(sum(sales_amount), 0) AS sales, coalesce(sum(sales_amount) FILTER (NOT complete), 0) AS rest
+           FROM dated GROUP BY month),
+own AS (SELECT month, product_id, sum(quantity) AS q, sum(sales_amount) AS r FROM dated WHERE complete GROUP BY ALL),
+paired AS (
+  SELECT coalesce(o.month, (b.month + INTERVAL 1 MONTH)::DATE) AS month, coalesce(o.q, 0) AS q, coalesce(o.r, 0) AS r,
+         coalesce(b.q, 0) AS q0, coalesce(b.r, 0) AS r0
+  FROM own o FULL JOIN own b ON o.product_id = b.product_id AND o.month = (b.month + INTERVAL 1 MONTH)::DATE),
+effects AS (
+  SELECT month, coalesce(sum((r / q - r0 / q0) * q) FILTER (q > 0 AND q0 > 0), 0) AS price_effect,
+         coalesce(sum((q - q0) * r0 / q0) FILTER (q > 0 AND q0 > 0), 0) AS volume_effect,
+         coalesce(sum(r) FILTER (NOT (q > 0 AND q0 > 0)), 0) AS added_effect,
+         coalesce(-sum(r0) FILTER (NOT (q > 0 AND q0 > 0)), 0) AS dropped_effect
+  FROM paired GROUP BY month)
+SELECT m.month, m.sales, m.sales - coalesce(b.sales, 0) AS sales_change, coalesce(price_effect, 0) AS price_effect,
+       coalesce(volume_effect, 0) AS volume_effect, coalesce(added_effect, 0) AS added_effect,
+       coalesce(dropped_effect, 0) AS dropped_effect, m.rest - coalesce(b.rest, 0) AS other_effect
+FROM months m LEFT JOIN months b ON m.month = (b.month + INTERVAL 1 MONTH)::DATE LEFT JOIN effects e ON e.month = m.month"""
+
 REFERENCE_SQL = {
     "ingest_sales": INGEST_SALES_SQL,
     "ingest_inventory": INGEST_INVENTORY_SQL,
@@ -786,4 +829,6 @@ REFERENCE_SQL = {
     "profile_staging": PROFILE_STAGING_SQL,
     "star_sql_report": STAR_SQL_REPORT_SQL,
     "ingest_partner_sales": INGEST_PARTNER_SALES_SQL,
+    "repair_misread_sales": REPAIR_MISREAD_SALES_SQL,
+    "sales_change_drivers": SALES_CHANGE_DRIVERS_SQL,
 }
