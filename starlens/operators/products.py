@@ -151,3 +151,33 @@ def forecast_product_demand(sales: DataFrame, inventory: DataFrame, horizon: int
             .join(stock, "product_key", "left")
             .select("product_key", "month", "forecast_qty", "stock_qty",
                     (F.col("stock_qty") - F.sum("forecast_qty").over(so_far)).alias("stock_after")))
+
+
+def stock_ledger(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Monthly opening stock, units sold, closing stock and what must have been received, per product.
+
+    A month closes with each warehouse's latest count of the product up to its
+    end, however old. Months run from the product's first count to the latest
+    count of any product. A negative ``received_qty`` is a loss.
+    """
+    counted = (inventory.select(product_id_from_code(F.col("product_code")).alias("product_key"), "warehouse_id",
+                                month_floor(F.col("snapshot_date")).alias("month"), "stock_qty",
+                                F.struct("snapshot_date", "loaded_at", "source_file", "source_row").alias("at"))
+               .dropna(subset=["product_key", "month", "stock_qty"]))
+    latest = counted.groupBy("product_key", "warehouse_id", "month").agg(F.max_by("stock_qty", "at").alias("qty"))
+    # a warehouse moves the product's stock by the difference from its own count before: at most one row a month
+    earlier = Window.partitionBy("product_key", "warehouse_id").orderBy("month")
+    moved = (latest.withColumn("moved", F.col("qty") - F.lag("qty", 1, 0.0).over(earlier))
+             .groupBy("product_key", "month").agg(F.sum("moved").alias("moved")))
+    last = counted.agg(F.max("month")).scalar()
+    months = moved.groupBy("product_key").agg(F.min("month").alias("first")).select(
+        "product_key", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    sold = (sales.groupBy(F.col("product_id").alias("product_key"), month_floor(F.col("sale_date")).alias("month"))
+            .agg(exact_total(F.col("quantity")).alias("sold_qty")))
+    by_month = Window.partitionBy("product_key").orderBy("month")
+    closing = F.sum(F.coalesce("moved", F.lit(0.0))).over(by_month.rowsBetween(Window.unboundedPreceding, 0))
+    ledger = (months.join(moved, ["product_key", "month"], "left").withColumn("closing_qty", closing)
+              .withColumn("opening_qty", F.lag("closing_qty", 1, 0.0).over(by_month))
+              .join(sold, ["product_key", "month"], "left").withColumn("sold_qty", F.coalesce("sold_qty", F.lit(0.0))))
+    received = F.col("closing_qty") - F.col("opening_qty") + F.col("sold_qty")
+    return ledger.select("product_key", "month", "opening_qty", "sold_qty", received.alias("received_qty"), "closing_qty")

@@ -673,3 +673,8 @@ def repair_misread_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sales_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each month's change in sales by prices, volumes, and products added or dropped."""
     return sales_review.sales_change_drivers(_staged(spark, raw_dir, SALES))
+
+
+def stock_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per product and month: opening stock, units sold, closing stock and what was received or lost."""
+    return products.stock_ledger(_staged(spark, raw_dir, SALES), _staged(spark, raw_dir, INVENTORY))

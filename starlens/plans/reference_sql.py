@@ -712,6 +712,26 @@ rows AS (
   FROM named GROUP BY source_file, source_row, loaded_at)
 {_dedupe("rows", [*_PARTNER_COLUMNS, "extras"])}"""
 
+STOCK_LEDGER_SQL = _STAGING + """
+, counted AS (
+  SELECT TRY_CAST(regexp_extract(product_code, '([0-9]+)$', 1) AS BIGINT) AS product_key, coalesce(warehouse_id, -1) AS warehouse,
+         date_trunc('month', snapshot_date)::DATE AS month, stock_qty,
+         row_number() OVER (ORDER BY snapshot_date, loaded_at, source_file, source_row) AS place
+  FROM stg_inventory WHERE snapshot_date IS NOT NULL AND stock_qty IS NOT NULL
+    AND regexp_extract(product_code, '([0-9]+)$', 1) <> ''),
+months AS (
+  SELECT product_key, unnest(generate_series(min(month), (SELECT max(month) FROM counted), INTERVAL 1 MONTH))::DATE AS month
+  FROM counted GROUP BY product_key),
+counted_by AS (
+  SELECT m.product_key, m.month, c.warehouse, arg_max(c.stock_qty, c.place) AS qty
+  FROM months m JOIN counted c ON c.product_key = m.product_key AND c.month <= m.month GROUP BY ALL),
+closing AS (SELECT product_key, month, sum(qty) AS closing_qty FROM counted_by GROUP BY ALL),
+sold_in AS (SELECT product_id AS product_key, date_trunc('month', sale_date)::DATE AS month, sum(quantity) AS qty FROM stg_sales GROUP BY ALL),
+both_ends AS (SELECT *, coalesce(lag(closing_qty) OVER (PARTITION BY product_key ORDER BY month), 0) AS opening_qty FROM closing)
+SELECT b.product_key, b.month, opening_qty, coalesce(s.qty, 0) AS sold_qty,
+       closing_qty - opening_qty + coalesce(s.qty, 0) AS received_qty, closing_qty
+FROM both_ends b LEFT JOIN sold_in s ON s.product_key = b.product_key AND s.month = b.month"""
+
 REPAIR_MISREAD_SALES_SQL = _STAGING + """
 , tried AS (
   SELECT *, abs(quantity * unit_price * (1 - discount_percent / 100) - sales_amount) <= 0.01 AS fits,
@@ -829,6 +849,7 @@ REFERENCE_SQL = {
     "profile_staging": PROFILE_STAGING_SQL,
     "star_sql_report": STAR_SQL_REPORT_SQL,
     "ingest_partner_sales": INGEST_PARTNER_SALES_SQL,
+    "stock_ledger": STOCK_LEDGER_SQL,
     "repair_misread_sales": REPAIR_MISREAD_SALES_SQL,
     "sales_change_drivers": SALES_CHANGE_DRIVERS_SQL,
 }

@@ -1,5 +1,7 @@
 """Product reports on a few made-up rows, with results worked out by hand."""
 
+import datetime as dt
+
 from starlens.operators import products
 
 
@@ -60,3 +62,17 @@ def test_demand_follows_the_season(spark):
     assert abs(rows[1].stock_after - (25 - january - february)) < 1e-9
     assert rows[2].stock_qty is None and 3 < rows[3].forecast_qty < 5
     assert products.forecast_product_demand(sales.limit(0), stock).count() == 0
+
+
+def test_stock_ledger_by_hand(spark):
+    day = lambda month, d=5: dt.datetime(2024, month, d)
+    # made-up counts: product 7 in two warehouses, the second one counted in January only
+    counts = [("P_7", 1, day(1), 10.0, 1), ("P_7", 1, day(1, 9), 8.0, 2), ("X7", 2, day(1), 5.0, 3), ("P_7", 1, day(3), 20.0, 4),
+              ("P_7", 1, day(3), 21.0, 5), ("P_9", None, day(4), 3.0, 6), ("none", 1, day(6), 1.0, 7), ("P_7", 1, None, 1.0, 8), ("P_7", 1, day(6), None, 9)]
+    inventory = spark.createDataFrame([(c, w, s, q, day(1), "f", r) for c, w, s, q, r in counts], "product_code string, warehouse_id long, "
+                                      "snapshot_date timestamp_ntz, stock_qty double, loaded_at timestamp_ntz, source_file string, source_row long")
+    sales = spark.createDataFrame([(7, day(1), 2.0), (7, day(2), 4.0), (7, day(2), None), (7, None, 9.0), (9, day(1), 1.0)],
+                                  "product_id long, sale_date timestamp_ntz, quantity double")
+    got = {(r.product_key, r.month.month): tuple(r)[2:] for r in products.stock_ledger(sales, inventory).collect()}
+    # opening, sold, received, closing
+    assert got == {(7, 1): (0, 2, 15, 13), (7, 2): (13, 4, 4, 13), (7, 3): (13, 0, 13, 26), (7, 4): (26, 0, 0, 26), (9, 4): (0, 0, 3, 3)}
