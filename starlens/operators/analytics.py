@@ -191,13 +191,17 @@ def profile_columns(df: DataFrame, table: str, ignore: Sequence[str] = tuple(PRO
     """One row per column of ``df`` but ``ignore``: rows, nulls, exact distinct values and range.
 
     Number columns have a smallest and largest number, date columns a first and
-    last date; text has neither.
+    last date; text has neither. Texts of over 64 characters are told apart by their
+    SHA-256, so that long ones are never shuffled.
     """
+    def short(name: str) -> Column:
+        return F.when(F.length(name) > 64, F.concat(F.lit("#"), F.sha2(name, 256))).otherwise(F.col(name))
+
     fields = [f for f in df.schema.fields if f.name not in ignore]
     aggs, profiles = [F.count("*").alias("rows")], []
     for i, f in enumerate(fields):
-        aggs += [F.count(f.name).alias(f"n{i}"), F.count_distinct(f.name).alias(f"d{i}")]
         numeric, text = isinstance(f.dataType, NumericType), isinstance(f.dataType, StringType)
+        aggs += [F.count(f.name).alias(f"n{i}"), F.count_distinct(short(f.name) if text else F.col(f.name)).alias(f"d{i}")]
         if not text:
             aggs += [F.min(f.name).alias(f"lo{i}"), F.max(f.name).alias(f"hi{i}")]
         number = [F.col(f"{end}{i}") if numeric else F.lit(None) for end in ("lo", "hi")]
@@ -211,16 +215,20 @@ def profile_columns(df: DataFrame, table: str, ignore: Sequence[str] = tuple(PRO
 
 
 #: Sales by quarter and customer segment with subtotals, over the published star tables.
+#: Each customer's sales are one row a quarter before they meet the customers.
 SALES_BY_QUARTER_AND_SEGMENT = """
-SELECT CASE grouping_id(d.year, d.quarter, c.segment_label)
+WITH quarterly AS (
+  SELECT d.year, d.quarter, f.customer_key, count(*) AS lines, sum(f.sales_amount) AS amount
+  FROM fact_sales f JOIN dim_date d ON d.date_id = f.date_id
+  GROUP BY d.year, d.quarter, f.customer_key)
+SELECT CASE grouping_id(q.year, q.quarter, c.segment_label)
          WHEN 0 THEN 'segment' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END AS level,
-       d.year, d.quarter, c.segment_label,
-       count(*) AS lines,
-       count(DISTINCT nullif(f.customer_key, 0)) AS customers,
-       coalesce(sum(f.sales_amount), 0) AS sales_amount_total
-FROM fact_sales f
-JOIN dim_date d ON d.date_id = f.date_id
-LEFT JOIN dim_customer c ON c.customer_key = f.customer_key
-GROUP BY GROUPING SETS ((d.year, d.quarter, c.segment_label), (d.year, d.quarter), (d.year), ())
+       q.year, q.quarter, c.segment_label,
+       sum(q.lines) AS lines,
+       count(DISTINCT nullif(q.customer_key, 0)) AS customers,
+       coalesce(sum(q.amount), 0) AS sales_amount_total
+FROM quarterly q
+LEFT JOIN dim_customer c ON c.customer_key = q.customer_key
+GROUP BY GROUPING SETS ((q.year, q.quarter, c.segment_label), (q.year, q.quarter), (q.year), ())
 HAVING count(*) > 0
 """

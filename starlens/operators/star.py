@@ -7,7 +7,7 @@ the unknown member.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -33,9 +33,10 @@ def add_unknown_row(df: DataFrame, key: str, unknown_id=0, **values) -> DataFram
     schema = StructType([StructField(f.name, f.dataType, True) for f in df.schema.fields])
     given = {key: unknown_id, **{k: v for k, v in values.items() if k in df.columns}}
     row = df.sparkSession.createDataFrame([tuple(given.get(f.name) for f in schema.fields)], schema)
-    # at most one row can match key = unknown_id after the limit: a proven bound
-    existing = F.broadcast(df.where(F.col(key) == F.lit(unknown_id)).select(key).limit(1))
-    return df.unionByName(row.join(existing, key, "left_anti"))
+    # the placeholder meets the members of its own key, so the dimension is worked out only once
+    either = df.withColumn("_added", F.lit(False)).unionByName(row.withColumn("_added", F.lit(True)))
+    taken = ~F.min("_added").over(Window.partitionBy(key))
+    return either.withColumn("_taken", taken).where(~(F.col("_added") & F.col("_taken"))).select(*df.columns)
 
 
 # -- dimensions -------------------------------------------------------------

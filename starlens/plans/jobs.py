@@ -8,6 +8,7 @@ later stage can run in another application.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -16,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.config import DOMAINS, FEATURES, HR, STAR_TABLES, Domain
+from starlens.config import DOMAINS, FEATURES, HR, SALES, STAR_TABLES, Domain
 from starlens.operators import features as feat
-from starlens.operators import members, pca, rfm, star
+from starlens.operators import customers, members, pca, rfm, star
 from starlens.operators.cleaning import stage_rows
 from starlens.operators.partner_sheets import stage_partner_sheets
 from starlens.operators.sales_review import repair_misread_sales
@@ -151,6 +152,22 @@ def write_star(spark: SparkSession, staged: Mapping[str, DataFrame], warehouse_d
     return {t: stored.table(t).count() for t in STAR_TABLES}
 
 
+def forget_customers(spark: SparkSession, staged: Mapping[str, DataFrame], keep_from: dt.datetime, new_dir: str) -> DataFrame:
+    """Begin a store in ``new_dir`` that knows no customer last heard of before ``keep_from``; returns its staged sales.
+
+    ``staged`` has the staged rows of each domain. The new folder receives
+    ``staging/stg_sales`` and ``warehouse``, whose history starts with the rows
+    that are left. Earlier staging and warehouse folders, with all their
+    versions, still name the forgotten: remove them once every reader uses the new ones.
+    """
+    path = f"{new_dir.rstrip('/')}/staging/{SALES.staging_table}"
+    staging.write_staging(customers.forget_customers(staged["sales"], keep_from), path)
+    sales = staging.read_staging(spark, path, SALES.staging_schema, SALES.staging_table)
+    empty = {d.name: spark.createDataFrame([], d.staging_schema) for d in DOMAINS.values()}
+    write_star(spark, {**empty, **staged, "sales": sales}, f"{new_dir.rstrip('/')}/warehouse")
+    return sales
+
+
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, counts[t]) for t in STAR_TABLES if t in counts],
                                  "table_name string, rows bigint")

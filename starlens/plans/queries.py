@@ -9,6 +9,8 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from starlens.functions import (
     product_code_from_id,
     product_id_from_code,
 )
-from starlens.operators import cleaning, rfm, star
+from starlens.operators import cleaning, customers, rfm, star
 from starlens.operators import features as feat
 from starlens.operators import pca as pca_ops
 from starlens.operators import products, sales_review
@@ -678,3 +680,22 @@ def sales_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stock_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per product and month: opening stock, units sold, closing stock and what was received or lost."""
     return products.stock_ledger(_staged(spark, raw_dir, SALES), _staged(spark, raw_dir, INVENTORY))
+
+
+def recommend_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ten products for every customer that are not bought yet, each with the purchase that suggests it."""
+    return customers.recommend_products(_staged(spark, raw_dir, SALES))
+
+
+def predict_repurchase(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every customer's chance on 1 October 2025 of buying again within 90 days, and whether that happened."""
+    return customers.predict_repurchase(_staged(spark, raw_dir, SALES), dt.datetime(2025, 10, 1))
+
+
+def forget_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged sales without the customers last heard of before 2025, stored with the star tables made from them.
+
+    The rows come straight from the workbooks, so no copy with a forgotten customer is ever stored.
+    """
+    rows = jobs.staged_rows(spark, raw_dir, SALES)
+    return jobs.forget_customers(spark, {"sales": rows}, dt.datetime(2025, 1, 1), run_folder(spark, "forget_customers"))

@@ -752,6 +752,29 @@ SELECT sale_id, sale_date, product_id, customer_id, store_id, quantity,
             WHEN by_discount THEN 'discount_percent' ELSE 'sales_amount' END AS repaired_column
 FROM judged"""
 
+RECOMMEND_PRODUCTS_SQL = _STAGING + """
+, bought AS (SELECT DISTINCT customer_id, product_id FROM stg_sales WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+shared AS (
+  SELECT a.product_id AS a, b.product_id AS b, count(*) AS n
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL),
+neighbours AS (
+  SELECT a, b, (s.n * s.n)::DOUBLE / (x.n * y.n) AS similarity
+  FROM shared s JOIN buyers x ON x.product_id = a JOIN buyers y ON y.product_id = b),
+candidates AS (
+  SELECT customer_id, b AS product_id, max(similarity) AS similarity, arg_min(a, (-similarity, a)) AS because_product
+  FROM bought JOIN neighbours ON a = product_id GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY similarity DESC, product_id)::INT AS rank
+  FROM candidates ANTI JOIN bought USING (customer_id, product_id))
+SELECT customer_id, rank, product_id, because_product, similarity FROM ranked WHERE rank <= 10"""
+
+FORGET_CUSTOMERS_SQL = _STAGING + """
+, kept AS (SELECT DISTINCT customer_id FROM stg_sales WHERE loaded_at >= TIMESTAMP '2025-01-01')
+SELECT s.* REPLACE (k.customer_id AS customer_id,
+                    CASE WHEN s.customer_id IS NULL OR k.customer_id IS NOT NULL THEN Notes END AS Notes)
+FROM stg_sales s LEFT JOIN kept k ON k.customer_id = s.customer_id"""
+
 SALES_CHANGE_DRIVERS_SQL = _STAGING + """
 , dated AS (
   SELECT date_trunc('month', sale_date)::DATE AS month, product_id, quantity, sales_amount,
@@ -850,6 +873,8 @@ REFERENCE_SQL = {
     "star_sql_report": STAR_SQL_REPORT_SQL,
     "ingest_partner_sales": INGEST_PARTNER_SALES_SQL,
     "stock_ledger": STOCK_LEDGER_SQL,
+    "recommend_products": RECOMMEND_PRODUCTS_SQL,
+    "forget_customers": FORGET_CUSTOMERS_SQL,
     "repair_misread_sales": REPAIR_MISREAD_SALES_SQL,
     "sales_change_drivers": SALES_CHANGE_DRIVERS_SQL,
 }
