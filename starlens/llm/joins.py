@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_spread(large: DataFrame, small: DataFrame, keys: Sequence[str], spread_by: str, copies: int = 32) -> DataFrame:
-    """Inner join of ``large`` with ``small``, whose rows are fewer and narrow; nulls among the keys match.
+def join_spread(large: DataFrame, small: DataFrame, keys: Sequence[str], spread_by: str, copies: int = 32,
+                how: str = "inner") -> DataFrame:
+    """Join ``large`` with ``small`` (inner or left), whose rows are fewer and narrow; nulls among the keys match.
 
     Rows of ``large`` that share a key are dealt by a hash of ``spread_by`` over
     ``copies`` copies of the matching rows, so that no task gets all of them.
@@ -21,4 +22,4 @@ def join_spread(large: DataFrame, small: DataFrame, keys: Sequence[str], spread_
     same = F.col("_salt") == F.col("_copy")
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    return salted.join(renamed, same).drop("_salt", "_copy", *[f"_{k}" for k in keys])
+    return salted.join(renamed, same, how).drop("_salt", "_copy", *[f"_{k}" for k in keys])

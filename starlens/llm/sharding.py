@@ -3,7 +3,8 @@
 A node is split at the weighted median of the dimension in which its documents
 spread widest, until the leaves reach the wanted bytes. Documents with like
 metadata thus lie together, and all shards weigh nearly the same. Ties, such as
-one source with a third of all rows, are split by doc_id.
+one source with a third of all rows, are split by the kept columns, then by doc_id:
+keep a checksum of the text, and equal texts with like metadata share a shard unless its end falls among them.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def kd_shards(documents: DataFrame, dimensions: Mapping[str, Column], size: Colu
             axis = F.when(here, F.col(f"_{max(axes, key=lambda a: width(row, a))}")).otherwise(axis)
             cut = F.when(here, F.lit(row["size"] * left / leaves[node])).otherwise(cut)
             right = F.when(here, F.lit(node + left)).otherwise(right)
-        ranked = running_totals(placed.withColumn("_axis", axis), ["shard"], ["_axis", "doc_id", *keep], F.col("size"))
+        ranked = running_totals(placed.withColumn("_axis", axis), ["shard"], ["_axis", *keep, "doc_id"], F.col("size"))
         beyond = F.col("before") + F.col("size") / 2 > cut
         placed = materialize(ranked.withColumn("shard", F.when(beyond, right).otherwise(F.col("shard")))
                              .drop("_axis", "before"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlens.llm.joins import join_spread
 from starlens.plans.workspace import materialize
 
 Rule = tuple[str, str, str]  # host, start of the path, allow or block
@@ -97,8 +98,9 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], least_trust: float = 0.
              .agg(F.count("*").cast("double").alias("weight")))
     received = spread(forward.union(backward), seeds).groupBy("host").agg(
         F.sum(F.when(F.col("flow") == "trust", F.col("rank")).otherwise(0.0)).alias("good"), F.sum("rank").alias("all"))
-    trust = received.select(F.col("host").alias("_host"), (F.col("good") / F.col("all")).alias("trust"))
+    trust = received.select("host", (F.col("good") / F.col("all")).alias("trust"))
     by_host = F.when(F.col("trust") < least_trust, "block").otherwise("allow")
-    return placed.drop("html").join(trust, F.col("host") == F.col("_host"), "left").select(
+    # one host may have most of the pages
+    return join_spread(placed.drop("html"), trust, ["host"], "page_id", how="left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", by_host).alias("verdict"), "trust")

@@ -57,6 +57,13 @@ def test_shards_weigh_the_same_with_one_hot_source(spark):
     assert kd_shards(rows.limit(0), {"bytes": F.col("bytes")}, F.col("bytes"), shards=4).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_its_end_falls_among_them(spark):
+    rows = spark.range(4000).selectExpr("id doc_id", "10 bytes", "id % 100 checksum")
+    placed = kd_shards(rows, {"bytes": F.col("bytes")}, F.col("bytes"), shards=8, keep=("checksum",)).collect()
+    where = {(r.checksum, r.shard) for r in placed}
+    assert len(where) <= 100 + 7
+
+
 def test_token_files_hold_the_plain_ids(spark, docs, scratch):
     write_token_files(docs(ODD), f"{scratch}/ids", default_tokenizer(), end_id=2)
     plain = Tokenizer.from_file(default_tokenizer())

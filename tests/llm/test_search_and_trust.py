@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starlens.llm.fingerprints import changed_paragraphs, fingerprint, likeness, with_next_text
+from starlens.llm.joins import join_spread
 from starlens.llm.url_trust import host_edges, judge_pages, spread, url_host, url_path
 from starlens.llm.vector_search import nearest_neighbours
 
@@ -59,6 +60,21 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
     assert got == {"good.a": "allow", "friend.b": "allow", "farm.c": "block", "bad.d": "block"}
 
 
+def test_no_task_gets_all_pages_of_a_large_host(spark):
+    pages = spark.range(4000).selectExpr("id page_id", "if(id % 2 = 0, 'http://big.net/', 'http://h' || id || '.net/') url", "'' html")
+    hosts = spark.createDataFrame([("big.net", 0.5)], "host string, trust double")
+    placed = pages.select("page_id", url_host(F.col("url")).alias("host"))
+    joined = join_spread(placed, hosts.hint("shuffle_hash"), ["host"], "page_id", how="left")
+    assert joined.count() == 4000 and joined.where("trust = 0.5").count() == 2000
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # Spark would put such small partitions together again
+    spark.conf.set(merging, "false")
+    try:
+        parts = joined.where("trust = 0.5").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(merging)
+    assert max(r["count"] for r in parts) < 1000
+
+
 def test_ranks_match_power_iteration(spark):
     edges = [("a", "b", 1.0), ("a", "c", 3.0), ("b", "a", 1.0), ("c", "a", 2.0), ("c", "b", 2.0)]
     table = spark.createDataFrame([("f", *e) for e in edges], "flow string, source string, target string, weight double")
