@@ -2,7 +2,9 @@
 
 Each round hangs every vertex on its smallest neighbour, first for larger
 neighbours, then for smaller ones. Rounds grow with the logarithm of a
-component's size, and no neighbourhood is ever gathered in one place.
+component's size, and no neighbourhood is ever gathered in one place. The
+joins are merge joins, and each half round is stored: Spark's driver neither
+collects tables to broadcast nor plans more than half a round at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ def _hang(edges: DataFrame, larger: bool) -> DataFrame:
     """One half round over edges (a, b) with a > b; returns edges of the same kind."""
     both = edges.union(edges.select("b", "a")) if larger else edges
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    moved = both.join(least, "a").where((F.col("b") > F.col("a")) if larger else (F.col("b") != F.col("least")))
+    moved = both.join(least.hint("merge"), "a").where((F.col("b") > F.col("a")) if larger else (F.col("b") != F.col("least")))
     hung = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     return (hung if larger else hung.union(least.select("a", "least"))).distinct()
 

@@ -83,7 +83,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int, blocks: int, chunk_rows:
         "combination", "shared", F.ceil(F.col("count") / chunk_rows).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    groups = (keyed.join(shared, ["combination", "shared"]).withColumn("chunk", chunk).withColumn("other", other)
+    # both tables grow with the documents, so neither is broadcast through the driver
+    groups = (keyed.join(shared.hint("merge"), ["combination", "shared"]).withColumn("chunk", chunk).withColumn("other", other)
               .groupBy("combination", "shared", F.least("chunk", "other"), F.greatest("chunk", "other"))
               .agg(F.collect_list(F.struct("print", "id")).alias("members")).select("members"))
 
@@ -109,7 +110,7 @@ def near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 3, blo
     component_id, null when nobody in the group has an id. Repeated rows stay.
     """
     marked, placed = _placed(documents, words, max_bits, blocks)
-    return join_spread(marked, placed, ["print"], "doc_id").select(
+    return join_spread(marked, placed.hint("merge"), ["print"], "doc_id").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -125,10 +126,10 @@ def _placed(documents: DataFrame, words: int, max_bits: int, blocks: int) -> tup
     prints = materialize(marked.groupBy("print").agg(F.min("doc_id").alias("doc_id")))
     # fingerprints stand for themselves, so those of rows without an id link others too
     links = link_fingerprints(prints.select("print", F.col("print").alias("id")), max_bits, blocks)
-    grouped = prints.join(connected_components(links), F.col("print") == F.col("vertex"), "left").select(
+    grouped = prints.join(connected_components(links).hint("merge"), F.col("print") == F.col("vertex"), "left").select(
         "print", F.coalesce("component", "print").alias("group"), "doc_id")
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return marked, join_spread(grouped, smallest, ["group"], "print").select("print", "group", "component_id")
+    return marked, join_spread(grouped, smallest.hint("merge"), ["group"], "print").select("print", "group", "component_id")
 
 
 def one_of_each(documents: DataFrame, words: int = 3, max_bits: int = 3, blocks: int = 6) -> DataFrame:
@@ -139,7 +140,7 @@ def one_of_each(documents: DataFrame, words: int = 3, max_bits: int = 3, blocks:
     """
     marked, placed = _placed(documents, words, max_bits, blocks)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
-    kept = (join_spread(marked, placed, ["print"], "doc_id").groupBy("group").agg(first)
+    kept = (join_spread(marked, placed.hint("merge"), ["print"], "doc_id").groupBy("group").agg(first)
             .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_text")))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), "doc_id",
                             _text_key("text").alias("text_key"))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import xxhash
 
-from starlens.llm.components import connected_components
+from starlens.llm.components import _hang, connected_components
 from starlens.llm.near_duplicates import close_links, link_fingerprints, near_duplicates, one_of_each, simhash
 
 
@@ -75,3 +75,12 @@ def test_one_of_each_group_stays(docs):
     assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == [
         (1, "a b c d"), (3, "q r s t"), (4, None), (None, "x y z")]
     assert one_of_each(same.limit(0)).count() == 0
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
+    prints = spark.createDataFrame([(i, i) for i in range(50)], "print long, id long")
+    edges = spark.createDataFrame([(i + 1, i) for i in range(50)], "a long, b long")
+    texts = spark.createDataFrame([(i, f"made-up text {i}") for i in range(9)], "doc_id long, text string")
+    for found in (link_fingerprints(prints, 3, 6), _hang(edges, True), _hang(edges, False), near_duplicates(texts)):
+        found.collect()  # joins are settled while a query runs
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
