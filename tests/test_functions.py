@@ -27,6 +27,7 @@ DECIMAL_CASES = [
     ("5%", None), ("12,34,56", None), ("1d", None), ("nan", None), ("7.500", 7500.0),
     (" \t12,5\u00a0", 12.5), ("1\u00a0234,56", None), ("n/a", None), ("-", None), ("#VALUE!", None),
     ("1__000", None), ("_1", None), ("1_", None), ("+.5e-1", 0.05), ("5.", 5.0),
+    ("12,5", 12.5), ("-12.50", -12.5), ("+7", 7.0), ("12,5\n", 12.5), ("12.5\u2028", 12.5), ("0012", 12.0), ("1,2,", None),
 ]
 
 
@@ -61,6 +62,12 @@ DATE_CASES = [
 ]
 
 
+def test_dates_are_rearranged_without_regular_expressions(spark):
+    parsed = spark.range(1).select(parse_timestamp(F.col("id").cast("string")).alias("t"))
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert "RLIKE" in plan and "regexp_replace" not in plan
+
+
 def test_parse_timestamp_cases(spark):
     df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(DATE_CASES)], "i int, s string")
     got = {r.i: r.t for r in df.select("i", parse_timestamp(F.col("s")).alias("t")).collect()}
