@@ -5,7 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starlens.operators import quantiles
 from starlens.operators.quantiles import exact_quantiles, grouped_median, grouped_quantiles
+from starlens.operators.running import running_totals
 
 
 def _numpy_cuts(values, probs):
@@ -60,3 +62,17 @@ def test_one_large_group_among_small_ones(spark):
     assert got[2] == pytest.approx(_numpy_cuts([5, 1, 9, 9], probs))
     assert got[4] == [2.0] * 3
     assert 3 not in got
+
+
+def test_only_values_near_the_wanted_ranks_are_ranked(spark, monkeypatch):
+    ranked = []
+
+    def watched(df, *args):
+        ranked.append(df.count())
+        return running_totals(df, *args)
+
+    monkeypatch.setattr(quantiles, "running_totals", watched)
+    values = [1.003 ** i for i in range(3000)] + [-float(i) for i in range(500)]
+    got = exact_quantiles(spark.createDataFrame([(v,) for v in values], "x double"), ["x"], [0.2, 0.8])["x"]
+    assert got == pytest.approx(_numpy_cuts(values, [0.2, 0.8]))
+    assert ranked[0] < 100
