@@ -192,18 +192,26 @@ def profile_columns(df: DataFrame, table: str, ignore: Sequence[str] = tuple(PRO
 
     Number columns have a smallest and largest number, date columns a first and
     last date; text has neither. Texts of over 64 characters are told apart by their
-    SHA-256, so that long ones are never shuffled.
+    SHA-256, so that long ones are never shuffled. Each cell becomes a narrow row of its own and equal ones are
+    counted, so a task holds one value and a count for each distinct cell, however many columns there are.
     """
     def short(name: str) -> Column:
         return F.when(F.length(name) > 64, F.concat(F.lit("#"), F.sha2(name, 256))).otherwise(F.col(name))
 
     fields = [f for f in df.schema.fields if f.name not in ignore]
-    aggs, profiles = [F.count("*").alias("rows")], []
+    types = sorted({f.dataType.simpleString() for f in fields})
+    cells = [F.struct(F.lit(i).alias("_column"), *[
+        (F.lit(None) if f.dataType.simpleString() != t else short(f.name) if t == "string" else F.col(f.name)).cast(t).alias(f"_{t}")
+        for t in types]) for i, f in enumerate(fields)]
+    counted = (df.select(F.inline(F.array(*cells))).groupBy("_column", *[F.col(f"`_{t}`") for t in types])
+               .agg(F.count("*").alias("_n")))
+    aggs, profiles = [F.coalesce(F.sum(F.when(F.col("_column") == 0, F.col("_n"))), F.lit(0)).alias("rows")], []
     for i, f in enumerate(fields):
         numeric, text = isinstance(f.dataType, NumericType), isinstance(f.dataType, StringType)
-        aggs += [F.count(f.name).alias(f"n{i}"), F.count_distinct(short(f.name) if text else F.col(f.name)).alias(f"d{i}")]
+        value = F.when(F.col("_column") == i, F.col(f"`_{f.dataType.simpleString()}`"))
+        aggs += [F.coalesce(F.sum(F.when(value.isNotNull(), F.col("_n"))), F.lit(0)).alias(f"n{i}"), F.count(value).alias(f"d{i}")]
         if not text:
-            aggs += [F.min(f.name).alias(f"lo{i}"), F.max(f.name).alias(f"hi{i}")]
+            aggs += [F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}")]
         number = [F.col(f"{end}{i}") if numeric else F.lit(None) for end in ("lo", "hi")]
         date = [F.lit(None) if numeric or text else F.col(f"{end}{i}") for end in ("lo", "hi")]
         profiles.append(F.struct(
@@ -211,7 +219,7 @@ def profile_columns(df: DataFrame, table: str, ignore: Sequence[str] = tuple(PRO
             (F.col("rows") - F.col(f"n{i}")).alias("nulls"), F.col(f"d{i}").alias("distinct_values"),
             number[0].cast("double").alias("min_number"), number[1].cast("double").alias("max_number"),
             date[0].cast("timestamp_ntz").alias("min_date"), date[1].cast("timestamp_ntz").alias("max_date")))
-    return df.agg(*aggs).select(F.inline(F.array(*profiles)))
+    return counted.agg(*aggs).select(F.inline(F.array(*profiles)))
 
 
 #: Sales by quarter and customer segment with subtotals, over the published star tables.

@@ -88,6 +88,14 @@ def test_profile_tells_long_texts_apart(spark):
                    "at": (5, 3, 2, None, None, day(1), day(2)), "note": (5, 1, 3, None, None, None, None)}
 
 
+def test_profile_keeps_no_row_as_wide_as_the_table(spark):
+    df = spark.createDataFrame([(i, float(i), day(1), "f") for i in range(3)], "id long, amount double, at timestamp_ntz, source_file string")
+    profile = analytics.profile_columns(df, "t")
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    empty = {r.column_name: tuple(r)[2:5] for r in analytics.profile_columns(df.limit(0), "t").collect()}
+    assert empty == dict.fromkeys(("id", "amount", "at"), (0, 0, 0))
+
+
 def test_a_return_to_a_department_is_a_new_stay(spark):
     reviews = [(7, 1, day(1), 10.0), (7, 1, day(2), 30.0), (7, 2, day(3), 50.0), (7, 1, day(4), 70.0), (7, None, day(5), 90.0), (8, 3, day(1), None)]
     hr = spark.createDataFrame([(e, d, at, day(6), "made-up.xlsx", i, pay, 1.0) for i, (e, d, at, pay) in enumerate(reviews)],
