@@ -109,14 +109,16 @@ def merge_batch(spark: SparkSession, path: str, batch_raw: DataFrame, mapping, d
         if batch.first_landed <= stored.notes["last_landed"]:
             raise ValueError(f"a batch that landed from {batch.first_landed} on can't be merged into {table}, "
                              f"which holds rows landed up to {stored.notes['last_landed']}")
-        staged = materialize(_with_hashes(stage_rows(batch_raw, mapping, domain), domain))
-        # one row for each month that the batch touches
-        months = [part_name(MONTH, r[0]) for r in staged.select(MONTH).distinct().collect()]
-        fresh = staged.join(stored.table(table, months).select(*HASHES), HASHES, "left_anti").select(*staged.columns)
+        fresh, months = _with_hashes(stage_rows(batch_raw, mapping, domain), domain), None
+        if stored.parts(table):  # the first batch has nothing to be compared with: its rows go straight to their months
+            staged = materialize(fresh)
+            # one row for each month that the batch touches
+            months = [part_name(MONTH, r[0]) for r in staged.select(MONTH).distinct().collect()]
+            fresh = staged.join(stored.table(table, months).select(*HASHES), HASHES, "left_anti").select(*staged.columns)
         known = {**stored.notes["batches"], batch.identity: months}
         stored = versions.publish(stored, {table: Change(fresh, MONTH, keep="rows")},
                                   {"last_landed": batch.last_landed, "batches": known})
-        log.info("merged %d raw rows into %d months of %s", batch.rows, len(months), table)
+        log.info("merged %d raw rows into %s months of %s", batch.rows, "all" if months is None else len(months), table)
     added = (stored.table(table, stored.notes["batches"].get(batch.identity, []))
              .where(F.col("loaded_at").between(_landed(batch.first_landed), _landed(batch.last_landed)))
              if batch.rows else stored.table(table, []))

@@ -69,6 +69,13 @@ def test_a_merge_opens_no_other_month(spark, scratch, mapping, raw_sales):
     assert len(after["month=2024-02"]) == 2
 
 
+def test_a_first_batch_goes_straight_to_its_months(spark, scratch, mapping, raw_sales, monkeypatch):
+    monkeypatch.setattr(incremental, "materialize", None)  # there is nothing to compare it with, so no copy to keep for that
+    batch = raw_sales(sale(1, "2024-01-05"), sale(2, "2024-02-05"), sale(2, "2024-02-05"))
+    assert sorted(r.sale_id for r in incremental.merge_batch(spark, scratch, batch, mapping, SALES).added.collect()) == [1, 2]
+    assert incremental.merge_batch(spark, scratch, batch, mapping, SALES).added.count() == 2
+
+
 def test_crowded_months_are_gathered(spark, scratch, mapping, raw_sales):
     for day in (1, 2, 3):
         merged = incremental.merge_batch(spark, scratch, raw_sales(sale(day, "2024-01-05", landed=day)), mapping, SALES)
