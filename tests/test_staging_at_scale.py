@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from starlens.config import SALES
-from starlens.operators.cleaning import new_rows_only
+from starlens.operators.cleaning import drop_duplicate_rows, new_rows_only
+from starlens.operators.customers import forget_customers
 from starlens.plans import jobs
 from starlens.sources import raw
 
@@ -31,6 +34,21 @@ def test_sheets_are_parsed_in_small_parts(spark, data_root, scratch, monkeypatch
     assert spark.conf.get(raw.SPLIT_SIZE) == before
 
 
+def test_forgetting_customers_works_the_sales_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        worked_out.add(1)
+        return text
+
+    sales = _sales(spark, (1, 5, 1.0, 2020), (2, 6, 2.0, 2025), (3, 5, 3.0, 2021), (4, None, 4.0, 2020))
+    left = forget_customers(drop_duplicate_rows(sales.withColumn("Notes", counted("Notes"))), dt.datetime(2025, 1, 1))
+    assert sorted((r.sale_id, r.customer_id, r.Notes) for r in left.collect()) == [
+        (1, None, None), (2, 6, "by phone"), (3, None, None), (4, None, "by phone")]
+    assert worked_out.value == 4
+
+
 def test_a_batch_is_compared_with_hashes_of_earlier_rows(spark, capsys):
     earlier = _sales(spark, (1, None, 0.0, 2020), (2, 6, None, 2020))
     fresh = new_rows_only(_sales(spark, (1, None, -0.0, 2021), (2, None, 6.0, 2021), (2, 6, None, 2021)), earlier, SALES)
