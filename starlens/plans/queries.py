@@ -462,7 +462,7 @@ def _default_cutoff(raw_sales: DataFrame):
 
 def merge_sales_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage workbooks landed up to a cutoff, then merge the later ones into that staging."""
-    raw_sales = raw.read_raw(spark, raw_dir, SALES)
+    raw_sales = raw.read_raw(raw.parsing_session(spark), raw_dir, SALES)
     mapping = raw.read_mapping(spark, raw_dir, "sales")
     later = F.col("loaded_at") > F.lit(_default_cutoff(raw_sales))
     path = f"{run_folder(spark, 'merge_sales_batch')}/{SALES.staging_table}"
@@ -478,7 +478,7 @@ def refresh_star_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
     def merge(landed) -> dict[str, DataFrame]:
         """Merge each domain's rows that landed then; returns the rows this added."""
         return jobs.run_together({d.name: (lambda d=d: incremental.merge_batch(
-            spark, f"{folder}/staging/{d.staging_table}", raw.read_raw(spark, raw_dir, d).where(landed),
+            spark, f"{folder}/staging/{d.staging_table}", raw.read_raw(raw.parsing_session(spark), raw_dir, d).where(landed),
             raw.read_mapping(spark, raw_dir, d.name), d).added) for d in DOMAINS.values()})
 
     merge(~later)
